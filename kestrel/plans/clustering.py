@@ -165,3 +165,171 @@ def pickup_cluster_count_sweep(spark: SparkSession, base: str) -> DataFrame:
     """The k sweep on the pickup locations, their given labels ignored."""
     points = _unlabelled(spark, base, "pickup_points")
     return kmeans.silhouette_sweep(points, SWEEP_START, SWEEP_COUNT, ROUNDS, M, SEED)
+
+
+# Reference SQL for the queries above, written for DuckDB over views named pickup_points and
+# scatter_points. Mean distances are computed pairwise, point by point, so they check the moment
+# algebra of the Spark jobs independently. Pickup points have two coordinates, scatter points
+# three.
+
+_PICKUP = "SELECT point_id, cluster, coords[1]::DOUBLE AS x1, coords[2]::DOUBLE AS x2 FROM pickup_points"
+
+
+def _draw_sql(key: str, seed: int = SEED) -> str:
+    """The seeded draw u of a row, as DuckDB SQL."""
+    return f"(('0x' || substr(md5('{seed}:' || {key}::VARCHAR), 1, 8))::BIGINT::DOUBLE / 4294967296.0)"
+
+
+CLUSTER_SIZES_SQL = "SELECT cluster, count(*)::BIGINT AS size FROM pickup_points GROUP BY cluster"
+
+CLUSTER_SIZES_WITH_EMPTY_SQL = f"""
+SELECT cluster, coalesce(size, 0)::BIGINT AS size
+FROM (SELECT range::INTEGER AS cluster FROM range(11)) ids
+FULL JOIN ({CLUSTER_SIZES_SQL}) s USING (cluster)
+"""
+
+_FLAGGED = f"""
+p AS ({_PICKUP}),
+sizes AS (SELECT cluster, count(*) AS size FROM p GROUP BY cluster),
+flagged AS (
+  SELECT p.*, sizes.size, {_draw_sql('p.point_id')} < least({T}::DOUBLE / sizes.size, 1.0) AS kept
+  FROM p JOIN sizes USING (cluster)),
+kept_counts AS (SELECT cluster, count(*) FILTER (WHERE kept) AS n_kept FROM flagged GROUP BY cluster),
+s_sets AS (SELECT f.* FROM flagged f JOIN kept_counts USING (cluster) WHERE f.kept OR n_kept = 0)
+"""
+
+SAMPLE_CLUSTERS_SQL = f"WITH {_FLAGGED} SELECT point_id, cluster FROM flagged WHERE kept"
+
+SAMPLE_CLUSTER_SIZES_SQL = f"""
+WITH {_FLAGGED}
+SELECT cluster, count(*)::BIGINT AS size, count(*) FILTER (WHERE kept)::BIGINT AS sample_size
+FROM flagged GROUP BY cluster
+"""
+
+_MOMENTS = """
+SELECT cluster, count(*)::BIGINT AS n, [avg(x1), avg(x2)] AS mean,
+       (var_pop(x1) + var_pop(x2))::DOUBLE AS variance
+FROM {source} GROUP BY cluster
+"""
+
+CLUSTER_MOMENTS_SQL = f"WITH p AS ({_PICKUP}) {_MOMENTS.format(source='p')}"
+
+SAMPLE_CLUSTER_MOMENTS_SQL = f"WITH {_FLAGGED} {_MOMENTS.format(source='(SELECT * FROM flagged WHERE kept)')}"
+
+
+def _pairwise(points: str, targets: str) -> str:
+    """Sum and count of squared distances from every point to each target cluster's points."""
+    return f"""
+    SELECT x.point_id, x.cluster AS own, y.cluster,
+           sum((x.x1 - y.x1) * (x.x1 - y.x1) + (x.x2 - y.x2) * (x.x2 - y.x2)) AS total,
+           count(*) AS n
+    FROM {points} x CROSS JOIN {targets} y GROUP BY x.point_id, x.cluster, y.cluster
+    """
+
+
+def _scores(pairs: str, textbook: bool, member: str = "TRUE") -> str:
+    """Per point a, b and silhouette from pairwise sums; ``member`` tells x is in S_c."""
+    own = "total / n"
+    if textbook:
+        own = f"CASE WHEN {member} THEN (CASE WHEN n > 1 THEN total / (n - 1) END) ELSE total / n END"
+    alone = f"bool_or(cluster = own AND ({member}) AND n = 1)" if textbook else "FALSE"
+    return f"""
+    SELECT point_id, cluster, a, b,
+           CASE WHEN alone THEN 0.0 WHEN greatest(a, b) > 0 THEN (b - a) / greatest(a, b) ELSE 0.0 END AS silhouette
+    FROM (SELECT point_id, own AS cluster,
+                 max(CASE WHEN cluster = own THEN {own} END) AS a,
+                 min(CASE WHEN cluster <> own THEN total / n END) AS b,
+                 {alone} AS alone
+          FROM ({pairs}) GROUP BY point_id, own)
+    """
+
+
+CLUSTER_DISTANCES_SQL = f"WITH p AS ({_PICKUP}) SELECT point_id, cluster, total / n AS distance FROM ({_pairwise('p', 'p')})"
+
+SAMPLE_CLUSTER_DISTANCES_SQL = (
+    f"WITH {_FLAGGED} SELECT point_id, cluster, total / n AS distance FROM ({_pairwise('p', 's_sets')})"
+)
+
+POINT_SILHOUETTES_SQL = f"WITH p AS ({_PICKUP}) {_scores(_pairwise('p', 'p'), False)}"
+
+POINT_SILHOUETTES_TEXTBOOK_SQL = f"WITH p AS ({_PICKUP}) {_scores(_pairwise('p', 'p'), True)}"
+
+EXACT_SILHOUETTE_SQL = f"SELECT avg(silhouette) AS silhouette FROM ({POINT_SILHOUETTES_SQL})"
+
+EXACT_SILHOUETTE_TEXTBOOK_SQL = f"SELECT avg(silhouette) AS silhouette FROM ({POINT_SILHOUETTES_TEXTBOOK_SQL})"
+
+_MEMBER = "point_id IN (SELECT point_id FROM s_sets)"
+
+POINT_APPROX_SILHOUETTES_SQL = f"WITH {_FLAGGED} {_scores(_pairwise('p', 's_sets'), False)}"
+
+APPROX_SILHOUETTE_SQL = f"SELECT avg(silhouette) AS silhouette FROM ({POINT_APPROX_SILHOUETTES_SQL})"
+
+APPROX_SILHOUETTE_TEXTBOOK_SQL = (
+    f"WITH {_FLAGGED} SELECT avg(silhouette) AS silhouette FROM ({_scores(_pairwise('p', 's_sets'), True, _MEMBER)})"
+)
+
+_SAMPLED = "(SELECT * FROM flagged WHERE kept)"
+
+SAMPLE_SILHOUETTE_SQL = f"""
+WITH {_FLAGGED}
+SELECT avg(silhouette) AS silhouette, count(*)::BIGINT AS sample_size
+FROM ({_scores(_pairwise(_SAMPLED, _SAMPLED), False)})
+"""
+
+SAMPLE_SILHOUETTE_TEXTBOOK_SQL = f"""
+WITH {_FLAGGED}
+SELECT avg(silhouette) AS silhouette, count(*)::BIGINT AS sample_size
+FROM ({_scores(_pairwise(_SAMPLED, _SAMPLED), True)})
+"""
+
+SILHOUETTE_BY_CLUSTER_SQL = f"""
+SELECT cluster, count(*)::BIGINT AS size, avg(silhouette) AS silhouette
+FROM ({POINT_SILHOUETTES_SQL}) GROUP BY cluster
+"""
+
+_SCATTER = "SELECT point_id, coords[1]::DOUBLE AS x1, coords[2]::DOUBLE AS x2, coords[3]::DOUBLE AS x3 FROM scatter_points"
+
+
+def _nearest_sql(centers: str) -> str:
+    """Each scatter point's nearest center in ``centers`` (ties: smallest index)."""
+    dist = "(p.x1 - c.x1) * (p.x1 - c.x1) + (p.x2 - c.x2) * (p.x2 - c.x2) + (p.x3 - c.x3) * (p.x3 - c.x3)"
+    return f"""
+    SELECT point_id, j FROM (
+      SELECT p.point_id, c.j, row_number() OVER (PARTITION BY p.point_id ORDER BY {dist}, c.j) AS rn
+      FROM p CROSS JOIN {centers} c) WHERE rn = 1
+    """
+
+
+def _lloyd_sql(k: int, rounds: int) -> str:
+    """CTEs ``p``, ``c0`` .. ``c<rounds>``: Lloyd's rounds from the k lowest ids, unrolled."""
+    ctes = [
+        f"p AS ({_SCATTER})",
+        f"c0 AS (SELECT (row_number() OVER (ORDER BY point_id) - 1)::INTEGER AS j, x1, x2, x3 "
+        f"FROM p ORDER BY point_id LIMIT {k})",
+    ]
+    for r in range(1, rounds + 1):
+        ctes.append(f"a{r} AS ({_nearest_sql(f'c{r - 1}')})")
+        ctes.append(
+            f"c{r} AS (SELECT c.j, coalesce(m.x1, c.x1) AS x1, coalesce(m.x2, c.x2) AS x2, "
+            f"coalesce(m.x3, c.x3) AS x3 FROM c{r - 1} c LEFT JOIN ("
+            f"SELECT a.j, avg(p.x1) AS x1, avg(p.x2) AS x2, avg(p.x3) AS x3 "
+            f"FROM a{r} a JOIN p USING (point_id) GROUP BY a.j) m USING (j))"
+        )
+    return "WITH " + ",\n".join(ctes)
+
+
+ASSIGN_CLUSTERS_SQL = f"""
+WITH p AS ({_SCATTER}),
+c AS (SELECT (row_number() OVER (ORDER BY point_id) - 1)::INTEGER AS j, x1, x2, x3 FROM p ORDER BY point_id LIMIT {K})
+SELECT point_id, j AS cluster FROM ({_nearest_sql('c')})
+"""
+
+FIT_KMEANS_LOWEST_ID_SQL = f"{_lloyd_sql(K, ROUNDS)} SELECT j AS cluster, [x1, x2, x3] AS center FROM c{ROUNDS}"
+
+KMEANS_CLUSTERING_SQL = f"{_lloyd_sql(K, ROUNDS)} SELECT point_id, j AS cluster FROM ({_nearest_sql(f'c{ROUNDS}')})"
+
+KMEANS_CLUSTER_SIZES_SQL = f"""
+{_lloyd_sql(K, ROUNDS)}
+SELECT c.j AS cluster, count(a.point_id)::BIGINT AS size
+FROM c{ROUNDS} c LEFT JOIN ({_nearest_sql(f'c{ROUNDS}')}) a USING (j) GROUP BY c.j
+"""
