@@ -35,22 +35,45 @@ def dimension(points: DataFrame, coords: str = "coords") -> int:
     return int(row["d"])
 
 
-def squared_distance(coords: Column, center: Sequence[float]) -> Column:
-    """Squared Euclidean distance from each row's point to the fixed point ``center``."""
+def double_literal(value: float) -> str:
+    """``value`` as an exact Spark SQL double literal (the shortest text that reads back to it)."""
+    text = repr(float(value))
+    if text in ("nan", "inf", "-inf"):
+        raise ValueError(f"not a finite number: {value}")
+    return f"{text}D"
+
+
+def squared_distance_sql(coords: str, center: Sequence[float]) -> str:
+    """SQL for the squared Euclidean distance from column ``coords`` to the point ``center``.
+
+    The sum runs over the dimensions in order, so equal inputs give bit-equal distances.
+    """
     terms = []
     for i, c in enumerate(center):
-        diff = coords.getItem(i) - F.lit(float(c))
-        terms.append(diff * diff)
-    return reduce(add, terms)
-
-
-def nearest_index(coords: Column, centers: Sequence[Sequence[float]]) -> Column:
-    """Index of the center nearest to each row's point; ties go to the smallest index."""
-    candidates = [
-        F.struct(squared_distance(coords, c).alias("d"), F.lit(j).alias("j"))
-        for j, c in enumerate(centers)
-    ]
-    return F.array_min(F.array(*candidates)).getField("j")
+        diff = f"({coords}[{i}] - {double_literal(c)})"
+        terms.append(f"{diff} * {diff}")
+    return " + ".join(terms)
+
+
+def squared_distance(coords: str, center: Sequence[float]) -> Column:
+    """Squared Euclidean distance from each row's point to the fixed point ``center``."""
+    return F.expr(squared_distance_sql(coords, center))
+
+
+def nearest_index_sql(coords: str, centers: Sequence[Sequence[float]]) -> str:
+    """SQL for the index of the center nearest to ``coords``; ties go to the smallest index."""
+    candidates = ", ".join(
+        f"named_struct('d', {squared_distance_sql(coords, c)}, 'j', {j})" for j, c in enumerate(centers)
+    )
+    return f"array_min(array({candidates})).j"
+
+
+def nearest_index(coords: str, centers: Sequence[Sequence[float]]) -> Column:
+    """Index of the center nearest to each row's point; ties go to the smallest index.
+
+    Built as one SQL expression, so a large k*d costs one call to the JVM, not one per term.
+    """
+    return F.expr(nearest_index_sql(coords, centers))
 
 
 def coordinate_columns(coords: str, d: int) -> list[Column]:

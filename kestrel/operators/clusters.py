@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.draws import uniform_draw
-from kestrel.functions.vectors import check_unrolled_size, dimension, squared_distance
+from kestrel.functions.vectors import check_unrolled_size, dimension, double_literal, squared_distance_sql
 
 # Clusters beyond this count are not collected to the driver or broadcast.
 MAX_CLUSTERS = 100_000
@@ -34,7 +34,8 @@ class ClusterStat:
     """Moments of the points S_j that stand for cluster ``cluster`` in a score.
 
     ``whole`` is true when S_j is the entire cluster (no sampling, or a cluster whose sample came
-    out empty), so that every point of the cluster belongs to S_j.
+    out empty), so that every point of the cluster belongs to S_j. ``group`` tells clusterings
+    apart when several are scored together (see the ``group`` arguments below).
     """
 
     cluster: int
@@ -42,6 +43,7 @@ class ClusterStat:
     mean: tuple[float, ...]
     variance: float
     whole: bool = True
+    group: int | None = None
 
 
 def cluster_sizes(points: DataFrame, k: int | None = None) -> DataFrame:
@@ -60,34 +62,55 @@ def cluster_sizes(points: DataFrame, k: int | None = None) -> DataFrame:
     )
 
 
-def collect_sizes(points: DataFrame) -> dict[int, int]:
-    """Cluster sizes as a dict, refusing more than ``MAX_CLUSTERS`` clusters."""
-    rows = cluster_sizes(points).limit(MAX_CLUSTERS + 1).collect()
+def collect_sizes(points: DataFrame, group: str | None = None) -> dict:
+    """Cluster sizes as a dict, refusing more than ``MAX_CLUSTERS`` clusters.
+
+    Keys are cluster ids, or ``(group, cluster)`` pairs when ``group`` names a column that tells
+    several clusterings of the same points apart.
+    """
+    by = [group, "cluster"] if group else ["cluster"]
+    rows = points.groupBy(*by).agg(F.count(F.lit(1)).alias("size")).limit(MAX_CLUSTERS + 1).collect()
     if len(rows) > MAX_CLUSTERS:
         raise ValueError(f"more than {MAX_CLUSTERS} clusters")
+    if group:
+        return {(int(r[group]), int(r["cluster"])): int(r["size"]) for r in rows}
     return {int(r["cluster"]): int(r["size"]) for r in rows}
 
 
-def keep_probabilities(spark: SparkSession, sizes: dict[int, int], t: float) -> DataFrame:
-    """Per cluster, ``_p = min(t / size, 1)``, as a small in-memory table."""
-    if t <= 0:
-        raise ValueError("t must be positive")
-    rows = [(c, min(t / n, 1.0)) for c, n in sizes.items() if n > 0]
+def keep_probabilities(
+    spark: SparkSession, sizes: dict, t: float | dict[int, float], group: str | None = None
+) -> DataFrame:
+    """Per cluster, ``_p = min(t / size, 1)``, as a small in-memory table.
+
+    With ``group``, ``sizes`` is keyed by (group, cluster) and ``t`` may give one value per group.
+    """
+    def t_of(g: int | None) -> float:
+        value = t[g] if isinstance(t, dict) else t
+        if value <= 0:
+            raise ValueError("t must be positive")
+        return float(value)
+
+    if group:
+        rows = [(g, c, min(t_of(g) / n, 1.0)) for (g, c), n in sizes.items() if n > 0]
+        return spark.createDataFrame(rows, f"{group} int, cluster int, _p double")
+    rows = [(c, min(t_of(None) / n, 1.0)) for c, n in sizes.items() if n > 0]
     return spark.createDataFrame(rows, "cluster int, _p double")
 
 
 def flag_sample(
     points: DataFrame,
-    t: float | None,
+    t: float | dict[int, float] | None,
     seed: int | str = 42,
     key: Column | None = None,
-    sizes: dict[int, int] | None = None,
+    sizes: dict | None = None,
+    group: str | None = None,
 ) -> DataFrame:
     """Add ``in_sample``: the stratified Poisson sample with parameter ``t``.
 
     A point is kept when ``u < min(t / size, 1)``, with ``size`` its cluster's point count and
     ``u`` the seeded draw of its key (``point_id`` by default). The expected sample size of a
     cluster is ``min(t, size)``, so small clusters are kept whole. ``t=None`` keeps every point.
+    A ``_u`` column already present is used as the draw.
 
     The per-cluster probabilities are a table of at most ``MAX_CLUSTERS`` rows, joined by
     broadcast: the points are never shuffled.
@@ -95,11 +118,13 @@ def flag_sample(
     if t is None:
         return points.withColumn("in_sample", F.lit(True))
     key = key if key is not None else F.col("point_id")
-    sizes = sizes if sizes is not None else collect_sizes(points)
-    probs = keep_probabilities(points.sparkSession, sizes, t)
+    sizes = sizes if sizes is not None else collect_sizes(points, group)
+    probs = keep_probabilities(points.sparkSession, sizes, t, group)
+    draw = F.col("_u") if "_u" in points.columns else uniform_draw(seed, key)
+    on = [group, "cluster"] if group else ["cluster"]
     return (
-        points.join(F.broadcast(probs), "cluster")
-        .withColumn("in_sample", uniform_draw(seed, key) < F.col("_p"))
+        points.join(F.broadcast(probs), on)
+        .withColumn("in_sample", draw < F.col("_p"))
         .drop("_p")
     )
 
@@ -151,18 +176,20 @@ def cluster_moments(points: DataFrame, d: int | None = None) -> DataFrame:
     )
 
 
-def collect_stats(points: DataFrame, d: int, sampled: bool) -> list[ClusterStat]:
+def collect_stats(points: DataFrame, d: int, sampled: bool, group: str | None = None) -> list[ClusterStat]:
     """Moments of the sets S_j used to score ``points``, one per cluster with points.
 
     Without sampling S_j is the whole cluster. With an ``in_sample`` column, S_j is the
     cluster's sampled points, or the whole cluster if none was sampled. Both sets of moments
-    come from the same single aggregate, and only k rows reach the driver.
+    come from the same single aggregate, and only k rows reach the driver. With ``group``, the
+    clusters of every clustering come from that one aggregate too.
     """
     aggs = _moment_aggregates(d, None, "a_")
     aggs += [F.min(F.size("coords")).alias("_dmin"), F.max(F.size("coords")).alias("_dmax")]
     if sampled:
         aggs += _moment_aggregates(d, F.col("in_sample"), "s_")
-    rows = points.groupBy("cluster").agg(*aggs).limit(MAX_CLUSTERS + 1).collect()
+    by = [group, "cluster"] if group else ["cluster"]
+    rows = points.groupBy(*by).agg(*aggs).limit(MAX_CLUSTERS + 1).collect()
     if len(rows) > MAX_CLUSTERS:
         raise ValueError(f"more than {MAX_CLUSTERS} clusters")
     check_unrolled_size(len(rows), d)
@@ -178,26 +205,28 @@ def collect_stats(points: DataFrame, d: int, sampled: bool) -> list[ClusterStat]
                 mean=tuple(float(r[f"{use}m{i}"]) for i in range(d)),
                 variance=float(sum(r[f"{use}v{i}"] for i in range(d))),
                 whole=use == "a_",
+                group=int(r[group]) if group else None,
             )
         )
-    return sorted(out, key=lambda s: s.cluster)
+    return sorted(out, key=lambda s: (s.group or 0, s.cluster))
+
+
+def mean_distance_sql(coords: str, stat: ClusterStat) -> str:
+    """SQL for the mean squared distance from each point to the points of ``stat``'s set."""
+    return f"({squared_distance_sql(coords, stat.mean)}) + {double_literal(stat.variance)}"
 
 
-def mean_distance(coords: Column, stat: ClusterStat) -> Column:
+def mean_distance(coords: str, stat: ClusterStat) -> Column:
     """Mean squared distance from each point to the points of ``stat``'s set."""
-    return squared_distance(coords, stat.mean) + F.lit(stat.variance)
+    return F.expr(mean_distance_sql(coords, stat))
 
 
 def distances_to_clusters(points: DataFrame, stats: Sequence[ClusterStat], key: str = "point_id") -> DataFrame:
     """One row per point and per cluster: ``key``, ``cluster`` (the target) and ``distance``."""
-    coords = F.col("coords")
-    pairs = F.array(
-        *[
-            F.struct(F.lit(s.cluster).alias("cluster"), mean_distance(coords, s).alias("distance"))
-            for s in stats
-        ]
+    pairs = ", ".join(
+        f"named_struct('cluster', {s.cluster}, 'distance', {mean_distance_sql('coords', s)})" for s in stats
     )
-    return points.select(key, F.inline(pairs))
+    return points.select(key, F.expr(f"inline(array({pairs}))"))
 
 
 def cluster_distances(points: DataFrame, key: str = "point_id") -> DataFrame:

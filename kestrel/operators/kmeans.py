@@ -16,9 +16,10 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.vectors import check_unrolled_size, nearest_index
-from kestrel.operators.clusters import cluster_sizes
-from kestrel.operators.silhouette import approx_silhouette
+from kestrel.functions.draws import uniform_draw
+from kestrel.functions.vectors import check_unrolled_size, nearest_index, nearest_index_sql
+from kestrel.operators.clusters import cluster_sizes, collect_sizes, collect_stats, flag_sample
+from kestrel.operators.silhouette import membership, score_points
 
 Centers = list[tuple[float, ...]]
 
@@ -42,27 +43,56 @@ def lloyd(points: DataFrame, centers: Sequence[Sequence[float]], max_iter: int =
     once a round moves no center, since later rounds would repeat it. Persist ``points`` first
     when calling this on a costly input.
     """
-    current: Centers = [tuple(float(v) for v in c) for c in centers]
-    k, d = len(current), len(current[0])
-    check_unrolled_size(k, d)
-    coords = F.col("coords")
+    return lloyd_many(points, [centers], max_iter)[0]
+
+
+def lloyd_many(points: DataFrame, starts: Sequence[Sequence[Sequence[float]]], max_iter: int = 20) -> list[Centers]:
+    """Run independent Lloyd fits, one per start, sharing every pass over the points.
+
+    Each round is one aggregate: every point is labelled under every unfinished fit and the
+    (fit, cluster) means are taken together, so h fits cost as many scans as the slowest one
+    rather than h times as many. A fit leaves the round once it stops moving.
+    """
+    current: list[Centers] = [[tuple(float(v) for v in c) for c in start] for start in starts]
+    d = len(current[0][0])
+    for fit in current:
+        check_unrolled_size(len(fit), d)
+    active = list(range(len(current)))
     for _ in range(max_iter):
-        label = nearest_index(coords, current).alias("cluster")
+        if not active:
+            break
         rows = (
-            points.select(label, *[coords.getItem(i).alias(f"x{i}") for i in range(d)])
-            .groupBy("cluster")
+            _label_rows(points, {m: current[m] for m in active}, [f"coords[{i}] AS x{i}" for i in range(d)])
+            .groupBy("_fit", "cluster")
             .agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(d)])
             .collect()
         )
-        moved = list(current)
+        moved = {m: list(current[m]) for m in active}
         for r in rows:
-            moved[int(r["cluster"])] = tuple(float(r[f"m{i}"]) for i in range(d))
-        if moved == current:
-            break
-        current = moved
+            moved[int(r["_fit"])][int(r["cluster"])] = tuple(float(r[f"m{i}"]) for i in range(d))
+        still = []
+        for m in active:
+            if moved[m] != current[m]:
+                current[m] = moved[m]
+                still.append(m)
+        active = still
     return current
 
 
+def _label_rows(points: DataFrame, fits: dict[int, Centers], carry: Sequence[str]) -> DataFrame:
+    """One row per point and fit: ``_fit``, ``cluster`` (its label in that fit) and ``carry``.
+
+    Each fit's label is its own projected column before the rows are expanded, so the generated
+    code splits into one small method per fit instead of one method for all of them.
+    """
+    labelled = points.selectExpr(
+        *carry, *[f"{nearest_index_sql('coords', c)} AS _l{m}" for m, c in fits.items()]
+    )
+    names = [c.split(" AS ")[-1] for c in carry]
+    pairs = ", ".join(f"named_struct('_fit', {m}, 'cluster', _l{m})" for m in fits)
+    return labelled.selectExpr(*names, f"inline(array({pairs}))")
+
+
 def mllib_centers(points: DataFrame, k: int, max_iter: int = 20, seed: int | None = None) -> Centers:
     """Centers from Spark ML's k-means with its k-means|| start (2 steps, tolerance 1e-4).
 
@@ -125,7 +155,7 @@ def fit_kmeans(
 def label_points(points: DataFrame, centers: Centers) -> Column:
     """The index of each point's nearest center."""
     check_unrolled_size(len(centers), len(centers[0]))
-    return nearest_index(F.col("coords"), centers)
+    return nearest_index("coords", centers)
 
 
 def assign_clusters(points: DataFrame, centers: Centers, keep: Sequence[str] = ("point_id",)) -> DataFrame:
@@ -148,6 +178,34 @@ def kmeans_cluster_sizes(points: DataFrame, k: int, max_iter: int = 20, key: str
     return cluster_sizes(kmeans_clustering(points, k, max_iter, key), k)
 
 
+def score_clusterings(
+    points: DataFrame,
+    fits: dict[int, Centers],
+    ts: dict[int, float],
+    seed: int | str = 42,
+    key: str = "point_id",
+    convention: str = "inclusive",
+) -> dict[int, float]:
+    """Sampled silhouettes of several clusterings of the same points, in three shared passes.
+
+    ``fits`` maps a name (such as k) to its centers and ``ts`` to its sample parameter. Every
+    point is labelled under each clustering and expanded to one row per clustering; sizes,
+    moments and scores are then grouped by (clustering, cluster). Clusters without points take
+    no part. The draw u of a point is the same for every clustering, so it is computed once.
+    """
+    d = len(next(iter(fits.values()))[0])
+    for centers in fits.values():
+        check_unrolled_size(len(centers), d)
+    drawn = points.select(key, "coords", uniform_draw(seed, F.col(key)).alias("_u"))
+    long = _label_rows(drawn, fits, [key, "coords", "_u"])
+    sizes = collect_sizes(long, group="_fit")
+    flagged = flag_sample(long, ts, seed, F.col(key), sizes, group="_fit")
+    stats = collect_stats(flagged, d, sampled=True, group="_fit")
+    scored = score_points(flagged, stats, convention, keep=(), in_set=membership(stats, "_fit"), group="_fit")
+    rows = scored.groupBy("_fit").agg(F.avg("silhouette").alias("silhouette")).collect()
+    return {int(r["_fit"]): r["silhouette"] for r in rows}
+
+
 def score_clustering(
     points: DataFrame,
     centers: Centers,
@@ -156,12 +214,8 @@ def score_clustering(
     key: str = "point_id",
     convention: str = "inclusive",
 ) -> float:
-    """The sampled silhouette of the clustering by ``centers``, with sample parameter ``t``.
-
-    Clusters without points take no part.
-    """
-    labelled = points.select(key, "coords", label_points(points, centers).alias("cluster"))
-    return approx_silhouette(labelled, t, seed, convention, key=F.col(key)).first()["silhouette"]
+    """The sampled silhouette of the clustering by ``centers``, with sample parameter ``t``."""
+    return score_clusterings(points, {0: centers}, {0: t}, seed, key, convention)[0]
 
 
 def silhouette_sweep(
@@ -178,24 +232,26 @@ def silhouette_sweep(
     """For k in ``kstart .. kstart + h - 1``: fit, label and score with ``t = sample_size / k``.
 
     One row per k: ``k``, ``silhouette`` and ``is_best`` (highest silhouette, ties: smallest
-    k). The points are persisted once for the whole sweep.
+    k). The points are persisted once for the whole sweep. From the lowest ids, the h fits share
+    each Lloyd round and the h scores share their passes, so the sweep reads the points about
+    ``max_iter + 3`` times, whatever h is.
     """
     if kstart < 2 or h < 1:
         raise ValueError("need kstart >= 2 and h >= 1")
+    ks = list(range(kstart, kstart + h))
     cached = points.select(key, "coords").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        starts = lowest_id_centers(cached, kstart + h - 1, key) if init == "lowest_id" else None
-        scores = []
-        for k in range(kstart, kstart + h):
-            if starts is not None:
-                centers = lloyd(cached, starts[:k], max_iter)
-            else:
-                centers = mllib_centers(cached, k, max_iter, seed)
-            scores.append((k, score_clustering(cached, centers, sample_size / k, seed, key, convention)))
+        if init == "lowest_id":
+            starts = lowest_id_centers(cached, ks[-1], key)
+            fitted = lloyd_many(cached, [starts[:k] for k in ks], max_iter)
+        else:
+            fitted = [mllib_centers(cached, k, max_iter, seed) for k in ks]
+        fits = dict(zip(ks, fitted))
+        scores = score_clusterings(cached, fits, {k: sample_size / k for k in ks}, seed, key, convention)
     finally:
         cached.unpersist()
-    best_k = min(scores, key=lambda ks: (-ks[1], ks[0]))[0]
-    rows = [(k, s, k == best_k) for k, s in scores]
+    best_k = min(ks, key=lambda k: (-scores[k], k))
+    rows = [(k, scores[k], k == best_k) for k in ks]
     return points.sparkSession.createDataFrame(rows, "k int, silhouette double, is_best boolean")
 
 

@@ -31,61 +31,54 @@ from kestrel.operators.clusters import (
     collect_sizes,
     collect_stats,
     flag_sample,
-    mean_distance,
+    mean_distance_sql,
 )
 
 CONVENTIONS = ("inclusive", "textbook")
 
 
-def _case(cluster: Column, values: dict[int, Column]) -> Column:
-    """``CASE cluster WHEN id THEN value ...`` over the given ids."""
-    items = list(values.items())
-    first_id, first_value = items[0]
-    expr = F.when(cluster == first_id, first_value)
-    for cid, value in items[1:]:
-        expr = expr.when(cluster == cid, value)
-    return expr
-
-
 def silhouette_columns(
     stats: Sequence[ClusterStat],
     convention: str = "inclusive",
-    in_set: Column | None = None,
+    group: str | None = None,
 ) -> tuple[dict[str, Column], dict[str, Column]]:
     """Expressions for ``a``, ``b`` and ``silhouette``, in two projection steps.
 
-    Returns the per-cluster mean distance columns (first step) and the score columns that use
-    them (second step). ``in_set`` tells whether a point belongs to its own cluster's S_c; it
-    only matters for the textbook convention.
+    Returns the per-cluster mean distance columns ``_w<i>`` (first step) and the score columns
+    that use them (second step), which also read ``_in_set``: whether a point belongs to its own
+    cluster's S_c (it only matters for the textbook convention). With ``group``, ``stats`` may
+    hold the clusters of several clusterings; each point is scored against those of its own
+    group only, and distances to other groups' clusters are never computed. Each expression is
+    one SQL string, so building it costs one call to the JVM whatever k is.
     """
     if convention not in CONVENTIONS:
         raise ValueError(f"convention must be one of {CONVENTIONS}")
-    if len(stats) < 2:
-        raise ValueError("a silhouette needs at least two clusters")
-    coords, cluster = F.col("coords"), F.col("cluster")
-    distances = {f"_w{i}": mean_distance(coords, s) for i, s in enumerate(stats)}
-    w = {s.cluster: F.col(f"_w{i}") for i, s in enumerate(stats)}
-    own = _case(cluster, w)
-    b = F.least(*[F.when(cluster != s.cluster, w[s.cluster]) for s in stats])
-    alone = F.lit(False)
+    for g in {s.group for s in stats}:
+        if sum(1 for s in stats if s.group == g) < 2:
+            raise ValueError("a silhouette needs at least two clusters")
+
+    def same(s: ClusterStat) -> str:
+        return f"{group} = {s.group} AND " if group else ""
+
+    distances = {}
+    for i, s in enumerate(stats):
+        value = mean_distance_sql("coords", s)
+        distances[f"_w{i}"] = F.expr(f"CASE WHEN {group} = {s.group} THEN {value} END" if group else value)
+    own = "CASE " + " ".join(f"WHEN {same(s)}cluster = {s.cluster} THEN _w{i}" for i, s in enumerate(stats)) + " END"
+    b = "least(" + ", ".join(
+        f"CASE WHEN {same(s)}cluster <> {s.cluster} THEN _w{i} END" for i, s in enumerate(stats)
+    ) + ")"
     if convention == "inclusive":
-        a = own
+        a, alone = own, "FALSE"
     else:
-        member = in_set if in_set is not None else F.lit(True)
-        size = _case(cluster, {s.cluster: F.lit(s.n) for s in stats})
-        alone = member & (size <= 1)
+        size = "CASE " + " ".join(f"WHEN {same(s)}cluster = {s.cluster} THEN {s.n}" for s in stats) + " END"
+        alone = f"_in_set AND ({size}) <= 1"
         a = (
-            F.when(alone, F.lit(None).cast("double"))
-            .when(member, own * size / (size - 1))
-            .otherwise(own)
+            f"CASE WHEN {alone} THEN CAST(NULL AS DOUBLE) "
+            f"WHEN _in_set THEN ({own}) * ({size}) / (({size}) - 1) ELSE {own} END"
         )
-    top = F.greatest(F.col("a"), F.col("b"))
-    s = (
-        F.when(F.col("_alone"), F.lit(0.0))
-        .when(top > 0, (F.col("b") - F.col("a")) / top)
-        .otherwise(F.lit(0.0))
-    )
-    return distances, {"a": a, "b": b, "_alone": alone, "silhouette": s}
+    score = "CASE WHEN _alone THEN 0.0D WHEN greatest(a, b) > 0 THEN (b - a) / greatest(a, b) ELSE 0.0D END"
+    return distances, {"a": F.expr(a), "b": F.expr(b), "_alone": F.expr(alone), "silhouette": F.expr(score)}
 
 
 def score_points(
@@ -94,14 +87,19 @@ def score_points(
     convention: str = "inclusive",
     keep: Sequence[str] = ("point_id",),
     in_set: Column | None = None,
+    group: str | None = None,
 ) -> DataFrame:
     """Per point: the ``keep`` columns, ``cluster``, ``a``, ``b`` and ``silhouette``.
 
     Only points of clusters present in ``stats`` are scored. The k mean distances are
     projected first, so each is computed once per point and then shared by ``a`` and ``b``.
     """
-    distances, scores = silhouette_columns(stats, convention, F.col("_in_set"))
-    staged = points.where(F.col("cluster").isin([s.cluster for s in stats])).select(
+    distances, scores = silhouette_columns(stats, convention, group)
+    keep = [*keep, group] if group and group not in keep else list(keep)
+    # Every cluster with points has stats when both come from the same points; the filter
+    # matters where stats come from a subset, as for the sample-only score.
+    scored = points if group else points.where(F.col("cluster").isin([s.cluster for s in stats]))
+    staged = scored.select(
         *keep,
         "cluster",
         *[expr.alias(name) for name, expr in distances.items()],
@@ -117,11 +115,14 @@ def score_points(
     return with_ab.select(*keep, "cluster", "a", "b", scores["silhouette"].alias("silhouette"))
 
 
-def _membership(stats: Sequence[ClusterStat]) -> Column:
-    """True for points that belong to their own cluster's S_c."""
-    whole = [s.cluster for s in stats if s.whole]
+def membership(stats: Sequence[ClusterStat], group: str | None = None) -> Column:
+    """True for sampled points and for points of clusters that stand whole for themselves."""
     member = F.col("in_sample")
-    return member | F.col("cluster").isin(whole) if whole else member
+    for s in stats:
+        if s.whole:
+            own = F.col("cluster") == s.cluster
+            member = member | ((F.col(group) == s.group) & own if group else own)
+    return member
 
 
 def point_silhouettes(
@@ -149,7 +150,7 @@ def point_approx_silhouettes(
     """
     flagged = flag_sample(points, t, seed, key, sizes)
     stats = collect_stats(flagged, dimension(points), sampled=t is not None)
-    in_set = _membership(stats) if t is not None else None
+    in_set = membership(stats) if t is not None else None
     return score_points(flagged, stats, convention, keep, in_set)
 
 
