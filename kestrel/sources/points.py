@@ -126,8 +126,7 @@ def read_text_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataF
     """
     base = root.rstrip("/")
     files = (
-        spark.read.option("wholetext", True)
-        .text(f"{base}/{pattern}")
+        spark.read.text(f"{base}/{pattern}", wholetext=True)
         .select("value", F.col("_metadata.file_path").alias("_path"))
     )
     # The relative name starts after the first occurrence of the root's path in the file's URI.
