@@ -21,9 +21,14 @@ def publish(
     target: str,
     tables: dict[str, DataFrame],
     partition_by: dict[str, Sequence[str]] | None = None,
+    prefix: str = "",
 ) -> str:
-    """Write ``tables`` as Parquet into a new run folder below ``target`` and publish it."""
-    run = new_run_id()
+    """Write ``tables`` as Parquet into a new run folder below ``target`` and publish it.
+
+    Run names sort by ``prefix`` first, then by time, so a prefix such as a zero-padded batch
+    number makes the newest run of the latest batch the one readers take.
+    """
+    run = prefix + new_run_id()
     base = target.rstrip("/")
     for name, df in tables.items():
         writer = df.write.mode("errorifexists")
@@ -36,15 +41,15 @@ def publish(
     return run
 
 
-def latest_run(spark: SparkSession, target: str) -> str | None:
-    """The newest published run below ``target``, or None."""
+def latest_run(spark: SparkSession, target: str, below: str | None = None) -> str | None:
+    """The newest published run below ``target`` (and sorting before ``below``), or None."""
     try:
         rows = spark.read.text(f"{target.rstrip('/')}/published/*").collect()
     except Exception as err:  # no run has been published yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
-    runs = [r["value"] for r in rows]
+    runs = [r["value"] for r in rows if below is None or r["value"] < below]
     return max(runs) if runs else None
 
 

@@ -124,17 +124,22 @@ def read_text_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataF
     compressed file must be anyway, and split into lines there, so line numbers come straight
     from the file and need no shuffle. A final line break does not start another line.
     """
-    base = root.rstrip("/")
-    files = (
-        spark.read.text(f"{base}/{pattern}", wholetext=True)
-        .select("value", F.col("_metadata.file_path").alias("_path"))
-    )
+    files = spark.read.text(f"{root.rstrip('/')}/{pattern}", wholetext=True)
+    return split_file_lines(files, root)
+
+
+def split_file_lines(files: DataFrame, root: str) -> DataFrame:
+    """Split whole-file rows (``value``, read with ``wholetext``) into numbered lines.
+
+    Works on batch and streaming file sources alike.
+    """
+    root_path = _path_part(root.rstrip("/"))
+    path = F.col("_metadata.file_path")
     # The relative name starts after the first occurrence of the root's path in the file's URI.
-    root_path = _path_part(base)
-    start = F.instr(F.col("_path"), root_path + "/") + F.lit(len(root_path) + 1)
+    start = F.instr(path, root_path + "/") + F.lit(len(root_path) + 1)
     text = F.regexp_replace("value", r"\n\z", "")
     return files.select(
-        F.col("_path").substr(start, F.lit(1 << 30)).alias("file_name"),
+        path.substr(start, F.lit(1 << 30)).alias("file_name"),
         F.posexplode(F.split(text, "\n", -1)).alias("_pos", "line"),
     ).select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
 

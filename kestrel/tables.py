@@ -27,3 +27,14 @@ def read_with_position(spark: SparkSession, base: str, name: str) -> DataFrame:
         "_metadata.file_path",
         "_metadata.row_index",
     ).withColumnRenamed("file_path", "_src").withColumnRenamed("row_index", "_row")
+
+
+def stream_source(path: str) -> str:
+    """``path`` as a glob that matches exactly it, for Spark's file stream source.
+
+    The file source takes a plain path as the folder of its files and rejects a single file; a
+    glob (the last character written as a one-letter class) works for a table stored as one
+    file or as a folder of files.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
