@@ -82,3 +82,12 @@ def test_plan_aggregates_partially_and_prunes_columns(spark, sf001):
     read = review_jobs.max_normalized_ratings(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert "loaded_at" not in read and "ts" not in read.split("ReadSchema")[-1]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_hot_reviewers_are_spread_without_changing_results(spark, f1):
+    plain = ratings.normalize_ratings(f1).collect()
+    spread = ratings.normalize_ratings(f1, hot_rows=1, salts=4)
+    same_rows(spread.collect(), plain)
+    plan = spread._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
+    same_rows(ratings.max_normalized_ratings(f1, hot_rows=1).collect(), ratings.max_normalized_ratings(f1).collect())
