@@ -20,6 +20,7 @@ from kestrel.functions.draws import uniform_draw
 from kestrel.functions.vectors import check_unrolled_size, nearest_index, nearest_index_sql
 from kestrel.operators.clusters import cluster_sizes, collect_sizes, collect_stats, flag_sample
 from kestrel.operators.silhouette import membership, score_points
+from kestrel.session import persist_for_reuse
 
 Centers = list[tuple[float, ...]]
 
@@ -79,20 +80,27 @@ def lloyd_many(points: DataFrame, starts: Sequence[Sequence[Sequence[float]]], m
     return current
 
 
-def _label_rows(points: DataFrame, fits: dict[int, Centers], carry: Sequence[str]) -> DataFrame:
-    """One row per point and fit: ``_fit``, ``cluster`` (its label in that fit) and ``carry``.
+def _label_columns(points: DataFrame, fits: dict[int, Centers], carry: Sequence[str]) -> DataFrame:
+    """``carry`` plus one label column ``_l<m>`` per fit: the index of the nearest center.
 
-    Each fit's label is its own projected column before the rows are expanded, so the generated
-    code splits into one small method per fit instead of one method for all of them.
+    Each fit's label is its own projected column, so the generated code splits into one small
+    method per fit instead of one method for all of them.
     """
-    labelled = points.selectExpr(
-        *carry, *[f"{nearest_index_sql('coords', c)} AS _l{m}" for m, c in fits.items()]
-    )
+    return points.selectExpr(*carry, *[f"{nearest_index_sql('coords', c)} AS _l{m}" for m, c in fits.items()])
+
+
+def _expand_labels(labelled: DataFrame, fits: Sequence[int], carry: Sequence[str]) -> DataFrame:
+    """One row per point and fit: ``carry``, ``_fit`` and ``cluster``, from the label columns."""
     names = [c.split(" AS ")[-1] for c in carry]
     pairs = ", ".join(f"named_struct('_fit', {m}, 'cluster', _l{m})" for m in fits)
     return labelled.selectExpr(*names, f"inline(array({pairs}))")
 
 
+def _label_rows(points: DataFrame, fits: dict[int, Centers], carry: Sequence[str]) -> DataFrame:
+    """One row per point and fit: ``carry``, ``_fit`` and ``cluster`` (its label in that fit)."""
+    return _expand_labels(_label_columns(points, fits, carry), list(fits), carry)
+
+
 def mllib_centers(points: DataFrame, k: int, max_iter: int = 20, seed: int | None = None) -> Centers:
     """Centers from Spark ML's k-means with its k-means|| start (2 steps, tolerance 1e-4).
 
@@ -144,7 +152,7 @@ def fit_kmeans(
     key: str = "point_id",
 ) -> DataFrame:
     """One row per center: ``cluster`` (0 to k-1) and ``center``."""
-    cached = points.select(key, "coords").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = persist_for_reuse(points, [key, "coords"])
     try:
         centers = fit_centers(cached, k, max_iter, init, seed, initial_centers, key)
     finally:
@@ -165,7 +173,7 @@ def assign_clusters(points: DataFrame, centers: Centers, keep: Sequence[str] = (
 
 def kmeans_clustering(points: DataFrame, k: int, max_iter: int = 20, key: str = "point_id") -> DataFrame:
     """Per point: ``key`` and ``cluster`` under the Lloyd centers fitted from the lowest ids."""
-    cached = points.select(key, "coords").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = persist_for_reuse(points, [key, "coords"])
     try:
         centers = fit_centers(cached, k, max_iter, key=key)
     finally:
@@ -189,20 +197,26 @@ def score_clusterings(
     """Sampled silhouettes of several clusterings of the same points, in three shared passes.
 
     ``fits`` maps a name (such as k) to its centers and ``ts`` to its sample parameter. Every
-    point is labelled under each clustering and expanded to one row per clustering; sizes,
-    moments and scores are then grouped by (clustering, cluster). Clusters without points take
-    no part. The draw u of a point is the same for every clustering, so it is computed once.
+    point is labelled once under each clustering (the labels are persisted for the passes) and
+    expanded to one row per clustering; sizes, moments and scores are then grouped by
+    (clustering, cluster). Clusters without points take no part. The draw u of a point is the
+    same for every clustering, so it is computed once.
     """
     d = len(next(iter(fits.values()))[0])
     for centers in fits.values():
         check_unrolled_size(len(centers), d)
     drawn = points.select(key, "coords", uniform_draw(seed, F.col(key)).alias("_u"))
-    long = _label_rows(drawn, fits, [key, "coords", "_u"])
-    sizes = collect_sizes(long, group="_fit")
-    flagged = flag_sample(long, ts, seed, F.col(key), sizes, group="_fit")
-    stats = collect_stats(flagged, d, sampled=True, group="_fit")
-    scored = score_points(flagged, stats, convention, keep=(), in_set=membership(stats, "_fit"), group="_fit")
-    rows = scored.groupBy("_fit").agg(F.avg("silhouette").alias("silhouette")).collect()
+    carry = [key, "coords", "_u"]
+    labelled = _label_columns(drawn, fits, carry).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        long = _expand_labels(labelled, list(fits), carry)
+        sizes = collect_sizes(long, group="_fit")
+        flagged = flag_sample(long, ts, seed, F.col(key), sizes, group="_fit")
+        stats = collect_stats(flagged, d, sampled=True, group="_fit")
+        scored = score_points(flagged, stats, convention, keep=(), in_set=membership(stats, "_fit"), group="_fit")
+        rows = scored.groupBy("_fit").agg(F.avg("silhouette").alias("silhouette")).collect()
+    finally:
+        labelled.unpersist()
     return {int(r["_fit"]): r["silhouette"] for r in rows}
 
 
@@ -239,7 +253,7 @@ def silhouette_sweep(
     if kstart < 2 or h < 1:
         raise ValueError("need kstart >= 2 and h >= 1")
     ks = list(range(kstart, kstart + h))
-    cached = points.select(key, "coords").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = persist_for_reuse(points, [key, "coords"])
     try:
         if init == "lowest_id":
             starts = lowest_id_centers(cached, ks[-1], key)

@@ -33,6 +33,7 @@ from kestrel.operators.clusters import (
     flag_sample,
     mean_distance_sql,
 )
+from kestrel.session import persist_for_reuse
 
 CONVENTIONS = ("inclusive", "textbook")
 
@@ -218,8 +219,17 @@ def silhouette_by_sample_size(
 ) -> DataFrame:
     """Per ``t``: ``sample_size``, ``approx_silhouette``, ``sample_silhouette`` and the exact score.
 
-    Sizes and the exact score are computed once and shared by every ``t``.
+    Sizes and the exact score are computed once and shared by every ``t``; the points are
+    persisted for the passes and released at the end.
     """
+    points = persist_for_reuse(points, points.columns)
+    try:
+        return _by_sample_size(points, ts, seed, convention, key)
+    finally:
+        points.unpersist()
+
+
+def _by_sample_size(points: DataFrame, ts: Sequence[float], seed, convention: str, key: Column | None) -> DataFrame:
     sizes = collect_sizes(points)
     exact = exact_silhouette(points, convention).first()["silhouette"]
     rows = []

@@ -10,14 +10,13 @@ import hashlib
 import logging
 import time
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import ratings, silhouette
 from kestrel.operators.clusters import collect_sizes
 from kestrel.plans import loading
-from kestrel.session import shared_dir
+from kestrel.session import persist_for_reuse, shared_dir
 from kestrel.sources import points as point_lines
 from kestrel.sources import reviews as review_lines
 from kestrel.tables import read_table, read_with_position
@@ -90,9 +89,10 @@ def silhouette_report(points: DataFrame, t: float, seed: int) -> tuple[DataFrame
     persisted for the passes of both scores and released at the end; the milliseconds spent on
     each score (sampling and moments included) are returned alongside.
     """
-    keyed = points.select(
-        F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("key"), "coords", "cluster"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = persist_for_reuse(
+        points.select(F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("key"), "coords", "cluster"),
+        ["key", "coords", "cluster"],
+    )
     try:
         sizes = collect_sizes(keyed)
         started = time.perf_counter()

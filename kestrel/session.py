@@ -1,12 +1,14 @@
-"""Where jobs keep the files they write: the cluster's shared checkpoint folder."""
+"""Where jobs keep what they write or reuse: the shared checkpoint folder, persisted inputs."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,3 +33,17 @@ def new_run_id() -> str:
     """A sortable, unique name for one run of a job."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def persist_for_reuse(points: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of ``points``, persisted for many passes and spread over every core.
+
+    Input with fewer partitions than the cluster's default parallelism (a small file read as
+    one split, say) is spread round-robin first, so every later pass uses all cores. Larger
+    input keeps its partitions and is not shuffled.
+    """
+    selected = points.select(*columns)
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    if selected.rdd.getNumPartitions() < cores:
+        selected = selected.repartition(cores)
+    return selected.persist(StorageLevel.MEMORY_AND_DISK)
