@@ -161,6 +161,13 @@ def best_cluster_count(spark: SparkSession, base: str) -> DataFrame:
     return kmeans.best_cluster_count(silhouette_sweep(spark, base))
 
 
+def mllib_silhouette_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """The k sweep with Spark ML's k-means|| start (seed 42), scored as the other sweeps."""
+    return kmeans.silhouette_sweep(
+        _unlabelled(spark, base), SWEEP_START, SWEEP_COUNT, ROUNDS, M, SEED, init="k-means||"
+    )
+
+
 def pickup_cluster_count_sweep(spark: SparkSession, base: str) -> DataFrame:
     """The k sweep on the pickup locations, their given labels ignored."""
     points = _unlabelled(spark, base, "pickup_points")
