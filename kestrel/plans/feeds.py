@@ -127,3 +127,39 @@ def load_point_files(spark: SparkSession, base: str) -> DataFrame:
     target = _target(spark, "load_point_files", base)
     run = loading.load_point_lines(spark, _lines(spark, base, "scatter_lines"), target, LOAD_PARTITIONS)
     return loading.typed_points(spark, target, run)
+
+
+# Reference SQL for the queries above that do not depend on stored line order, written for
+# DuckDB over a view named review_feed. It restates the line rules independently: one trailing
+# carriage return removed, split on commas, a valid line has a finite number as third field.
+
+_VALID_REVIEW_LINES = r"""
+WITH body AS (
+  SELECT file_name,
+         CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text
+  FROM review_feed),
+fields AS (SELECT file_name, string_split(text, ',') AS parts FROM body),
+checked AS (
+  SELECT file_name, parts,
+         coalesce(len(parts) >= 3
+                  AND regexp_full_match(parts[3], '\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*')
+                  AND isfinite(TRY_CAST(regexp_replace(parts[3], '^\s+|\s+$', '', 'g') AS DOUBLE)), FALSE) AS ok
+  FROM fields)
+"""
+
+REVIEW_FEED_SUMMARY_SQL = _VALID_REVIEW_LINES + """
+SELECT file_name, count(*)::BIGINT AS n_lines, count(*) FILTER (WHERE ok)::BIGINT AS n_valid,
+       (count(*) - count(*) FILTER (WHERE ok))::BIGINT AS n_bad
+FROM checked GROUP BY file_name
+"""
+
+TOP_PRODUCTS_REPORT_SQL = _VALID_REVIEW_LINES + r""",
+r AS (SELECT parts[1] AS product_id, parts[2] AS user_id,
+             TRY_CAST(regexp_replace(parts[3], '^\s+|\s+$', '', 'g') AS DOUBLE) AS rating
+      FROM checked WHERE ok),
+m AS (SELECT user_id, avg(rating) AS mean_rating FROM r GROUP BY user_id),
+s AS (SELECT product_id, max(rating - mean_rating) AS max_norm_rating FROM r JOIN m USING (user_id) GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY max_norm_rating DESC, product_id) AS INTEGER) AS rank,
+       product_id, max_norm_rating
+FROM s ORDER BY max_norm_rating DESC, product_id LIMIT 10
+"""

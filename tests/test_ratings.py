@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import ratings
+from kestrel.plans import feeds
 from kestrel.plans import reviews as review_jobs
 from tests.helpers import same_rows
 
@@ -69,6 +70,8 @@ def test_salted_equals_unsalted_for_any_bucket_count(spark, f1):
         (review_jobs.max_normalized_ratings, ratings.MAX_NORMALIZED_RATINGS_SQL),
         (review_jobs.salted_max_normalized_ratings, ratings.MAX_NORMALIZED_RATINGS_SQL),
         (review_jobs.top_products, ratings.TOP_PRODUCTS_SQL),
+        (feeds.top_products_report, feeds.TOP_PRODUCTS_REPORT_SQL),
+        (feeds.review_feed_summary, feeds.REVIEW_FEED_SUMMARY_SQL),
     ],
 )
 def test_jobs_match_reference_sql(spark, sf001, duck, job, sql):
