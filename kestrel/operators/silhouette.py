@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -147,12 +148,15 @@ def point_approx_silhouettes(
 ) -> DataFrame:
     """Per-point silhouettes of all points, each scored against the per-cluster sample.
 
-    S_j is cluster j's sampled points, or the whole cluster if none was sampled.
+    S_j is cluster j's sampled points, or the whole cluster if none was sampled. The sample
+    flag is needed in the scoring pass only by the textbook convention; the inclusive score
+    reads the points without drawing again.
     """
     flagged = flag_sample(points, t, seed, key, sizes)
     stats = collect_stats(flagged, dimension(points), sampled=t is not None)
-    in_set = membership(stats) if t is not None else None
-    return score_points(flagged, stats, convention, keep, in_set)
+    if convention == "inclusive" or t is None:
+        return score_points(points, stats, convention, keep)
+    return score_points(flagged, stats, convention, keep, membership(stats))
 
 
 def approx_silhouette(
@@ -189,15 +193,21 @@ def sample_silhouette(
 
     Only sampled points are scored, against the sampled points of each cluster; clusters with
     nothing sampled take no part. It uses the same sample as :func:`approx_silhouette` for the
-    same seed, and does not reweight clusters.
+    same seed, and does not reweight clusters. The sample (about t points per cluster) is drawn
+    once and persisted for its two passes, and the one-row result is computed right away.
     """
-    flagged = flag_sample(points, t, seed, key, sizes)
-    sample = flagged.where("in_sample")
-    stats = collect_stats(sample, dimension(points), sampled=False)
-    scored = score_points(sample, stats, convention, keep=())
-    return scored.agg(
-        F.avg("silhouette").alias("silhouette"),
-        F.count(F.lit(1)).alias("sample_size"),
+    sample = flag_sample(points, t, seed, key, sizes).where("in_sample")
+    sample = sample.select("cluster", "coords").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = collect_stats(sample, dimension(points), sampled=False)
+        row = score_points(sample, stats, convention, keep=()).agg(
+            F.avg("silhouette").alias("silhouette"),
+            F.count(F.lit(1)).alias("sample_size"),
+        ).first()
+    finally:
+        sample.unpersist()
+    return points.sparkSession.createDataFrame(
+        [(row["silhouette"], row["sample_size"])], "silhouette double, sample_size bigint"
     )
 
 
