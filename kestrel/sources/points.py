@@ -151,11 +151,33 @@ def _path_part(uri: str) -> str:
     return uri.split(":", 1)[-1] if uri.startswith("file:") else uri
 
 
-def read_point_files(spark: SparkSession, root: str, pattern: str = "*", labelled: bool = False) -> DataFrame:
+def read_point_files(
+    spark: SparkSession,
+    root: str,
+    pattern: str = "*",
+    labelled: bool = False,
+    partitions: int | None = None,
+) -> DataFrame:
     """Points from raw text files below ``root``, plain or gzip, with every line classified.
 
-    Returns every line with file_name, line_no, line, coords (and cluster) and reason.
+    Returns every line with file_name, line_no, line, coords (and cluster) and reason; keep the
+    rows whose reason is null for the points. A compressed file is read by one task, so
+    ``partitions`` spreads the lines over that many partitions for the work that follows.
     """
     lines = read_text_lines(spark, root, pattern)
+    if partitions:
+        lines = lines.repartition(partitions, "file_name", "line_no")
     classified = _classify(lines, labelled)
     return _with_reason(classified, dominant_dimension(classified))
+
+
+def valid_points(classified: DataFrame, on_error: str = "drop") -> DataFrame:
+    """The valid points of classified lines; ``on_error='fail'`` raises on the first bad line."""
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    if on_error == "fail":
+        bad = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason").first()
+        if bad is not None:
+            raise ValueError(f"{bad['file_name']} line {bad['line_no']}: {bad['reason']}")
+    columns = [c for c in LABELLED_COLUMNS if c in classified.columns]
+    return classified.where(F.col("reason").isNull()).select(*columns)

@@ -142,3 +142,43 @@ def test_plain_and_gzip_files_give_the_same_rows(spark, scratch):
     assert len(plain.collect()) == len(SCATTER_LINES)
     valid = plain.where(F.col("reason").isNull()).select("line_no").collect()
     assert sorted(r["line_no"] for r in valid) == [1, 2, 6, 11]
+
+
+def test_documents_round_trip_through_text_files(spark, scratch):
+    from kestrel.operators import words
+    from kestrel.sources.documents import read_documents
+
+    # Made-up documents: a blank one, doubled spaces and a trailing carriage return.
+    texts = ["a b", "", "a  c\r", "b"]
+    os.makedirs(f"{scratch}/docs")
+    with gzip.open(f"{scratch}/docs/part-0.txt.gz", "wt", newline="") as out:
+        out.write("\n".join(texts) + "\n")
+    docs = read_documents(spark, f"{scratch}/docs")
+    assert sorted(r["doc_id"] for r in docs.collect()) == ["part-0.txt.gz:1", "part-0.txt.gz:2", "part-0.txt.gz:3", "part-0.txt.gz:4"]
+    memory = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert sorted(map(tuple, words.word_counts(docs).collect())) == sorted(map(tuple, words.word_counts(memory).collect()))
+    assert words.document_count(docs).first()["n_documents"] == 4
+
+
+def test_review_files_and_error_modes(spark, scratch):
+    os.makedirs(f"{scratch}/reviews")
+    with open(f"{scratch}/reviews/a.csv", "w", newline="") as out:
+        out.write("\n".join(REVIEW_LINES) + "\n")
+    got = review_lines.read_review_files(spark, f"{scratch}/reviews")
+    assert sorted(r["line_no"] for r in got.collect()) == [2, 3, 4, 5, 11, 12, 13]
+    with pytest.raises(ValueError, match="line 1"):
+        review_lines.read_review_files(spark, f"{scratch}/reviews", on_error="fail")
+    write_lines(scratch, "feed", [("reviews/a.csv", line) for line in REVIEW_LINES])
+    with pytest.raises(ValueError):
+        review_lines.read_review_lines(read_with_position(spark, scratch, "feed"), on_error="fail")
+
+
+def test_point_files_spread_and_fail_mode(spark, scratch):
+    os.makedirs(f"{scratch}/pts")
+    with open(f"{scratch}/pts/a.txt", "w") as out:
+        out.write("\n".join(SCATTER_LINES) + "\n")
+    classified = point_lines.read_point_files(spark, f"{scratch}/pts", partitions=4)
+    assert classified.rdd.getNumPartitions() == 4
+    assert sorted(r["line_no"] for r in point_lines.valid_points(classified).collect()) == [1, 2, 6, 11]
+    with pytest.raises(ValueError):
+        point_lines.valid_points(classified, on_error="fail")
