@@ -9,8 +9,6 @@ per-row path.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,11 +53,6 @@ def squared_distance_sql(coords: str, center: Sequence[float]) -> str:
     return " + ".join(terms)
 
 
-def squared_distance(coords: str, center: Sequence[float]) -> Column:
-    """Squared Euclidean distance from each row's point to the fixed point ``center``."""
-    return F.expr(squared_distance_sql(coords, center))
-
-
 def nearest_index_sql(coords: str, centers: Sequence[Sequence[float]]) -> str:
     """SQL for the index of the center nearest to ``coords``; ties go to the smallest index."""
     candidates = ", ".join(
@@ -74,8 +67,3 @@ def nearest_index(coords: str, centers: Sequence[Sequence[float]]) -> Column:
     Built as one SQL expression, so a large k*d costs one call to the JVM, not one per term.
     """
     return F.expr(nearest_index_sql(coords, centers))
-
-
-def coordinate_columns(coords: str, d: int) -> list[Column]:
-    """The ``d`` coordinates of ``coords`` as separate columns ``_x0 .. _x{d-1}``."""
-    return [F.col(coords).getItem(i).alias(f"_x{i}") for i in range(d)]

@@ -216,11 +216,6 @@ def mean_distance_sql(coords: str, stat: ClusterStat) -> str:
     return f"({squared_distance_sql(coords, stat.mean)}) + {double_literal(stat.variance)}"
 
 
-def mean_distance(coords: str, stat: ClusterStat) -> Column:
-    """Mean squared distance from each point to the points of ``stat``'s set."""
-    return F.expr(mean_distance_sql(coords, stat))
-
-
 def distances_to_clusters(points: DataFrame, stats: Sequence[ClusterStat], key: str = "point_id") -> DataFrame:
     """One row per point and per cluster: ``key``, ``cluster`` (the target) and ``distance``."""
     pairs = ", ".join(

@@ -81,3 +81,11 @@ def test_jobs_match_reference_sql(spark, sf001, duck, name):
     job = getattr(jobs, name)
     sql = getattr(jobs, f"{name.upper()}_SQL")
     same_rows(job(spark, sf001).collect(), duck.execute(sql).fetchall(), tol=1e-9)
+
+
+def test_mllib_start_sweep_properties(spark):
+    df, _ = blobs(spark, 4, 40)
+    rows = kmeans.silhouette_sweep(df, 2, 4, 10, 200, 42, init="k-means||").collect()
+    assert [r["k"] for r in rows] == [2, 3, 4, 5]
+    assert sum(r["is_best"] for r in rows) == 1
+    assert all(-1.0 <= r["silhouette"] <= 1.0 for r in rows)

@@ -166,8 +166,10 @@ def test_by_sample_size_rows(spark, sf001, duck):
 
 
 def test_scoring_plan_has_no_python_and_no_shuffle_of_points(spark, sf001):
-    df = jobs.point_approx_silhouettes(spark, sf001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    assert "Exchange hashpartitioning" not in plan
+    plan = jobs.point_approx_silhouettes(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
     assert "EvalPython" not in plan
+    points = spark.read.parquet(f"{sf001}/pickup_points.parquet")
+    textbook = silhouette.point_approx_silhouettes(points, 50, 42, convention="textbook")
+    plan = textbook._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
