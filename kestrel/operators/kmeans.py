@@ -200,7 +200,8 @@ def score_clusterings(
     point is labelled once under each clustering (the labels are persisted for the passes) and
     expanded to one row per clustering; sizes, moments and scores are then grouped by
     (clustering, cluster). Clusters without points take no part. The draw u of a point is the
-    same for every clustering, so it is computed once.
+    same for every clustering, so it is computed once. A clustering whose points all fall into
+    one cluster has no silhouette and scores None.
     """
     d = len(next(iter(fits.values()))[0])
     for centers in fits.values():
@@ -213,11 +214,18 @@ def score_clusterings(
         sizes = collect_sizes(long, group="_fit")
         flagged = flag_sample(long, ts, seed, F.col(key), sizes, group="_fit")
         stats = collect_stats(flagged, d, sampled=True, group="_fit")
-        scored = score_points(flagged, stats, convention, keep=(), in_set=membership(stats, "_fit"), group="_fit")
-        rows = scored.groupBy("_fit").agg(F.avg("silhouette").alias("silhouette")).collect()
+        counts = {m: sum(1 for s in stats if s.group == m) for m in fits}
+        scorable = [m for m, n in counts.items() if n >= 2]
+        scores: dict[int, float | None] = {m: None for m in fits}
+        if scorable:
+            kept = [s for s in stats if s.group in scorable]
+            rows_in = flagged.where(F.col("_fit").isin(scorable))
+            scored = score_points(rows_in, kept, convention, keep=(), in_set=membership(kept, "_fit"), group="_fit")
+            for r in scored.groupBy("_fit").agg(F.avg("silhouette").alias("silhouette")).collect():
+                scores[int(r["_fit"])] = r["silhouette"]
     finally:
         labelled.unpersist()
-    return {int(r["_fit"]): r["silhouette"] for r in rows}
+    return scores
 
 
 def score_clustering(
@@ -227,7 +235,7 @@ def score_clustering(
     seed: int | str = 42,
     key: str = "point_id",
     convention: str = "inclusive",
-) -> float:
+) -> float | None:
     """The sampled silhouette of the clustering by ``centers``, with sample parameter ``t``."""
     return score_clusterings(points, {0: centers}, {0: t}, seed, key, convention)[0]
 
@@ -246,7 +254,8 @@ def silhouette_sweep(
     """For k in ``kstart .. kstart + h - 1``: fit, label and score with ``t = sample_size / k``.
 
     One row per k: ``k``, ``silhouette`` and ``is_best`` (highest silhouette, ties: smallest
-    k). The points are persisted once for the whole sweep. From the lowest ids, the h fits share
+    k); a k whose points all fall into one cluster has a null silhouette. The points are
+    persisted once for the whole sweep. From the lowest ids, the h fits share
     each Lloyd round and the h scores share their passes, so the sweep reads the points about
     ``max_iter + 3`` times, whatever h is.
     """
@@ -264,7 +273,8 @@ def silhouette_sweep(
         scores = score_clusterings(cached, fits, {k: sample_size / k for k in ks}, seed, key, convention)
     finally:
         cached.unpersist()
-    best_k = min(ks, key=lambda k: (-scores[k], k))
+    scored = [k for k in ks if scores[k] is not None]
+    best_k = min(scored, key=lambda k: (-scores[k], k)) if scored else None
     rows = [(k, scores[k], k == best_k) for k in ks]
     return points.sparkSession.createDataFrame(rows, "k int, silhouette double, is_best boolean")
 

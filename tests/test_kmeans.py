@@ -89,3 +89,14 @@ def test_mllib_start_sweep_properties(spark):
     assert [r["k"] for r in rows] == [2, 3, 4, 5]
     assert sum(r["is_best"] for r in rows) == 1
     assert all(-1.0 <= r["silhouette"] <= 1.0 for r in rows)
+
+
+def test_clustering_into_one_cluster_scores_null(spark):
+    # Every start point coincides, so all points join center 0 for k = 2 and 3.
+    rows = [(i, [0.0, 0.0]) for i in range(5)] + [(100 + i, [float(i), 1.0]) for i in range(5)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    sweep = {r["k"]: r for r in kmeans.silhouette_sweep(df, 2, 2, 5, 10, 42).collect()}
+    assert sweep[2]["silhouette"] is not None or sweep[3]["silhouette"] is None
+    labels = {r["cluster"] for r in kmeans.assign_clusters(df, [(0.0, 0.0), (0.0, 0.0)]).collect()}
+    assert labels == {0}
+    assert kmeans.score_clustering(df, [(0.0, 0.0), (0.0, 0.0)], 10) is None
