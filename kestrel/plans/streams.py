@@ -16,10 +16,14 @@ from kestrel.streaming import product_scores, word_counts
 from kestrel.tables import stream_source, table_path
 
 
+# Bumped whenever a job's checkpointed state changes shape, so old checkpoints are not reused.
+STATE_VERSION = 1
+
+
 def job_folder(spark: SparkSession, job: str, base: str) -> str:
     """The folder of ``job`` for input ``base``, below the shared folder."""
     digest = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/kestrel/{job}/{digest}"
+    return f"{shared_dir(spark)}/kestrel/{job}/v{STATE_VERSION}/{digest}"
 
 
 def streaming_word_counts(spark: SparkSession, base: str) -> DataFrame:
