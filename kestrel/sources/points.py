@@ -181,3 +181,27 @@ def valid_points(classified: DataFrame, on_error: str = "drop") -> DataFrame:
             raise ValueError(f"{bad['file_name']} line {bad['line_no']}: {bad['reason']}")
     columns = [c for c in LABELLED_COLUMNS if c in classified.columns]
     return classified.where(F.col("reason").isNull()).select(*columns)
+
+
+def read_labeled_points(spark: SparkSession, path: str, on_error: str = "drop", pattern: str = "*") -> DataFrame:
+    """Labelled points (``x1,...,xd,cluster`` lines) from the text files below ``path``.
+
+    Columns: file_name, line_no, coords, cluster. Bad lines are dropped, or raise with
+    ``on_error='fail'``.
+    """
+    return valid_points(read_point_files(spark, path, pattern, labelled=True), on_error)
+
+
+def read_points(
+    spark: SparkSession,
+    path: str,
+    partitions: int | None = None,
+    on_error: str = "drop",
+    pattern: str = "*",
+) -> DataFrame:
+    """Unlabelled points (space-separated lines) from the text files below ``path``, plain or gzip.
+
+    Columns: file_name, line_no, coords, spread over ``partitions`` partitions when given.
+    Bad lines are dropped, or raise with ``on_error='fail'``.
+    """
+    return valid_points(read_point_files(spark, path, pattern, labelled=False, partitions=partitions), on_error)

@@ -182,3 +182,24 @@ def test_point_files_spread_and_fail_mode(spark, scratch):
     assert sorted(r["line_no"] for r in point_lines.valid_points(classified).collect()) == [1, 2, 6, 11]
     with pytest.raises(ValueError):
         point_lines.valid_points(classified, on_error="fail")
+
+
+def test_file_readers_by_kind(spark, scratch):
+    os.makedirs(f"{scratch}/r")
+    os.makedirs(f"{scratch}/p")
+    os.makedirs(f"{scratch}/s")
+    with open(f"{scratch}/r/a.csv", "w", newline="") as out:
+        out.write("\n".join(REVIEW_LINES) + "\n")
+    with open(f"{scratch}/p/a.csv", "w", newline="") as out:
+        out.write("\n".join(PICKUP_LINES) + "\n")
+    with gzip.open(f"{scratch}/s/a.txt.gz", "wt", newline="") as out:
+        out.write("\n".join(SCATTER_LINES) + "\n")
+    assert review_lines.read_reviews(spark, f"{scratch}/r").count() == 7
+    labelled = point_lines.read_labeled_points(spark, f"{scratch}/p")
+    assert labelled.columns == ["file_name", "line_no", "coords", "cluster"]
+    assert sorted(r["line_no"] for r in labelled.collect()) == [2, 3, 10, 11]
+    plain = point_lines.read_points(spark, f"{scratch}/s", partitions=3)
+    assert plain.columns == ["file_name", "line_no", "coords"]
+    assert sorted(r["line_no"] for r in plain.collect()) == [1, 2, 6, 11]
+    with pytest.raises(ValueError):
+        point_lines.read_points(spark, f"{scratch}/s", on_error="fail")
