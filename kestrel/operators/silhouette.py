@@ -26,6 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.functions.draws import uniform_draw
 from kestrel.functions.vectors import dimension
 from kestrel.operators.clusters import (
     ClusterStat,
@@ -229,23 +230,48 @@ def silhouette_by_sample_size(
 ) -> DataFrame:
     """Per ``t``: ``sample_size``, ``approx_silhouette``, ``sample_silhouette`` and the exact score.
 
-    Sizes and the exact score are computed once and shared by every ``t``; the points are
-    persisted for the passes and released at the end.
+    All values of ``t`` are scored together: each point is drawn once and expanded to one row
+    per ``t``, and sizes, moments and scores are grouped by (t, cluster), so the work takes a
+    fixed number of passes however many values of ``t`` there are. The points are persisted
+    for the passes and released at the end.
     """
     points = persist_for_reuse(points, points.columns)
     try:
-        return _by_sample_size(points, ts, seed, convention, key)
+        return _by_sample_size(points, list(ts), seed, convention, key)
     finally:
         points.unpersist()
 
 
-def _by_sample_size(points: DataFrame, ts: Sequence[float], seed, convention: str, key: Column | None) -> DataFrame:
+def _by_sample_size(points: DataFrame, ts: list[float], seed, convention: str, key: Column | None) -> DataFrame:
+    d = dimension(points)
     sizes = collect_sizes(points)
     exact = exact_silhouette(points, convention).first()["silhouette"]
-    rows = []
-    for t in ts:
-        approx = approx_silhouette(points, t, seed, convention, key, sizes).first()["silhouette"]
-        sample = sample_silhouette(points, t, seed, convention, key, sizes).first()
-        rows.append((float(t), int(sample["sample_size"]), approx, sample["silhouette"], exact))
+    groups = {i: float(t) for i, t in enumerate(ts)}
+    draw = uniform_draw(seed, key if key is not None else F.col("point_id"))
+    long = points.select("coords", "cluster", draw.alias("_u"), F.explode(F.array(*[F.lit(i) for i in groups])).alias("_t"))
+    grouped_sizes = {(i, c): n for i in groups for c, n in sizes.items()}
+    flagged = flag_sample(long, groups, seed, sizes=grouped_sizes, group="_t")
+
+    stats = collect_stats(flagged, d, sampled=True, group="_t")
+    scored_on = long if convention == "inclusive" else flagged
+    in_set = None if convention == "inclusive" else membership(stats, "_t")
+    approx = _mean_by_group(score_points(scored_on, stats, convention, keep=(), in_set=in_set, group="_t"))
+
+    sample = flagged.where("in_sample").select("coords", "cluster", "_t").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sample_stats = collect_stats(sample, d, sampled=False, group="_t")
+        scored = score_points(sample, sample_stats, convention, keep=(), group="_t")
+        within = {
+            int(r["_t"]): (r["silhouette"], int(r["n"]))
+            for r in scored.groupBy("_t").agg(F.avg("silhouette").alias("silhouette"), F.count(F.lit(1)).alias("n")).collect()
+        }
+    finally:
+        sample.unpersist()
+    rows = [(t, within[i][1], approx[i], within[i][0], exact) for i, t in groups.items()]
     schema = "t double, sample_size bigint, approx_silhouette double, sample_silhouette double, exact_silhouette double"
     return points.sparkSession.createDataFrame(rows, schema)
+
+
+def _mean_by_group(scored: DataFrame) -> dict[int, float]:
+    """Mean silhouette per value of the group column ``_t``."""
+    return {int(r["_t"]): r["s"] for r in scored.groupBy("_t").agg(F.avg("silhouette").alias("s")).collect()}

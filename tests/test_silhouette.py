@@ -173,3 +173,19 @@ def test_scoring_plan_has_no_python_and_no_shuffle_of_points(spark, sf001):
     textbook = silhouette.point_approx_silhouettes(points, 50, 42, convention="textbook")
     plan = textbook._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_by_sample_size_equals_single_scores(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(v) for v in rng.normal(c * 3, 1.0, 2)], int(c)) for i, c in enumerate(rng.integers(0, 4, 400))]
+    df = points(spark, rows)
+    for convention in ("inclusive", "textbook"):
+        table = {r["t"]: r for r in silhouette.silhouette_by_sample_size(df, (5, 20, 500), 42, convention).collect()}
+        for t in (5, 20, 500):
+            single = silhouette.sample_silhouette(df, t, 42, convention).first()
+            assert table[t]["sample_size"] == single["sample_size"]
+            assert table[t]["sample_silhouette"] == pytest.approx(single["silhouette"], rel=1e-9)
+            assert table[t]["approx_silhouette"] == pytest.approx(
+                silhouette.approx_silhouette(df, t, 42, convention).first()["silhouette"], rel=1e-9
+            )
+        assert table[500]["approx_silhouette"] == pytest.approx(table[500]["exact_silhouette"], rel=1e-9)
