@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")
+    logging.basicConfig(level=logging.INFO, format="%(message)s")
     spark = SparkSession.builder.appName(f"kestrel {args.job}").getOrCreate()
     result = available[args.job](spark, args.folder)
     if args.out:
