@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.session import new_run_id
@@ -45,8 +46,8 @@ def latest_run(spark: SparkSession, target: str, below: str | None = None) -> st
     """The newest published run below ``target`` (and sorting before ``below``), or None."""
     try:
         rows = spark.read.text(f"{target.rstrip('/')}/published/*").collect()
-    except Exception as err:  # no run has been published yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
     runs = [r["value"] for r in rows if below is None or r["value"] < below]
