@@ -62,11 +62,13 @@ def _classify(lines: DataFrame, labelled: bool) -> DataFrame:
 
 
 def dominant_dimension(classified: DataFrame) -> int | None:
-    """The coordinate count most parsable lines have (ties: the smaller); None if none parse."""
-    rows = classified.where(F.col("_bad").isNull()).groupBy("_n").count().collect()
-    if not rows:
-        return None
-    return min(rows, key=lambda r: (-r["count"], r["_n"]))["_n"]
+    """The coordinate count most parsable lines have (ties: the smaller); None if none parse.
+
+    The counts per coordinate count are ranked inside Spark, so one row reaches the driver.
+    """
+    counts = classified.where(F.col("_bad").isNull()).groupBy("_n").agg(F.count(F.lit(1)).alias("lines"))
+    best = counts.orderBy(F.col("lines").desc(), F.col("_n").asc()).select("_n").first()
+    return None if best is None else int(best["_n"])
 
 
 def _with_reason(classified: DataFrame, d: int | None) -> DataFrame:
