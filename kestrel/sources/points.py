@@ -7,7 +7,7 @@ an empty, bad field, and a tab or comma between numbers makes the line bad. The
 the coordinate count that most parsable lines have (ties: the smaller); parsable lines of another
 count are bad, as are blank and header lines.
 
-Finding d takes one aggregate over the lines (a handful of counts reach the driver); parsing and
+Finding d takes one aggregate over the lines (one row reaches the driver); parsing and
 validation are column expressions. Points can also be read from text files, plain or gzip, one
 point per line, with the same rules and the same line numbers.
 """
