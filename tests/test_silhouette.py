@@ -189,3 +189,34 @@ def test_by_sample_size_equals_single_scores(spark):
                 silhouette.approx_silhouette(df, t, 42, convention).first()["silhouette"], rel=1e-9
             )
         assert table[500]["approx_silhouette"] == pytest.approx(table[500]["exact_silhouette"], rel=1e-9)
+
+
+def test_textbook_convention_equals_spark_ml_evaluator(spark):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.functions import array_to_vector
+
+    rng = np.random.default_rng(21)
+    rows = [(i, [float(v) for v in rng.normal(c * 2.5, 1.0, 3)], int(c)) for i, c in enumerate(rng.integers(0, 5, 300))]
+    df = points(spark, rows)
+    ours = silhouette.exact_silhouette(df, convention="textbook").first()["silhouette"]
+    features = df.select(array_to_vector("coords").alias("features"), F.col("cluster").cast("double").alias("prediction"))
+    evaluator = ClusteringEvaluator(metricName="silhouette", distanceMeasure="squaredEuclidean")
+    assert ours == pytest.approx(evaluator.evaluate(features), rel=1e-9, abs=1e-12)
+
+
+def test_repartitioning_changes_nothing(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, [float(v) for v in rng.normal(c * 2, 1.0, 2)], int(c)) for i, c in enumerate(rng.integers(0, 3, 500))]
+    df = points(spark, rows)
+    base = (
+        silhouette.approx_silhouette(df, 30, 42).first()["silhouette"],
+        silhouette.sample_silhouette(df, 30, 42).first(),
+        sorted(r["point_id"] for r in clusters.sample_clusters(df, 30, 42).collect()),
+    )
+    for parts in (1, 7):
+        again = df.repartition(parts)
+        assert silhouette.approx_silhouette(again, 30, 42).first()["silhouette"] == pytest.approx(base[0], rel=1e-12)
+        row = silhouette.sample_silhouette(again, 30, 42).first()
+        assert row["sample_size"] == base[1]["sample_size"]
+        assert row["silhouette"] == pytest.approx(base[1]["silhouette"], rel=1e-12)
+        assert sorted(r["point_id"] for r in clusters.sample_clusters(again, 30, 42).collect()) == base[2]
