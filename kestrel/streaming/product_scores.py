@@ -8,7 +8,8 @@ small summaries as state instead:
 * per user: the sum and count of their ratings.
 
 A product's score is the largest ``best rating - user mean`` over its (product, user) pairs,
-which equals the largest normalized rating over its reviews. Each micro-batch folds its reviews
+which equals the largest normalized rating over its reviews; reviewers with very many reviews
+are spread over several join keys when pairs meet user sums. Each micro-batch folds its reviews
 into the previous state, recomputes the scores, and publishes state and scores together as one
 write-once snapshot tagged with the batch number. A replayed batch reads the state of the
 batches before it, so a restart never counts a review twice.
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kestrel.operators.ratings import HOT_USER_ROWS, HOT_USER_SALTS, hot_users
+from kestrel.operators.salting import salted_join
 from kestrel.sinks import latest_run, publish, read_published
 
 REVIEW_SCHEMA = (
@@ -47,7 +50,8 @@ def fold_batch(spark: SparkSession, reviews: DataFrame, batch_id: int, target: s
         users = old_users.unionByName(users).groupBy("user_id").agg(
             F.sum("total").alias("total"), F.sum("n").alias("n")
         )
-    scores = pairs.join(users, "user_id").groupBy("product_id").agg(
+    hot = hot_users(users, HOT_USER_ROWS, count="n")
+    scores = salted_join(pairs, users, "user_id", hot, HOT_USER_SALTS).groupBy("product_id").agg(
         F.max(F.col("best") - F.col("total") / F.col("n")).alias("max_norm_rating")
     )
     return publish(spark, target, {"pairs": pairs, "users": users, "scores": scores}, prefix=_prefix(batch_id))

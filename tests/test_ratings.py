@@ -94,3 +94,13 @@ def test_hot_reviewers_are_spread_without_changing_results(spark, f1):
     plan = spread._jdf.queryExecution().executedPlan().toString()
     assert "_salt" in plan
     same_rows(ratings.max_normalized_ratings(f1, hot_rows=1).collect(), ratings.max_normalized_ratings(f1).collect())
+
+
+def test_salted_join_equals_plain_join(spark):
+    from kestrel.operators.salting import salted_join
+
+    big = spark.createDataFrame([(k, i) for i in range(40) for k in ("hot", "a", "b")][:100], "key string, v int")
+    small = spark.createDataFrame([("hot", 1.0), ("a", 2.0), ("c", 3.0)], "key string, w double")
+    plain = big.join(small, "key").collect()
+    same_rows(salted_join(big, small, "key", ["hot"], 5).collect(), plain)
+    same_rows(salted_join(big, small, "key", [], 5).collect(), plain)
