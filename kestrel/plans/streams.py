@@ -17,7 +17,7 @@ from kestrel.tables import stream_source, table_path
 
 
 # Bumped whenever a job's checkpointed state changes shape, so old checkpoints are not reused.
-STATE_VERSION = 1
+STATE_VERSION = 4
 
 
 def job_folder(spark: SparkSession, job: str, base: str) -> str:

@@ -37,11 +37,16 @@ def publish(
         if columns:
             writer = writer.partitionBy(*columns)
         writer.parquet(f"{base}/{run}/{name}")
-    marker = spark.createDataFrame([(run,)], "run string").coalesce(1)
-    marker.write.mode("errorifexists").text(f"{base}/published/{run}")
+    publish_run(spark, base, run)
     return run
 
 
+def publish_run(spark: SparkSession, target: str, run: str) -> None:
+    """Mark the complete run folder ``<target>/<run>`` as published."""
+    marker = spark.createDataFrame([(run,)], "run string").coalesce(1)
+    marker.write.mode("errorifexists").text(f"{target.rstrip('/')}/published/{run}")
+
+
 def latest_run(spark: SparkSession, target: str, below: str | None = None) -> str | None:
     """The newest published run below ``target`` (and sorting before ``below``), or None."""
     try:

@@ -86,3 +86,19 @@ def test_ingest_lands_every_line_once_across_restarts(spark, scratch):
     same_rows(got, batch.collect())
     bad = sorted((r["file_name"], r["line_no"]) for r in review_ingest.ingest_quarantine(spark, target).collect())
     assert bad == [("reviews/a.csv", 2), ("reviews/b.csv", 1)]
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
+    target = f"{scratch}/out"
+    schema = "product_id string, user_id string, rating double"
+    users = [f"u{i}" for i in range(40)]
+    first = spark.createDataFrame([(f"p{i % 7}", u, float(i % 5 + 1)) for i, u in enumerate(users)], schema)
+    product_scores.fold_batch(spark, first, 0, target, buckets=16)
+    second = spark.createDataFrame([("p1", "u3", 1.0), ("p9", "u3", 5.0)], schema)
+    run = product_scores.fold_batch(spark, second, 1, target, buckets=16)
+    written = {r["bucket"] for r in spark.read.parquet(f"{target}/{run}/pairs").select("bucket").distinct().collect()}
+    assert len(written) == 1
+    reviews = spark.createDataFrame(
+        [(f"p{i % 7}", u, float(i % 5 + 1)) for i, u in enumerate(users)] + [("p1", "u3", 1.0), ("p9", "u3", 5.0)], schema
+    )
+    same_rows(product_scores.current_product_scores(spark, target).collect(), ratings.max_normalized_ratings(reviews).collect())
