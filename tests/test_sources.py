@@ -203,3 +203,30 @@ def test_file_readers_by_kind(spark, scratch):
     assert sorted(r["line_no"] for r in plain.collect()) == [1, 2, 6, 11]
     with pytest.raises(ValueError):
         point_lines.read_points(spark, f"{scratch}/s", on_error="fail")
+
+
+@pytest.mark.parametrize(
+    "name, reader, quarantine",
+    [
+        ("review_feed", review_lines.read_review_lines, review_lines.quarantine_review_lines),
+        ("pickup_lines", point_lines.read_pickup_lines, point_lines.quarantine_pickup_lines),
+        ("scatter_lines", point_lines.read_scatter_lines, point_lines.quarantine_scatter_lines),
+    ],
+)
+def test_every_line_is_read_or_quarantined_once(spark, sf001, name, reader, quarantine):
+    from collections import Counter
+
+    lines = read_with_position(spark, sf001, name)
+    totals = {r["file_name"]: r["count"] for r in lines.groupBy("file_name").count().collect()}
+    seen = [(r["file_name"], r["line_no"]) for r in reader(lines).select("file_name", "line_no").collect()]
+    seen += [(r["file_name"], r["line_no"]) for r in quarantine(lines).select("file_name", "line_no").collect()]
+    assert max(Counter(seen).values()) == 1
+    assert sorted(seen) == sorted((f, i) for f, n in totals.items() for i in range(1, n + 1))
+
+
+def test_loaders_equal_readers(spark, sf001):
+    from kestrel.plans import feeds
+
+    same = lambda a, b: sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert same(feeds.load_review_feed(spark, sf001), feeds.read_review_lines(spark, sf001))
+    assert same(feeds.load_point_files(spark, sf001), feeds.read_scatter_lines(spark, sf001))
