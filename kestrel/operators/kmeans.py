@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.draws import uniform_draw
 from kestrel.functions.vectors import check_unrolled_size, nearest_index, nearest_index_sql
-from kestrel.operators.clusters import cluster_sizes, collect_sizes, collect_stats, flag_sample
+from kestrel.operators.clusters import cluster_moments, cluster_sizes, collect_sizes, collect_stats, flag_sample
 from kestrel.operators.silhouette import membership, score_points
 from kestrel.session import persist_for_reuse
 
@@ -181,6 +181,20 @@ def kmeans_clustering(points: DataFrame, k: int, max_iter: int = 20, key: str =
     return assign_clusters(points, centers, keep=(key,))
 
 
+def kmeans_cluster_moments(points: DataFrame, k: int, max_iter: int = 20, key: str = "point_id") -> DataFrame:
+    """Count, mean point and total variance of each cluster of the fitted clustering.
+
+    The points are labelled in the same projection that feeds the moments, so nothing is joined.
+    """
+    cached = persist_for_reuse(points, [key, "coords"])
+    try:
+        centers = fit_centers(cached, k, max_iter, key=key)
+    finally:
+        cached.unpersist()
+    labelled = points.select("coords", label_points(points, centers).alias("cluster"))
+    return cluster_moments(labelled, d=len(centers[0]))
+
+
 def kmeans_cluster_sizes(points: DataFrame, k: int, max_iter: int = 20, key: str = "point_id") -> DataFrame:
     """Points per center index 0 to k-1 of the fitted clustering, empty ones with size 0."""
     return cluster_sizes(kmeans_clustering(points, k, max_iter, key), k)

@@ -161,6 +161,18 @@ def best_cluster_count(spark: SparkSession, base: str) -> DataFrame:
     return kmeans.best_cluster_count(silhouette_sweep(spark, base))
 
 
+def silhouette_sweep_textbook(spark: SparkSession, base: str) -> DataFrame:
+    """The k sweep scored with the textbook silhouette (the point left out of its own cluster)."""
+    return kmeans.silhouette_sweep(
+        _unlabelled(spark, base), SWEEP_START, SWEEP_COUNT, ROUNDS, M, SEED, convention="textbook"
+    )
+
+
+def kmeans_cluster_moments(spark: SparkSession, base: str) -> DataFrame:
+    """Count, mean point and total variance of each cluster of the fitted 8-means clustering."""
+    return kmeans.kmeans_cluster_moments(_unlabelled(spark, base), K, ROUNDS)
+
+
 def mllib_silhouette_sweep(spark: SparkSession, base: str) -> DataFrame:
     """The k sweep with Spark ML's k-means|| start (seed 42), scored as the other sweeps."""
     return kmeans.silhouette_sweep(
@@ -335,6 +347,13 @@ FIT_KMEANS_LOWEST_ID_SQL = f"{_lloyd_sql(K, ROUNDS)} SELECT j AS cluster, [x1, x
 
 KMEANS_CLUSTERING_SQL = f"{_lloyd_sql(K, ROUNDS)} SELECT point_id, j AS cluster FROM ({_nearest_sql(f'c{ROUNDS}')})"
 
+KMEANS_CLUSTER_MOMENTS_SQL = f"""
+{_lloyd_sql(K, ROUNDS)}
+SELECT a.j AS cluster, count(*)::BIGINT AS n, [avg(p.x1), avg(p.x2), avg(p.x3)] AS mean,
+       (var_pop(p.x1) + var_pop(p.x2) + var_pop(p.x3))::DOUBLE AS variance
+FROM ({_nearest_sql(f'c{ROUNDS}')}) a JOIN p USING (point_id) GROUP BY a.j
+"""
+
 KMEANS_CLUSTER_SIZES_SQL = f"""
 {_lloyd_sql(K, ROUNDS)}
 SELECT c.j AS cluster, count(a.point_id)::BIGINT AS size

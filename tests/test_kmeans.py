@@ -100,3 +100,15 @@ def test_clustering_into_one_cluster_scores_null(spark):
     labels = {r["cluster"] for r in kmeans.assign_clusters(df, [(0.0, 0.0), (0.0, 0.0)]).collect()}
     assert labels == {0}
     assert kmeans.score_clustering(df, [(0.0, 0.0), (0.0, 0.0)], 10) is None
+
+
+@pytest.mark.parametrize("name", ["kmeans_cluster_moments"])
+def test_moments_of_fitted_clusters_match_reference_sql(spark, sf001, duck, name):
+    same_rows(getattr(jobs, name)(spark, sf001).collect(), duck.execute(getattr(jobs, f"{name.upper()}_SQL")).fetchall(), tol=1e-9)
+
+
+def test_textbook_sweep_marks_one_best(spark):
+    df, _ = blobs(spark, 4, 30)
+    rows = kmeans.silhouette_sweep(df, 2, 5, 10, 200, 42, convention="textbook").collect()
+    assert sum(r["is_best"] for r in rows) == 1
+    assert [r["k"] for r in rows if r["is_best"]] == [4]
