@@ -68,6 +68,16 @@ def quarantine_scatter_lines(spark: SparkSession, base: str) -> DataFrame:
     return point_lines.quarantine_scatter_lines(_lines(spark, base, "scatter_lines"))
 
 
+def pickup_feed_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per pickup file: lines, valid lines and bad lines."""
+    return point_lines.point_feed_summary(read_table(spark, base, "pickup_lines"), labelled=True)
+
+
+def scatter_feed_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per scatter file: lines, valid lines and bad lines."""
+    return point_lines.point_feed_summary(read_table(spark, base, "scatter_lines"), labelled=False)
+
+
 def top_products_report(spark: SparkSession, base: str) -> DataFrame:
     """The 10 best products scored straight from the raw review files."""
     valid = review_lines.valid_reviews(read_table(spark, base, "review_feed"))

@@ -207,3 +207,17 @@ def read_points(
     Bad lines are dropped, or raise with ``on_error='fail'``.
     """
     return valid_points(read_point_files(spark, path, pattern, labelled=False, partitions=partitions), on_error)
+
+
+def point_feed_summary(lines: DataFrame, labelled: bool) -> DataFrame:
+    """Per file: ``n_lines``, ``n_valid`` and ``n_bad`` of raw point lines, before use.
+
+    Validity does not depend on line numbers, so this needs no numbering shuffle: one
+    aggregate finds the dimension and one counts per file.
+    """
+    classified = classify_point_lines(lines, labelled)
+    counts = classified.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid"),
+    )
+    return counts.withColumn("n_bad", F.col("n_lines") - F.col("n_valid"))

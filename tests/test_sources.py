@@ -230,3 +230,14 @@ def test_loaders_equal_readers(spark, sf001):
     same = lambda a, b: sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     assert same(feeds.load_review_feed(spark, sf001), feeds.read_review_lines(spark, sf001))
     assert same(feeds.load_point_files(spark, sf001), feeds.read_scatter_lines(spark, sf001))
+
+
+@pytest.mark.parametrize("name, labelled", [("pickup_lines", True), ("scatter_lines", False)])
+def test_point_feed_summary_counts_readers(spark, sf001, name, labelled):
+    lines = read_with_position(spark, sf001, name)
+    summary = {r["file_name"]: r for r in point_lines.point_feed_summary(lines, labelled).collect()}
+    reader = point_lines.read_pickup_lines if labelled else point_lines.read_scatter_lines
+    valid = {r["file_name"]: r["count"] for r in reader(lines).groupBy("file_name").count().collect()}
+    for file_name, row in summary.items():
+        assert row["n_valid"] == valid.get(file_name, 0)
+        assert row["n_lines"] == row["n_valid"] + row["n_bad"]
