@@ -97,15 +97,16 @@ def silhouette_report(points: DataFrame, t: float, seed: int) -> tuple[DataFrame
 
     Points are keyed ``file_name:line_no`` for the sample draw. The parsed points are
     persisted for the passes of both scores and released at the end; the milliseconds spent on
-    each score (sampling and moments included) are returned alongside.
+    each score (sampling and moments included; the sample-only score reuses the cluster sizes
+    found for the first) are returned alongside.
     """
     keyed = persist_for_reuse(
         points.select(F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("key"), "coords", "cluster"),
         ["key", "coords", "cluster"],
     )
     try:
-        sizes = collect_sizes(keyed)
         started = time.perf_counter()
+        sizes = collect_sizes(keyed)
         approx = silhouette.approx_silhouette(keyed, t, seed, key=F.col("key"), sizes=sizes).first()["silhouette"]
         approx_ms = int((time.perf_counter() - started) * 1000)
         started = time.perf_counter()
