@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.operators.ratings import HOT_USER_ROWS, HOT_USER_SALTS, hot_users
+from kestrel.operators.ratings import HOT_USER_ROWS, hot_users
 from kestrel.operators.salting import salted_join
 from kestrel.session import new_run_id
 from kestrel.sinks import latest_run, publish_run, read_published
@@ -109,7 +109,7 @@ def _write_run(
     """Write the touched buckets, the manifest and the scores as a new run, and publish it."""
     hot = hot_users(users, HOT_USER_ROWS, count="n")
     maxima = (
-        salted_join(pairs, users.drop("bucket"), "user_id", hot, HOT_USER_SALTS)
+        salted_join(pairs, users.drop("bucket"), "user_id", hot)
         .groupBy("bucket", "product_id")
         .agg(F.max(F.col("best") - F.col("total") / F.col("n")).alias("best_norm"))
     )

@@ -89,10 +89,11 @@ def test_plan_aggregates_partially_and_prunes_columns(spark, sf001):
 
 def test_hot_reviewers_are_spread_without_changing_results(spark, f1):
     plain = ratings.normalize_ratings(f1).collect()
-    spread = ratings.normalize_ratings(f1, hot_rows=1, salts=4)
+    spread = ratings.normalize_ratings(f1, hot_rows=1)
     same_rows(spread.collect(), plain)
     plan = spread._jdf.queryExecution().executedPlan().toString()
     assert "_salt" in plan
+    assert ratings.hot_users(ratings.user_means(ratings.rated_reviews(f1)), 2) == {"u1": 2, "u4": 2}
     same_rows(ratings.max_normalized_ratings(f1, hot_rows=1).collect(), ratings.max_normalized_ratings(f1).collect())
 
 
@@ -103,4 +104,5 @@ def test_salted_join_equals_plain_join(spark):
     small = spark.createDataFrame([("hot", 1.0), ("a", 2.0), ("c", 3.0)], "key string, w double")
     plain = big.join(small, "key").collect()
     same_rows(salted_join(big, small, "key", ["hot"], 5).collect(), plain)
-    same_rows(salted_join(big, small, "key", [], 5).collect(), plain)
+    same_rows(salted_join(big, small, "key", {"hot": 7, "a": 2}).collect(), plain)
+    same_rows(salted_join(big, small, "key", {}).collect(), plain)
