@@ -359,3 +359,27 @@ KMEANS_CLUSTER_SIZES_SQL = f"""
 SELECT c.j AS cluster, count(a.point_id)::BIGINT AS size
 FROM c{ROUNDS} c LEFT JOIN ({_nearest_sql(f'c{ROUNDS}')}) a USING (j) GROUP BY c.j
 """
+
+
+def _pairwise_3d(points: str, targets: str) -> str:
+    """Sum and count of squared 3-D distances from every point to each target cluster's points."""
+    dist = " + ".join(f"(x.x{i} - y.x{i}) * (x.x{i} - y.x{i})" for i in (1, 2, 3))
+    return f"""
+    SELECT x.point_id, x.cluster AS own, y.cluster, sum({dist}) AS total, count(*) AS n
+    FROM {points} x CROSS JOIN {targets} y GROUP BY x.point_id, x.cluster, y.cluster
+    """
+
+
+KMEANS_SILHOUETTE_SQL = f"""
+{_lloyd_sql(K, ROUNDS)},
+labels AS ({_nearest_sql(f'c{ROUNDS}')}),
+pts AS (SELECT p.point_id, labels.j AS cluster, p.x1, p.x2, p.x3 FROM p JOIN labels USING (point_id)),
+sizes AS (SELECT cluster, count(*) AS size FROM pts GROUP BY cluster),
+flagged AS (
+  SELECT pts.*, {_draw_sql('pts.point_id')} < least({M / K}::DOUBLE / sizes.size, 1.0) AS kept
+  FROM pts JOIN sizes USING (cluster)),
+kept_counts AS (SELECT cluster, count(*) FILTER (WHERE kept) AS n_kept FROM flagged GROUP BY cluster),
+s_sets AS (SELECT f.* FROM flagged f JOIN kept_counts USING (cluster) WHERE f.kept OR n_kept = 0)
+SELECT {K} AS k, avg(silhouette) AS silhouette
+FROM ({_scores(_pairwise_3d('pts', 's_sets'), False)})
+"""
