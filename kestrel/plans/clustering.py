@@ -383,3 +383,67 @@ s_sets AS (SELECT f.* FROM flagged f JOIN kept_counts USING (cluster) WHERE f.ke
 SELECT {K} AS k, avg(silhouette) AS silhouette
 FROM ({_scores(_pairwise_3d('pts', 's_sets'), False)})
 """
+
+
+def _sweep_sql(source: str, dims: int, kstart: int = SWEEP_START, count: int = SWEEP_COUNT) -> str:
+    """The k sweep as SQL: per k, Lloyd's rounds from the k lowest ids, labels, sample, score."""
+    xs = [f"x{i}" for i in range(1, dims + 1)]
+    cols = ", ".join(xs)
+    dist = " + ".join(f"(p.{x} - c.{x}) * (p.{x} - c.{x})" for x in xs)
+    pair = " + ".join(f"(x.{x} - y.{x}) * (x.{x} - y.{x})" for x in xs)
+    ctes = [f"p AS ({source})"]
+    selects = []
+    for k in range(kstart, kstart + count):
+        def nearest(centers: str) -> str:
+            return (
+                f"SELECT point_id, j FROM (SELECT p.point_id, c.j, row_number() OVER "
+                f"(PARTITION BY p.point_id ORDER BY {dist}, c.j) AS rn FROM p CROSS JOIN {centers} c) WHERE rn = 1"
+            )
+
+        ctes.append(
+            f"k{k}_c0 AS (SELECT (row_number() OVER (ORDER BY point_id) - 1)::INTEGER AS j, {cols} "
+            f"FROM p ORDER BY point_id LIMIT {k})"
+        )
+        for r in range(1, ROUNDS + 1):
+            ctes.append(f"k{k}_a{r} AS ({nearest(f'k{k}_c{r - 1}')})")
+            moved = ", ".join(f"coalesce(m.{x}, c.{x}) AS {x}" for x in xs)
+            means = ", ".join(f"avg(p.{x}) AS {x}" for x in xs)
+            ctes.append(
+                f"k{k}_c{r} AS (SELECT c.j, {moved} FROM k{k}_c{r - 1} c LEFT JOIN "
+                f"(SELECT a.j, {means} FROM k{k}_a{r} a JOIN p USING (point_id) GROUP BY a.j) m USING (j))"
+            )
+        ctes.append(
+            f"k{k}_pts AS (SELECT p.point_id, l.j AS cluster, {', '.join('p.' + x for x in xs)} "
+            f"FROM p JOIN ({nearest(f'k{k}_c{ROUNDS}')}) l USING (point_id))"
+        )
+        ctes.append(f"k{k}_sizes AS (SELECT cluster, count(*) AS size FROM k{k}_pts GROUP BY cluster)")
+        ctes.append(
+            f"k{k}_flagged AS (SELECT t.*, {_draw_sql('t.point_id')} < least({M / k}::DOUBLE / s.size, 1.0) AS kept "
+            f"FROM k{k}_pts t JOIN k{k}_sizes s USING (cluster))"
+        )
+        ctes.append(
+            f"k{k}_kept AS (SELECT cluster, count(*) FILTER (WHERE kept) AS n_kept FROM k{k}_flagged GROUP BY cluster)"
+        )
+        ctes.append(
+            f"k{k}_s AS (SELECT f.* FROM k{k}_flagged f JOIN k{k}_kept USING (cluster) WHERE f.kept OR n_kept = 0)"
+        )
+        pairs = (
+            f"SELECT x.point_id, x.cluster AS own, y.cluster, sum({pair}) AS total, count(*) AS n "
+            f"FROM k{k}_pts x CROSS JOIN k{k}_s y GROUP BY x.point_id, x.cluster, y.cluster"
+        )
+        selects.append(f"SELECT {k} AS k, avg(silhouette) AS silhouette FROM ({_scores(pairs, False)})")
+    body = " UNION ALL ".join(selects)
+    return (
+        "WITH " + ",\n".join(ctes) + f",\nsweep AS ({body})\n"
+        "SELECT k::INTEGER AS k, silhouette, "
+        "row_number() OVER (ORDER BY silhouette DESC, k) = 1 AS is_best FROM sweep"
+    )
+
+
+SILHOUETTE_SWEEP_SQL = _sweep_sql(_SCATTER, 3)
+
+BEST_CLUSTER_COUNT_SQL = f"SELECT k AS best_k, silhouette FROM ({SILHOUETTE_SWEEP_SQL}) WHERE is_best"
+
+PICKUP_CLUSTER_COUNT_SWEEP_SQL = _sweep_sql(
+    "SELECT point_id, coords[1]::DOUBLE AS x1, coords[2]::DOUBLE AS x2 FROM pickup_points", 2
+)

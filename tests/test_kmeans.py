@@ -102,7 +102,9 @@ def test_clustering_into_one_cluster_scores_null(spark):
     assert kmeans.score_clustering(df, [(0.0, 0.0), (0.0, 0.0)], 10) is None
 
 
-@pytest.mark.parametrize("name", ["kmeans_cluster_moments", "kmeans_silhouette"])
+@pytest.mark.parametrize(
+    "name", ["kmeans_cluster_moments", "kmeans_silhouette", "silhouette_sweep", "pickup_cluster_count_sweep"]
+)
 def test_moments_of_fitted_clusters_match_reference_sql(spark, sf001, duck, name):
     same_rows(getattr(jobs, name)(spark, sf001).collect(), duck.execute(getattr(jobs, f"{name.upper()}_SQL")).fetchall(), tol=1e-9)
 
