@@ -385,7 +385,9 @@ FROM ({_scores(_pairwise_3d('pts', 's_sets'), False)})
 """
 
 
-def _sweep_sql(source: str, dims: int, kstart: int = SWEEP_START, count: int = SWEEP_COUNT) -> str:
+def _sweep_sql(
+    source: str, dims: int, kstart: int = SWEEP_START, count: int = SWEEP_COUNT, textbook: bool = False
+) -> str:
     """The k sweep as SQL: per k, Lloyd's rounds from the k lowest ids, labels, sample, score."""
     xs = [f"x{i}" for i in range(1, dims + 1)]
     cols = ", ".join(xs)
@@ -431,7 +433,8 @@ def _sweep_sql(source: str, dims: int, kstart: int = SWEEP_START, count: int = S
             f"SELECT x.point_id, x.cluster AS own, y.cluster, sum({pair}) AS total, count(*) AS n "
             f"FROM k{k}_pts x CROSS JOIN k{k}_s y GROUP BY x.point_id, x.cluster, y.cluster"
         )
-        selects.append(f"SELECT {k} AS k, avg(silhouette) AS silhouette FROM ({_scores(pairs, False)})")
+        member = f"point_id IN (SELECT point_id FROM k{k}_s)"
+        selects.append(f"SELECT {k} AS k, avg(silhouette) AS silhouette FROM ({_scores(pairs, textbook, member)})")
     body = " UNION ALL ".join(selects)
     return (
         "WITH " + ",\n".join(ctes) + f",\nsweep AS ({body})\n"
@@ -442,6 +445,8 @@ def _sweep_sql(source: str, dims: int, kstart: int = SWEEP_START, count: int = S
 
 SILHOUETTE_SWEEP_SQL = _sweep_sql(_SCATTER, 3)
 
+SILHOUETTE_SWEEP_TEXTBOOK_SQL = _sweep_sql(_SCATTER, 3, textbook=True)
+
 BEST_CLUSTER_COUNT_SQL = f"SELECT k AS best_k, silhouette FROM ({SILHOUETTE_SWEEP_SQL}) WHERE is_best"
 
 PICKUP_CLUSTER_COUNT_SWEEP_SQL = _sweep_sql(

@@ -103,7 +103,8 @@ def test_clustering_into_one_cluster_scores_null(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["kmeans_cluster_moments", "kmeans_silhouette", "silhouette_sweep", "pickup_cluster_count_sweep"]
+    "name",
+    ["kmeans_cluster_moments", "kmeans_silhouette", "silhouette_sweep", "silhouette_sweep_textbook", "pickup_cluster_count_sweep"],
 )
 def test_moments_of_fitted_clusters_match_reference_sql(spark, sf001, duck, name):
     same_rows(getattr(jobs, name)(spark, sf001).collect(), duck.execute(getattr(jobs, f"{name.upper()}_SQL")).fetchall(), tol=1e-9)
