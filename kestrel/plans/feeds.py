@@ -174,3 +174,35 @@ SELECT CAST(row_number() OVER (ORDER BY max_norm_rating DESC, product_id) AS INT
        product_id, max_norm_rating
 FROM s ORDER BY max_norm_rating DESC, product_id LIMIT 10
 """
+
+
+def _point_summary_sql(table: str, labelled: bool) -> str:
+    """Per file: lines, valid lines and bad lines of raw point lines, restated in DuckDB SQL."""
+    number = r"'\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*'"
+    finite = r"isfinite(TRY_CAST(regexp_replace(f, '^\s+|\s+$', '', 'g') AS DOUBLE))"
+    coordinate_ok = f"lambda f: coalesce(regexp_full_match(f, {number}) AND {finite}, FALSE)"
+    if labelled:
+        fields = "string_split(body, ',')"
+        coords = "parts[1:len(parts) - 1]"
+        extra = (r"AND regexp_full_match(parts[len(parts)], '\s*[+-]?[0-9]+\s*') "
+                 r"AND TRY_CAST(regexp_replace(parts[len(parts)], '^\s+|\s+$', '', 'g') AS INTEGER) IS NOT NULL")
+    else:
+        fields, coords, extra = "string_split(body, ' ')", "parts", ""
+    return f"""
+WITH lines AS (SELECT file_name, regexp_replace(line, '^[ \\t\\r]+|[ \\t\\r]+$', '', 'g') AS body FROM {table}),
+split AS (SELECT file_name, body, {fields} AS parts FROM lines),
+parsed AS (
+  SELECT file_name, len({coords}) AS n,
+         body <> '' {extra} AND list_bool_and(list_transform({coords}, {coordinate_ok})) AS ok
+  FROM split),
+dim AS (SELECT n FROM parsed WHERE ok GROUP BY n ORDER BY count(*) DESC, n LIMIT 1)
+SELECT file_name, count(*)::BIGINT AS n_lines,
+       count(*) FILTER (WHERE ok AND n = (SELECT n FROM dim))::BIGINT AS n_valid,
+       (count(*) - count(*) FILTER (WHERE ok AND n = (SELECT n FROM dim)))::BIGINT AS n_bad
+FROM parsed GROUP BY file_name
+"""
+
+
+PICKUP_FEED_SUMMARY_SQL = _point_summary_sql("pickup_lines", labelled=True)
+
+SCATTER_FEED_SUMMARY_SQL = _point_summary_sql("scatter_lines", labelled=False)

@@ -241,3 +241,11 @@ def test_point_feed_summary_counts_readers(spark, sf001, name, labelled):
     for file_name, row in summary.items():
         assert row["n_valid"] == valid.get(file_name, 0)
         assert row["n_lines"] == row["n_valid"] + row["n_bad"]
+
+
+@pytest.mark.parametrize("name", ["pickup_feed_summary", "scatter_feed_summary"])
+def test_feed_summaries_match_reference_sql(spark, sf001, duck, name):
+    from kestrel.plans import feeds
+    from tests.helpers import same_rows
+
+    same_rows(getattr(feeds, name)(spark, sf001).collect(), duck.execute(getattr(feeds, f"{name.upper()}_SQL")).fetchall())

@@ -102,3 +102,11 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
         [(f"p{i % 7}", u, float(i % 5 + 1)) for i, u in enumerate(users)] + [("p1", "u3", 1.0), ("p9", "u3", 5.0)], schema
     )
     same_rows(product_scores.current_product_scores(spark, target).collect(), ratings.max_normalized_ratings(reviews).collect())
+
+
+def test_registered_word_count_stream_matches_reference_sql(spark, sf001, duck):
+    from kestrel.plans import streams
+
+    for _ in range(2):
+        got = streams.streaming_word_counts(spark, sf001).collect()
+    same_rows(got, duck.execute(words.WORD_COUNTS_SQL).fetchall())
