@@ -452,3 +452,29 @@ BEST_CLUSTER_COUNT_SQL = f"SELECT k AS best_k, silhouette FROM ({SILHOUETTE_SWEE
 PICKUP_CLUSTER_COUNT_SWEEP_SQL = _sweep_sql(
     "SELECT point_id, coords[1]::DOUBLE AS x1, coords[2]::DOUBLE AS x2 FROM pickup_points", 2
 )
+
+
+def _by_sample_size_sql(ts: tuple[float, ...] = (10, 50, 200, 1000)) -> str:
+    """Per t: sample size, approximate, sample-only and exact silhouettes, pairwise in SQL."""
+    ctes = [f"p AS ({_PICKUP})", "sizes AS (SELECT cluster, count(*) AS size FROM p GROUP BY cluster)"]
+    selects = []
+    for i, t in enumerate(ts):
+        ctes += [
+            f"f{i} AS (SELECT p.*, {_draw_sql('p.point_id')} < least({float(t)}::DOUBLE / sizes.size, 1.0) AS kept "
+            f"FROM p JOIN sizes USING (cluster))",
+            f"k{i} AS (SELECT cluster, count(*) FILTER (WHERE kept) AS n_kept FROM f{i} GROUP BY cluster)",
+            f"s{i} AS (SELECT f.* FROM f{i} f JOIN k{i} USING (cluster) WHERE f.kept OR n_kept = 0)",
+            f"only{i} AS (SELECT * FROM f{i} WHERE kept)",
+        ]
+        approx = f"(SELECT avg(silhouette) FROM ({_scores(_pairwise('p', f's{i}'), False)}))"
+        within = f"(SELECT avg(silhouette) FROM ({_scores(_pairwise(f'only{i}', f'only{i}'), False)}))"
+        selects.append(
+            f"SELECT {float(t)}::DOUBLE AS t, (SELECT count(*) FROM only{i})::BIGINT AS sample_size, "
+            f"{approx} AS approx_silhouette, {within} AS sample_silhouette, "
+            f"(SELECT silhouette FROM exact) AS exact_silhouette"
+        )
+    ctes.append(f"exact AS (SELECT avg(silhouette) AS silhouette FROM ({_scores(_pairwise('p', 'p'), False)}))")
+    return "WITH " + ",\n".join(ctes) + "\n" + " UNION ALL ".join(selects)
+
+
+SILHOUETTE_BY_SAMPLE_SIZE_SQL = _by_sample_size_sql()

@@ -147,7 +147,7 @@ def test_draw_depends_on_key_only(spark, duck):
         "cluster_moments", "sample_cluster_moments", "cluster_distances", "sample_cluster_distances",
         "point_silhouettes", "point_silhouettes_textbook", "exact_silhouette", "exact_silhouette_textbook",
         "point_approx_silhouettes", "approx_silhouette", "approx_silhouette_textbook",
-        "sample_silhouette", "sample_silhouette_textbook", "silhouette_by_cluster",
+        "sample_silhouette", "sample_silhouette_textbook", "silhouette_by_cluster", "silhouette_by_sample_size",
     ],
 )
 def test_jobs_match_reference_sql(spark, sf001, duck, name):
