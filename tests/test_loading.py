@@ -46,3 +46,21 @@ def test_point_load_spreads_partitions(spark, scratch):
     loading.load_point_lines(spark, read_with_position(spark, scratch, "pts"), target, partitions=2)
     got = sorted((r["line_no"], r["coords"]) for r in loading.typed_points(spark, target).collect())
     assert got == [(1, [1.0, 2.0, 3.0]), (2, [4.0, 5.0, 6.0]), (4, [7.0, 8.0, 9.0])]
+
+
+def test_reading_before_anything_is_published_fails_clearly(spark, scratch):
+    import pytest
+
+    from kestrel.sinks import read_published
+
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, f"{scratch}/nothing", "lines", "a int")
+
+
+def test_shared_folder_comes_from_the_session(spark):
+    from kestrel.session import new_run_id, shared_dir
+
+    folder = shared_dir(spark)
+    assert folder and folder.rstrip("/") == folder
+    first, second = new_run_id(), new_run_id()
+    assert first != second and first.startswith("run-")
