@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import numpy as np
 import pyarrow as pa
-import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from kestrel.llm import language, lines, mixing, nearest, pieces, pseudonyms, secrets, simhash, spans, vectors
 from kestrel.tables import read_table
@@ -93,7 +94,7 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def ids_digest(ids: pa.Array) -> pa.Array:
     """The SHA-256 of each row's ids as little-endian unsigned 32-bit integers."""
     values, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
