@@ -1,28 +1,21 @@
-"""Vector arithmetic on ``array<double>`` columns, unrolled into plain expressions.
+"""Vector arithmetic on Arrow batches of ``array<double>`` columns.
 
-Centers and cluster statistics are small (k rows of d numbers) and known once they are
-computed, so distances to them are written out term by term as literals. That keeps the whole
-computation inside whole-stage code generation, with no higher-order function or Python on the
-per-row path.
+Centers and cluster statistics travel to the tasks as arrays, so the plan is the same whatever
+their number and dimension. Distances are sums of squared differences taken dimension by
+dimension, so equal inputs give bit-equal distances and ties stay ties.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on k * d for which distances are unrolled into one expression per row.
-MAX_UNROLLED_TERMS = 200_000
-
-
-def check_unrolled_size(k: int, d: int) -> None:
-    """Refuse statistics too large to write into a row expression."""
-    if k * d > MAX_UNROLLED_TERMS:
-        raise ValueError(
-            f"{k} clusters of dimension {d} exceed the supported k*d of {MAX_UNROLLED_TERMS}"
-        )
+# Distances held at once while a batch is compared with many centers.
+DISTANCES_AT_ONCE = 1 << 22
 
 
 def dimension(points: DataFrame, coords: str = "coords") -> int:
@@ -33,37 +26,41 @@ def dimension(points: DataFrame, coords: str = "coords") -> int:
     return int(row["d"])
 
 
-def double_literal(value: float) -> str:
-    """``value`` as an exact Spark SQL double literal (the shortest text that reads back to it)."""
-    text = repr(float(value))
-    if text in ("nan", "inf", "-inf"):
-        raise ValueError(f"not a finite number: {value}")
-    return f"{text}D"
+def as_matrix(coords: pa.Array, d: int) -> np.ndarray:
+    """One row of ``d`` doubles per point; points of another dimension are an error."""
+    if len(coords) and (np.diff(coords.offsets.to_numpy()) != d).any():
+        raise ValueError(f"there are points of another dimension than {d}")
+    return coords.flatten().to_numpy(zero_copy_only=False).reshape(len(coords), d)
 
 
-def squared_distance_sql(coords: str, center: Sequence[float]) -> str:
-    """SQL for the squared Euclidean distance from column ``coords`` to the point ``center``.
+def distance_blocks(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Squared distances of ``points`` to all ``others``, in blocks of rows that fit in memory."""
+    step = max(1, DISTANCES_AT_ONCE // max(1, len(others)))
+    for start in range(0, len(points), step):
+        rows = slice(start, start + step)
+        total = np.zeros((len(points[rows]), len(others)))
+        for i in range(points.shape[1]):
+            total += (points[rows, i, None] - others[:, i]) ** 2
+        yield rows, total
 
-    The sum runs over the dimensions in order, so equal inputs give bit-equal distances.
-    """
-    terms = []
-    for i, c in enumerate(center):
-        diff = f"({coords}[{i}] - {double_literal(c)})"
-        terms.append(f"{diff} * {diff}")
-    return " + ".join(terms)
 
+def nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """The index of each point's nearest center; ties go to the smallest index."""
+    labels = np.zeros(len(points), dtype=np.int32)
+    for rows, distances in distance_blocks(points, centers):
+        labels[rows] = distances.argmin(1)
+    return labels
 
-def nearest_index_sql(coords: str, centers: Sequence[Sequence[float]]) -> str:
-    """SQL for the index of the center nearest to ``coords``; ties go to the smallest index."""
-    candidates = ", ".join(
-        f"named_struct('d', {squared_distance_sql(coords, c)}, 'j', {j})" for j, c in enumerate(centers)
-    )
-    return f"array_min(array({candidates})).j"
 
+def nearest_indexes(coords: str, fits: Sequence[Sequence[Sequence[float]]]) -> Column:
+    """For each row's point an array with the index of its nearest center in every fit."""
+    arrays = [np.array(centers, dtype=float) for centers in fits]
 
-def nearest_index(coords: str, centers: Sequence[Sequence[float]]) -> Column:
-    """Index of the center nearest to each row's point; ties go to the smallest index.
+    @F.arrow_udf("array<int>")
+    def label(values: pa.Array) -> pa.Array:
+        points = as_matrix(values, arrays[0].shape[1])
+        labels = np.stack([nearest(points, centers) for centers in arrays], axis=1)
+        offsets = np.arange(len(points) + 1, dtype=np.int32) * len(arrays)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(labels.ravel()))
 
-    Built as one SQL expression, so a large k*d costs one call to the JVM, not one per term.
-    """
-    return F.expr(nearest_index_sql(coords, centers))
+    return label(coords)

@@ -16,17 +16,19 @@ then one pass that scores each point against those k rows, O(N * k * d) in all.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.draws import uniform_draw
-from kestrel.functions.vectors import check_unrolled_size, dimension, double_literal, squared_distance_sql
+from kestrel.functions.vectors import as_matrix, dimension, distance_blocks
 
-# Clusters beyond this count are not collected to the driver or broadcast.
-MAX_CLUSTERS = 100_000
+# Tables with a row per cluster are broadcast up to this many rows and joined by shuffle beyond.
+BROADCAST_CLUSTERS = 100_000
 
 
 @dataclass(frozen=True)
@@ -63,15 +65,13 @@ def cluster_sizes(points: DataFrame, k: int | None = None) -> DataFrame:
 
 
 def collect_sizes(points: DataFrame, group: str | None = None) -> dict:
-    """Cluster sizes as a dict, refusing more than ``MAX_CLUSTERS`` clusters.
+    """Cluster sizes as a dict, one entry per cluster with points.
 
     Keys are cluster ids, or ``(group, cluster)`` pairs when ``group`` names a column that tells
     several clusterings of the same points apart.
     """
     by = [group, "cluster"] if group else ["cluster"]
-    rows = points.groupBy(*by).agg(F.count(F.lit(1)).alias("size")).limit(MAX_CLUSTERS + 1).collect()
-    if len(rows) > MAX_CLUSTERS:
-        raise ValueError(f"more than {MAX_CLUSTERS} clusters")
+    rows = points.groupBy(*by).agg(F.count(F.lit(1)).alias("size")).collect()
     if group:
         return {(int(r[group]), int(r["cluster"])): int(r["size"]) for r in rows}
     return {int(r["cluster"]): int(r["size"]) for r in rows}
@@ -112,18 +112,19 @@ def flag_sample(
     cluster is ``min(t, size)``, so small clusters are kept whole. ``t=None`` keeps every point.
     A ``_u`` column already present is used as the draw.
 
-    The per-cluster probabilities are a table of at most ``MAX_CLUSTERS`` rows, joined by
-    broadcast: the points are never shuffled.
+    The per-cluster probabilities are joined by broadcast, without a shuffle of the points, unless
+    there are more than ``BROADCAST_CLUSTERS``.
     """
     if t is None:
         return points.withColumn("in_sample", F.lit(True))
     key = key if key is not None else F.col("point_id")
     sizes = sizes if sizes is not None else collect_sizes(points, group)
     probs = keep_probabilities(points.sparkSession, sizes, t, group)
+    probs = F.broadcast(probs) if len(sizes) <= BROADCAST_CLUSTERS else probs
     draw = F.col("_u") if "_u" in points.columns else uniform_draw(seed, key)
     on = [group, "cluster"] if group else ["cluster"]
     return (
-        points.join(F.broadcast(probs), on)
+        points.join(probs, on)
         .withColumn("in_sample", draw < F.col("_p"))
         .drop("_p")
     )
@@ -144,35 +145,42 @@ def sample_cluster_sizes(points: DataFrame, t: float, seed: int | str = 42, key:
     )
 
 
-def _moment_aggregates(d: int, when: Column | None, prefix: str) -> list[Column]:
-    """Count, per-dimension mean and per-dimension population variance, optionally filtered."""
-    def value(i: int) -> Column:
-        x = F.col("coords").getItem(i)
-        return x if when is None else F.when(when, x)
+def _dimension_moments(points: DataFrame, by: Sequence[str], sampled: bool) -> DataFrame:
+    """Per cluster and dimension: count ``n``, mean ``m`` and population variance ``v``.
 
-    count = F.count(F.lit(1)) if when is None else F.count(F.when(when, 1))
-    return (
-        [count.alias(f"{prefix}n")]
-        + [F.avg(value(i)).alias(f"{prefix}m{i}") for i in range(d)]
-        + [F.var_pop(value(i)).alias(f"{prefix}v{i}") for i in range(d)]
-    )
+    With ``sampled``, also those of the points ``in_sample``, prefixed with ``s_``. Where all
+    values are equal, the mean is exactly that value and the variance 0, so that coinciding
+    points have no distance. Spark's ``var_pop`` merges centred moments, which keeps full
+    precision far from the origin.
+    """
+    flags = ["in_sample"] if sampled else []
+    long = points.select(*by, *flags, F.posexplode("coords").alias("_dim", "_x"))
+
+    def moments(x: Column, prefix: str) -> list[Column]:
+        equal = F.min(x) == F.max(x)
+        return [
+            F.count(x).alias(f"{prefix}n"),
+            F.when(equal, F.min(x)).otherwise(F.avg(x)).alias(f"{prefix}m"),
+            F.when(equal, F.lit(0.0)).otherwise(F.var_pop(x)).alias(f"{prefix}v"),
+        ]
 
+    of_sample = moments(F.when(F.col("in_sample"), F.col("_x")), "s_") if sampled else []
+    return long.groupBy(*by, "_dim").agg(*moments(F.col("_x"), ""), *of_sample)
 
-def cluster_moments(points: DataFrame, d: int | None = None) -> DataFrame:
-    """Per cluster: ``n``, ``mean`` (d values in coordinate order) and ``variance``.
+
+def cluster_moments(points: DataFrame) -> DataFrame:
+    """Per cluster: ``n``, ``mean`` (values in coordinate order) and ``variance``.
 
     ``variance`` is the mean squared distance of the cluster's points to its mean: the
-    population variance summed over dimensions, 0 for a single point. Spark's ``var_pop``
-    merges centred moments, so it keeps full precision far from the origin.
+    population variance summed over dimensions, 0 for a single point.
     """
-    d = d if d is not None else dimension(points)
-    stats = points.groupBy("cluster").agg(*_moment_aggregates(d, None, ""))
-    variance = sum((F.col(f"v{i}") for i in range(1, d)), F.col("v0")) if d > 0 else F.lit(0.0)
+    each = F.sort_array(F.collect_list(F.struct("_dim", "m", "v")))
+    stats = _dimension_moments(points, ["cluster"], False).groupBy("cluster").agg(F.max("n").alias("n"), each.alias("_each"))
     return stats.select(
         "cluster",
-        F.col("n").cast("bigint").alias("n"),
-        F.array(*[F.col(f"m{i}") for i in range(d)]).alias("mean"),
-        variance.cast("double").alias("variance"),
+        "n",
+        F.col("_each")["m"].alias("mean"),
+        F.aggregate("_each", F.lit(0.0), lambda total, x: total + x["v"]).alias("variance"),
     )
 
 
@@ -181,47 +189,51 @@ def collect_stats(points: DataFrame, d: int, sampled: bool, group: str | None =
 
     Without sampling S_j is the whole cluster. With an ``in_sample`` column, S_j is the
     cluster's sampled points, or the whole cluster if none was sampled. Both sets of moments
-    come from the same single aggregate, and only k rows reach the driver. With ``group``, the
+    come from the same single aggregate, and only k * d rows reach the driver. With ``group``, the
     clusters of every clustering come from that one aggregate too.
     """
-    aggs = _moment_aggregates(d, None, "a_")
-    aggs += [F.min(F.size("coords")).alias("_dmin"), F.max(F.size("coords")).alias("_dmax")]
-    if sampled:
-        aggs += _moment_aggregates(d, F.col("in_sample"), "s_")
     by = [group, "cluster"] if group else ["cluster"]
-    rows = points.groupBy(*by).agg(*aggs).limit(MAX_CLUSTERS + 1).collect()
-    if len(rows) > MAX_CLUSTERS:
-        raise ValueError(f"more than {MAX_CLUSTERS} clusters")
-    check_unrolled_size(len(rows), d)
+    clusters: dict[tuple, list] = {}
+    for r in _dimension_moments(points, by, sampled).orderBy("_dim").collect():
+        clusters.setdefault((int(r[group]) if group else None, int(r["cluster"])), []).append(r)
     out = []
-    for r in rows:
-        if r["_dmin"] != d or r["_dmax"] != d:
-            raise ValueError(f"cluster {r['cluster']} has points of another dimension than {d}")
-        use = "s_" if sampled and r["s_n"] > 0 else "a_"
+    for (g, cluster), rows in clusters.items():
+        if len(rows) != d or len({r["n"] for r in rows}) != 1:
+            raise ValueError(f"cluster {cluster} has points of another dimension than {d}")
+        use = "s_" if sampled and rows[0]["s_n"] > 0 else ""
         out.append(
             ClusterStat(
-                cluster=int(r["cluster"]),
-                n=int(r[f"{use}n"]),
-                mean=tuple(float(r[f"{use}m{i}"]) for i in range(d)),
-                variance=float(sum(r[f"{use}v{i}"] for i in range(d))),
-                whole=use == "a_",
-                group=int(r[group]) if group else None,
+                cluster=cluster,
+                n=int(rows[0][f"{use}n"]),
+                mean=tuple(float(r[f"{use}m"]) for r in rows),
+                variance=float(sum(r[f"{use}v"] for r in rows)),
+                whole=not use,
+                group=g,
             )
         )
     return sorted(out, key=lambda s: (s.group or 0, s.cluster))
 
 
-def mean_distance_sql(coords: str, stat: ClusterStat) -> str:
-    """SQL for the mean squared distance from each point to the points of ``stat``'s set."""
-    return f"({squared_distance_sql(coords, stat.mean)}) + {double_literal(stat.variance)}"
-
-
 def distances_to_clusters(points: DataFrame, stats: Sequence[ClusterStat], key: str = "point_id") -> DataFrame:
     """One row per point and per cluster: ``key``, ``cluster`` (the target) and ``distance``."""
-    pairs = ", ".join(
-        f"named_struct('cluster', {s.cluster}, 'distance', {mean_distance_sql('coords', s)})" for s in stats
-    )
-    return points.select(key, F.expr(f"inline(array({pairs}))"))
+    means, variances = np.array([s.mean for s in stats]), np.array([s.variance for s in stats])
+    clusters = np.array([s.cluster for s in stats], dtype=np.int32)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, distances in distance_blocks(as_matrix(batch.column(1), means.shape[1]), means):
+                own = np.repeat(np.arange(len(batch))[rows], len(clusters))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(own)),
+                        pa.array(np.tile(clusters, len(distances))),
+                        pa.array((distances + variances).ravel()),
+                    ],
+                    [key, "cluster", "distance"],
+                )
+
+    kind = points.schema[key].dataType.simpleString()
+    return points.select(key, "coords").mapInArrow(compare, f"`{key}` {kind}, cluster int, distance double")
 
 
 def cluster_distances(points: DataFrame, key: str = "point_id") -> DataFrame:

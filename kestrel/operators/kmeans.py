@@ -1,23 +1,25 @@
 """k-means clustering and the choice of k by sampled silhouette.
 
-Lloyd's algorithm runs as one aggregate per round over the (persisted) points: each point is
-labelled with its nearest center by an unrolled expression, and the per-cluster means are a
-partial-then-final aggregate whose k rows are the only data that reach the driver. The plan
-therefore stays the same size every round, and the centers of round i are literals of round
-i + 1. Starting from the k points with the smallest ids makes the result reproducible and
+Lloyd's algorithm runs as one pass per round over the (persisted) points: each task labels its
+points with NumPy, one Arrow batch at a time, and adds them up per cluster, so k * d sums are all
+that is shuffled or reaches the driver. The plan stays the same whatever k and d are. Starting from the k points with the smallest ids makes the result reproducible and
 checkable; Spark ML's k-means|| start is available as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.draws import uniform_draw
-from kestrel.functions.vectors import check_unrolled_size, nearest_index, nearest_index_sql
+from kestrel.functions.vectors import as_matrix, nearest, nearest_indexes
 from kestrel.operators.clusters import cluster_moments, cluster_sizes, collect_sizes, collect_stats, flag_sample
 from kestrel.operators.silhouette import membership, score_points
 from kestrel.session import persist_for_reuse
@@ -25,12 +27,12 @@ from kestrel.session import persist_for_reuse
 Centers = list[tuple[float, ...]]
 
 
-def lowest_id_centers(points: DataFrame, k: int, key: str = "point_id") -> Centers:
-    """The coordinates of the ``k`` points with the smallest ``key``, in key order.
+def lowest_id_centers(points: DataFrame, k: int, *key: str) -> Centers:
+    """The coordinates of the ``k`` points with the smallest ``key`` (``point_id`` by default), in key order.
 
     The ordered limit runs as a distributed top-k, so only k rows per task are kept.
     """
-    rows = points.orderBy(key).limit(k).select("coords").collect()
+    rows = points.orderBy(*(key or ["point_id"])).limit(k).select("coords").collect()
     if len(rows) < k:
         raise ValueError(f"{k} centers asked for, but only {len(rows)} points")
     return [tuple(float(v) for v in r["coords"]) for r in rows]
@@ -54,51 +56,50 @@ def lloyd_many(points: DataFrame, starts: Sequence[Sequence[Sequence[float]]], m
     (fit, cluster) means are taken together, so h fits cost as many scans as the slowest one
     rather than h times as many. A fit leaves the round once it stops moving.
     """
-    current: list[Centers] = [[tuple(float(v) for v in c) for c in start] for start in starts]
-    d = len(current[0][0])
-    for fit in current:
-        check_unrolled_size(len(fit), d)
+    current = [np.array(start, dtype=float) for start in starts]
     active = list(range(len(current)))
     for _ in range(max_iter):
         if not active:
             break
-        rows = (
-            _label_rows(points, {m: current[m] for m in active}, [f"coords[{i}] AS x{i}" for i in range(d)])
-            .groupBy("_fit", "cluster")
-            .agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(d)])
-            .collect()
-        )
-        moved = {m: list(current[m]) for m in active}
+        rows = _center_offsets(points, {m: current[m] for m in active}).collect()
+        moved = {m: current[m].copy() for m in active}
         for r in rows:
-            moved[int(r["_fit"])][int(r["cluster"])] = tuple(float(r[f"m{i}"]) for i in range(d))
+            moved[r["fit"]][r["cluster"], r["dim"]] += r["offset"] / r["n"]
         still = []
         for m in active:
-            if moved[m] != current[m]:
+            if not np.array_equal(moved[m], current[m]):
                 current[m] = moved[m]
                 still.append(m)
         active = still
-    return current
+    return [[tuple(float(v) for v in center) for center in fit] for fit in current]
 
 
-def _label_columns(points: DataFrame, fits: dict[int, Centers], carry: Sequence[str]) -> DataFrame:
-    """``carry`` plus one label column ``_l<m>`` per fit: the index of the nearest center.
+def _center_offsets(points: DataFrame, fits: dict[int, np.ndarray]) -> DataFrame:
+    """Per fit, cluster and dimension: the number of points and their summed offset from the center.
 
-    Each fit's label is its own projected column, so the generated code splits into one small
-    method per fit instead of one method for all of them.
+    Each task labels its points and adds them up, so it hands on k * d rows for each fit. Offsets
+    from the center keep full precision far from the origin.
     """
-    return points.selectExpr(*carry, *[f"{nearest_index_sql('coords', c)} AS _l{m}" for m, c in fits.items()])
 
-
-def _expand_labels(labelled: DataFrame, fits: Sequence[int], carry: Sequence[str]) -> DataFrame:
-    """One row per point and fit: ``carry``, ``_fit`` and ``cluster``, from the label columns."""
-    names = [c.split(" AS ")[-1] for c in carry]
-    pairs = ", ".join(f"named_struct('_fit', {m}, 'cluster', _l{m})" for m in fits)
-    return labelled.selectExpr(*names, f"inline(array({pairs}))")
-
-
-def _label_rows(points: DataFrame, fits: dict[int, Centers], carry: Sequence[str]) -> DataFrame:
-    """One row per point and fit: ``carry``, ``_fit`` and ``cluster`` (its label in that fit)."""
-    return _expand_labels(_label_columns(points, fits, carry), list(fits), carry)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = {m: np.zeros(len(centers), dtype=np.int64) for m, centers in fits.items()}
+        sums = {m: np.zeros(centers.shape) for m, centers in fits.items()}
+        for batch in batches:
+            for m, centers in fits.items():
+                x = as_matrix(batch.column(0), centers.shape[1])
+                labels = nearest(x, centers)
+                counts[m] += np.bincount(labels, minlength=len(centers))
+                for i in range(centers.shape[1]):
+                    sums[m][:, i] += np.bincount(labels, x[:, i] - centers[labels, i], minlength=len(centers))
+        for m, centers in fits.items():
+            cluster, dim = np.nonzero(np.repeat(counts[m][:, None] > 0, centers.shape[1], axis=1))
+            columns = [np.full(len(cluster), m), cluster, dim, counts[m][cluster], sums[m][cluster, dim]]
+            names = ["fit", "cluster", "dim", "n", "offset"]
+            types = [pa.int32()] * 3 + [pa.int64(), pa.float64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+    partial = points.select("coords").mapInArrow(add_up, "fit int, cluster int, dim int, n bigint, offset double")
+    return partial.groupBy("fit", "cluster", "dim").agg(F.sum("n").alias("n"), F.sum("offset").alias("offset"))
 
 
 def mllib_centers(points: DataFrame, k: int, max_iter: int = 20, seed: int | None = None) -> Centers:
@@ -162,8 +163,7 @@ def fit_kmeans(
 
 def label_points(points: DataFrame, centers: Centers) -> Column:
     """The index of each point's nearest center."""
-    check_unrolled_size(len(centers), len(centers[0]))
-    return nearest_index("coords", centers)
+    return nearest_indexes("coords", [centers])[0]
 
 
 def assign_clusters(points: DataFrame, centers: Centers, keep: Sequence[str] = ("point_id",)) -> DataFrame:
@@ -192,7 +192,7 @@ def kmeans_cluster_moments(points: DataFrame, k: int, max_iter: int = 20, key: s
     finally:
         cached.unpersist()
     labelled = points.select("coords", label_points(points, centers).alias("cluster"))
-    return cluster_moments(labelled, d=len(centers[0]))
+    return cluster_moments(labelled)
 
 
 def kmeans_cluster_sizes(points: DataFrame, k: int, max_iter: int = 20, key: str = "point_id") -> DataFrame:
@@ -218,13 +218,13 @@ def score_clusterings(
     one cluster has no silhouette and scores None.
     """
     d = len(next(iter(fits.values()))[0])
-    for centers in fits.values():
-        check_unrolled_size(len(centers), d)
     drawn = points.select(key, "coords", uniform_draw(seed, F.col(key)).alias("_u"))
-    carry = [key, "coords", "_u"]
-    labelled = _label_columns(drawn, fits, carry).persist(StorageLevel.MEMORY_AND_DISK)
+    labels = nearest_indexes("coords", list(fits.values()))
+    labelled = drawn.withColumn("_labels", labels).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        long = _expand_labels(labelled, list(fits), carry)
+        names = F.array(*[F.lit(m) for m in fits])
+        pairs = F.arrays_zip(names.alias("_fit"), F.col("_labels").alias("cluster"))
+        long = labelled.select(key, "coords", "_u", F.inline(pairs).alias("_fit", "cluster"))
         sizes = collect_sizes(long, group="_fit")
         flagged = flag_sample(long, ts, seed, F.col(key), sizes, group="_fit")
         stats = collect_stats(flagged, d, sampled=True, group="_fit")
@@ -233,8 +233,11 @@ def score_clusterings(
         scores: dict[int, float | None] = {m: None for m in fits}
         if scorable:
             kept = [s for s in stats if s.group in scorable]
-            rows_in = flagged.where(F.col("_fit").isin(scorable))
-            scored = score_points(rows_in, kept, convention, keep=(), in_set=membership(kept, "_fit"), group="_fit")
+            # The inclusive score does not ask who is in the sample.
+            scored_on = flagged if convention == "textbook" else long
+            rows_in = scored_on.where(F.col("_fit").isin(scorable))
+            in_set = membership(kept, "_fit") if convention == "textbook" else None
+            scored = score_points(rows_in, kept, convention, keep=(), in_set=in_set, group="_fit")
             for r in scored.groupBy("_fit").agg(F.avg("silhouette").alias("silhouette")).collect():
                 scores[int(r["_fit"])] = r["silhouette"]
     finally:
@@ -273,24 +276,78 @@ def silhouette_sweep(
     each Lloyd round and the h scores share their passes, so the sweep reads the points about
     ``max_iter + 3`` times, whatever h is.
     """
+    cached = persist_for_reuse(points, [key, "coords"])
+    try:
+        sweep = sweep_clusterings(cached, kstart, h, max_iter, sample_size, seed, init, key, convention)
+    finally:
+        cached.unpersist()
+    return sweep.table(points.sparkSession)
+
+
+@dataclass(frozen=True)
+class Sweep:
+    """The fits and scores of several k, and the milliseconds that fitting and scoring took."""
+
+    fits: dict[int, Centers]
+    scores: dict[int, float | None]
+    clustering_ms: int
+    silhouette_ms: int
+
+    @property
+    def best_k(self) -> int | None:
+        """The k with the highest silhouette; ties go to the smallest."""
+        scored = [k for k in self.scores if self.scores[k] is not None]
+        return min(scored, key=lambda k: (-self.scores[k], k)) if scored else None
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per k: ``k``, ``silhouette`` and ``is_best``."""
+        rows = [(k, score, k == self.best_k) for k, score in self.scores.items()]
+        return spark.createDataFrame(rows, "k int, silhouette double, is_best boolean")
+
+
+def sweep_clusterings(
+    points: DataFrame,
+    kstart: int = 2,
+    h: int = 10,
+    max_iter: int = 20,
+    sample_size: float = 500,
+    seed: int = 42,
+    init: str = "lowest_id",
+    key: str = "point_id",
+    convention: str = "inclusive",
+    order: Sequence[str] | None = None,
+) -> Sweep:
+    """Fit and score every k of :func:`silhouette_sweep` over persisted ``points``.
+
+    ``order`` names the columns whose first points are the start, ``key`` by default.
+    """
     if kstart < 2 or h < 1:
         raise ValueError("need kstart >= 2 and h >= 1")
-    ks = list(range(kstart, kstart + h))
+    ks, began = list(range(kstart, kstart + h)), time.perf_counter()
+    if init == "lowest_id":
+        starts = lowest_id_centers(points, ks[-1], *(order or [key]))
+        fitted = lloyd_many(points, [starts[:k] for k in ks], max_iter)
+    else:
+        fitted = [mllib_centers(points, k, max_iter, seed) for k in ks]
+    fits, fitted_at = dict(zip(ks, fitted)), time.perf_counter()
+    scores = score_clusterings(points, fits, {k: sample_size / k for k in ks}, seed, key, convention)
+    return Sweep(fits, scores, round(1000 * (fitted_at - began)), round(1000 * (time.perf_counter() - fitted_at)))
+
+
+def best_clustering(points: DataFrame, key: str = "point_id", **options) -> tuple[DataFrame, DataFrame]:
+    """Cluster the points with the k that scores best in a sweep.
+
+    Returns ``key``, ``k`` and ``cluster`` for every point, and the table of all k with their scores.
+    """
     cached = persist_for_reuse(points, [key, "coords"])
     try:
-        if init == "lowest_id":
-            starts = lowest_id_centers(cached, ks[-1], key)
-            fitted = lloyd_many(cached, [starts[:k] for k in ks], max_iter)
-        else:
-            fitted = [mllib_centers(cached, k, max_iter, seed) for k in ks]
-        fits = dict(zip(ks, fitted))
-        scores = score_clusterings(cached, fits, {k: sample_size / k for k in ks}, seed, key, convention)
+        sweep = sweep_clusterings(cached, key=key, **options)
     finally:
         cached.unpersist()
-    scored = [k for k in ks if scores[k] is not None]
-    best_k = min(scored, key=lambda k: (-scores[k], k)) if scored else None
-    rows = [(k, scores[k], k == best_k) for k in ks]
-    return points.sparkSession.createDataFrame(rows, "k int, silhouette double, is_best boolean")
+    if sweep.best_k is None:
+        raise ValueError("no number of clusters has a silhouette: all points coincide")
+    labelled = assign_clusters(points, sweep.fits[sweep.best_k], keep=(key,))
+    return labelled.select(key, F.lit(sweep.best_k).alias("k"), "cluster"), sweep.table(points.sparkSession)
 
 
 def best_cluster_count(sweep: DataFrame) -> DataFrame:

@@ -22,66 +22,47 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.draws import uniform_draw
-from kestrel.functions.vectors import dimension
+from kestrel.functions.vectors import as_matrix, dimension, distance_blocks
 from kestrel.operators.clusters import (
     ClusterStat,
     collect_sizes,
     collect_stats,
     flag_sample,
-    mean_distance_sql,
 )
 from kestrel.session import persist_for_reuse
 
 CONVENTIONS = ("inclusive", "textbook")
 
 
-def silhouette_columns(
-    stats: Sequence[ClusterStat],
-    convention: str = "inclusive",
-    group: str | None = None,
-) -> tuple[dict[str, Column], dict[str, Column]]:
-    """Expressions for ``a``, ``b`` and ``silhouette``, in two projection steps.
-
-    Returns the per-cluster mean distance columns ``_w<i>`` (first step) and the score columns
-    that use them (second step), which also read ``_in_set``: whether a point belongs to its own
-    cluster's S_c (it only matters for the textbook convention). With ``group``, ``stats`` may
-    hold the clusters of several clusterings; each point is scored against those of its own
-    group only, and distances to other groups' clusters are never computed. Each expression is
-    one SQL string, so building it costs one call to the JVM whatever k is.
-    """
-    if convention not in CONVENTIONS:
-        raise ValueError(f"convention must be one of {CONVENTIONS}")
-    for g in {s.group for s in stats}:
-        if sum(1 for s in stats if s.group == g) < 2:
-            raise ValueError("a silhouette needs at least two clusters")
-
-    def same(s: ClusterStat) -> str:
-        return f"{group} = {s.group} AND " if group else ""
-
-    distances = {}
-    for i, s in enumerate(stats):
-        value = mean_distance_sql("coords", s)
-        distances[f"_w{i}"] = F.expr(f"CASE WHEN {group} = {s.group} THEN {value} END" if group else value)
-    own = "CASE " + " ".join(f"WHEN {same(s)}cluster = {s.cluster} THEN _w{i}" for i, s in enumerate(stats)) + " END"
-    b = "least(" + ", ".join(
-        f"CASE WHEN {same(s)}cluster <> {s.cluster} THEN _w{i} END" for i, s in enumerate(stats)
-    ) + ")"
-    if convention == "inclusive":
-        a, alone = own, "FALSE"
-    else:
-        size = "CASE " + " ".join(f"WHEN {same(s)}cluster = {s.cluster} THEN {s.n}" for s in stats) + " END"
-        alone = f"_in_set AND ({size}) <= 1"
-        a = (
-            f"CASE WHEN {alone} THEN CAST(NULL AS DOUBLE) "
-            f"WHEN _in_set THEN ({own}) * ({size}) / (({size}) - 1) ELSE {own} END"
-        )
-    score = "CASE WHEN _alone THEN 0.0D WHEN greatest(a, b) > 0 THEN (b - a) / greatest(a, b) ELSE 0.0D END"
-    return distances, {"a": F.expr(a), "b": F.expr(b), "_alone": F.expr(alone), "silhouette": F.expr(score)}
+def _score(points: np.ndarray, cluster: np.ndarray, member: np.ndarray, stats: Sequence[ClusterStat], textbook: bool):
+    """a, b, the silhouette and the cluster that gives b for each point; NaN where undefined."""
+    ids = np.array([s.cluster for s in stats])
+    sizes, variances = np.array([float(s.n) for s in stats]), np.array([s.variance for s in stats])
+    own = np.minimum(np.searchsorted(ids, cluster), len(ids) - 1)
+    a, b, other = np.zeros((3, len(points)))
+    for rows, distances in distance_blocks(points, np.array([s.mean for s in stats])):
+        distances += variances
+        at = np.arange(len(distances)), own[rows]
+        a[rows] = distances[at]
+        distances[at] = np.inf
+        b[rows] = distances.min(1)
+        other[rows] = ids[distances.argmin(1)]
+    alone = np.zeros(len(points), dtype=bool)
+    if textbook:
+        alone = member & (sizes[own] <= 1)
+        a = np.where(member, a * sizes[own] / np.maximum(sizes[own] - 1, 1), a)
+    largest = np.maximum(a, b)
+    score = np.where(alone | (largest <= 0), 0.0, (b - a) / np.where(largest > 0, largest, 1.0))
+    a[alone] = np.nan
+    known = ids[own] == cluster
+    return np.where(known, [a, b, score, other], np.nan)
 
 
 def score_points(
@@ -91,31 +72,51 @@ def score_points(
     keep: Sequence[str] = ("point_id",),
     in_set: Column | None = None,
     group: str | None = None,
+    name_other: bool = False,
 ) -> DataFrame:
     """Per point: the ``keep`` columns, ``cluster``, ``a``, ``b`` and ``silhouette``.
 
-    Only points of clusters present in ``stats`` are scored. The k mean distances are
-    projected first, so each is computed once per point and then shared by ``a`` and ``b``.
+    With ``name_other``, also ``other``: the cluster that gives b (ties: the smallest id). Only points of clusters present in ``stats`` are scored. ``in_set`` says whether a point
+    belongs to its own cluster's S_c, which matters for the textbook convention only. With
+    ``group``, ``stats`` may hold the clusters of several clusterings; each point is scored
+    against those of its own group.
     """
-    distances, scores = silhouette_columns(stats, convention, group)
+    if convention not in CONVENTIONS:
+        raise ValueError(f"convention must be one of {CONVENTIONS}")
+    groups: dict[int, list[ClusterStat]] = {}
+    for s in sorted(stats, key=lambda s: s.cluster):
+        groups.setdefault(s.group or 0, []).append(s)
+    if not groups or min(map(len, groups.values())) < 2:
+        raise ValueError("a silhouette needs at least two clusters")
+    d, textbook = len(stats[0].mean), convention == "textbook"
+
+    @F.arrow_udf("struct<a: double, b: double, silhouette: double, other: double>")
+    def score(coords: pa.Array, cluster: pa.Array, member: pa.Array, of: pa.Array) -> pa.Array:
+        x, labels, chosen = as_matrix(coords, d), cluster.to_numpy(), of.to_numpy()
+        inside, found = member.to_numpy(zero_copy_only=False).astype(bool), np.full((4, len(x)), np.nan)
+        for g in np.unique(chosen):
+            rows = np.flatnonzero(chosen == g)
+            if int(g) in groups:
+                found[:, rows] = _score(x[rows], labels[rows], inside[rows], groups[int(g)], textbook)
+        return pa.StructArray.from_arrays(
+            [pa.array(column, from_pandas=True) for column in found], ["a", "b", "silhouette", "other"]
+        )
+
     keep = [*keep, group] if group and group not in keep else list(keep)
-    # Every cluster with points has stats when both come from the same points; the filter
-    # matters where stats come from a subset, as for the sample-only score.
-    scored = points if group else points.where(F.col("cluster").isin([s.cluster for s in stats]))
-    staged = scored.select(
+    scored = points.select(
         *keep,
         "cluster",
-        *[expr.alias(name) for name, expr in distances.items()],
-        (in_set if in_set is not None else F.lit(True)).alias("_in_set"),
+        score.asNondeterministic()(
+            "coords",
+            "cluster",
+            in_set if in_set is not None else F.lit(True),
+            F.col(group).cast("int") if group else F.lit(0),
+        ).alias("_score"),
     )
-    with_ab = staged.select(
-        *keep,
-        "cluster",
-        scores["a"].alias("a"),
-        scores["b"].alias("b"),
-        scores["_alone"].alias("_alone"),
+    other = [F.col("_score.other").cast("int").alias("other")] if name_other else []
+    return scored.where("_score.silhouette is not null").select(
+        *keep, "cluster", "_score.a", "_score.b", "_score.silhouette", *other
     )
-    return with_ab.select(*keep, "cluster", "a", "b", scores["silhouette"].alias("silhouette"))
 
 
 def membership(stats: Sequence[ClusterStat], group: str | None = None) -> Column:
@@ -138,6 +139,13 @@ def point_silhouettes(
     return score_points(points, stats, convention, keep)
 
 
+def misplaced_points(points: DataFrame, keep: Sequence[str] = ("point_id",)) -> DataFrame:
+    """Points closer to another cluster than to their own: ``keep``, cluster, better_cluster, silhouette."""
+    stats = collect_stats(points, dimension(points), sampled=False)
+    scored = score_points(points, stats, keep=keep, name_other=True).where("silhouette < 0")
+    return scored.select(*keep, "cluster", F.col("other").alias("better_cluster"), "silhouette")
+
+
 def point_approx_silhouettes(
     points: DataFrame,
     t: float | None,

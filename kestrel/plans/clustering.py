@@ -7,11 +7,16 @@ sampled silhouette with t = 500 / k for the unlabelled ones.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.operators import clusters, kmeans, silhouette
 from kestrel.tables import read_table
 
+log = logging.getLogger(__name__)
+
 T = 50.0
 SEED = 42
 K = 8
@@ -28,6 +33,32 @@ def _unlabelled(spark: SparkSession, base: str, name: str = "scatter_points") ->
     return read_table(spark, base, name).select("point_id", "coords")
 
 
+def _embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Embeddings as points: those of the usual length (ties: the smaller) with finite values only."""
+    vectors = read_table(spark, base, "embeddings").where("embedding is not null")
+    lengths = vectors.groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), "d").first()
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = vectors.where((F.size("embedding") == (lengths["d"] if lengths else 0)) & finite)
+    return usable.select("vec_id", F.col("embedding").cast("array<double>").alias("coords"), "label")
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Each embedding's cluster, for the k from 2 to 11 that scores best; every k's score is logged."""
+    labelled, sweep = kmeans.best_clustering(
+        _embeddings(spark, base), "vec_id", kstart=SWEEP_START, h=SWEEP_COUNT, max_iter=ROUNDS, sample_size=M, seed=SEED
+    )
+    for row in sweep.collect():
+        log.info("k = %d: silhouette %s", row["k"], row["silhouette"])
+    return labelled
+
+
+def embedding_label_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Embeddings that lie closer to another label than to their own, with the label that fits better."""
+    points = _embeddings(spark, base).where("label is not null").withColumnRenamed("label", "cluster")
+    found = silhouette.misplaced_points(points, keep=("vec_id",))
+    return found.withColumnsRenamed({"cluster": "label", "better_cluster": "better_label"})
+
+
 def cluster_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Points per cluster id."""
     return clusters.cluster_sizes(_labelled(spark, base))
@@ -57,7 +88,7 @@ def sample_cluster_moments(spark: SparkSession, base: str) -> DataFrame:
     """Count, mean point and total variance of each cluster's sample."""
     points = _labelled(spark, base)
     sample = clusters.flag_sample(points, T, SEED).where("in_sample")
-    return clusters.cluster_moments(sample, d=None)
+    return clusters.cluster_moments(sample)
 
 
 def cluster_distances(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators import ratings, silhouette
+from kestrel.operators import kmeans, ratings, silhouette
 from kestrel.operators.clusters import collect_sizes
 from kestrel.plans import loading
 from kestrel.session import persist_for_reuse, shared_dir
@@ -26,7 +26,6 @@ log = logging.getLogger(__name__)
 T = 50.0
 SEED = 42
 TOP_N = 10
-LOAD_PARTITIONS = 8
 
 
 def _lines(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -120,6 +119,37 @@ def silhouette_report(points: DataFrame, t: float, seed: int) -> tuple[DataFrame
     return report, {"approx_silhouette_ms": approx_ms, "sample_silhouette_ms": sample_ms}
 
 
+def point_file_sweep_report(spark: SparkSession, base: str) -> DataFrame:
+    """Fit and score k = 2 to 11 straight from the raw scatter files, with the time each step took."""
+    report, reading_ms = sweep_report(point_lines.read_scatter_lines(_lines(spark, base, "scatter_lines")))
+    log.info("reading the points took %d ms", reading_ms)
+    return report
+
+
+def sweep_report(points: DataFrame, **options) -> tuple[DataFrame, int]:
+    """One row per k: k, n_points, silhouette, is_best, clustering_ms, silhouette_ms; and the reading time.
+
+    The first points by file and line are the start. All k share their passes over the points, so
+    the time of a step is divided evenly among them; labelling counts with the scoring, whose
+    first pass does it.
+    """
+    began = time.perf_counter()
+    key = F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("key")
+    keyed = persist_for_reuse(points.select("*", key), ["key", "coords", "file_name", "line_no"])
+    try:
+        n_points, reading_ms = keyed.count(), int((time.perf_counter() - began) * 1000)
+        sweep = kmeans.sweep_clusterings(keyed, seed=SEED, key="key", order=["file_name", "line_no"], **options)
+    finally:
+        keyed.unpersist()
+    h = len(sweep.scores)
+    rows = [
+        (k, n_points, score, k == sweep.best_k, *((ms + i) // h for ms in (sweep.clustering_ms, sweep.silhouette_ms)))
+        for i, (k, score) in enumerate(sweep.scores.items())
+    ]
+    schema = "k int, n_points bigint, silhouette double, is_best boolean, clustering_ms bigint, silhouette_ms bigint"
+    return points.sparkSession.createDataFrame(rows, schema), reading_ms
+
+
 def _target(spark: SparkSession, job: str, base: str) -> str:
     """The job's output folder for input folder ``base``, below the shared folder."""
     digest = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
@@ -133,10 +163,14 @@ def load_review_feed(spark: SparkSession, base: str) -> DataFrame:
     return loading.typed_reviews(spark, target, run)
 
 
-def load_point_files(spark: SparkSession, base: str) -> DataFrame:
-    """Load the scatter point files into a typed table spread over 8 partitions, and read it back."""
+def load_point_files(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
+    """Load the scatter point files into a typed table, and read it back.
+
+    ``partitions`` spreads the points over that many files; by default the input's own
+    partitions stay.
+    """
     target = _target(spark, "load_point_files", base)
-    run = loading.load_point_lines(spark, _lines(spark, base, "scatter_lines"), target, LOAD_PARTITIONS)
+    run = loading.load_point_lines(spark, _lines(spark, base, "scatter_lines"), target, partitions)
     return loading.typed_points(spark, target, run)
 
 
@@ -170,9 +204,9 @@ r AS (SELECT parts[1] AS product_id, parts[2] AS user_id,
       FROM checked WHERE ok),
 m AS (SELECT user_id, avg(rating) AS mean_rating FROM r GROUP BY user_id),
 s AS (SELECT product_id, max(rating - mean_rating) AS max_norm_rating FROM r JOIN m USING (user_id) GROUP BY product_id)
-SELECT CAST(row_number() OVER (ORDER BY max_norm_rating DESC, product_id) AS INTEGER) AS rank,
+SELECT CAST(row_number() OVER (ORDER BY round(max_norm_rating, 9) DESC, product_id) AS INTEGER) AS rank,
        product_id, max_norm_rating
-FROM s ORDER BY max_norm_rating DESC, product_id LIMIT 10
+FROM s ORDER BY round(max_norm_rating, 9) DESC, product_id LIMIT 10
 """
 
 

@@ -35,15 +35,11 @@ def new_run_id() -> str:
     return f"run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def persist_for_reuse(points: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``columns`` of ``points``, persisted for many passes and spread over every core.
+def persist_for_reuse(points: DataFrame, columns: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """``columns`` of ``points``, persisted for many passes.
 
-    Input with fewer partitions than the cluster's default parallelism (a small file read as
-    one split, say) is spread round-robin first, so every later pass uses all cores. Larger
-    input keeps its partitions and is not shuffled.
+    The input's partitions stay unless ``partitions`` asks for another number, to spread a small
+    table that is read as one split, say.
     """
     selected = points.select(*columns)
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    if selected.rdd.getNumPartitions() < cores:
-        selected = selected.repartition(cores)
-    return selected.persist(StorageLevel.MEMORY_AND_DISK)
+    return (selected.repartition(partitions) if partitions else selected).persist(StorageLevel.MEMORY_AND_DISK)

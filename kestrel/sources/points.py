@@ -136,7 +136,8 @@ def split_file_lines(files: DataFrame, root: str) -> DataFrame:
     Works on batch and streaming file sources alike.
     """
     root_path = _path_part(root.rstrip("/"))
-    path = F.col("_metadata.file_path")
+    # Spark gives the path URL-encoded, but leaves a plus sign as it is.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     # The relative name starts after the first occurrence of the root's path in the file's URI.
     start = F.instr(path, root_path + "/") + F.lit(len(root_path) + 1)
     text = F.regexp_replace("value", r"\n\z", "")

@@ -1,16 +1,30 @@
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from kestrel.functions.vectors import check_unrolled_size, double_literal
+from kestrel.functions import vectors
+from kestrel.session import persist_for_reuse
 
 
-def test_double_literals_read_back_exactly(spark):
-    values = [1e-05, -1e-05, 1.5e300, 5e-324, 123456789012345678.0, 0.1, -0.0, 1 / 3, 1045.000346]
-    row = spark.sql("SELECT " + ", ".join(f"{double_literal(v)} AS c{i}" for i, v in enumerate(values))).first()
-    assert [row[i] for i in range(len(values))] == values
+def test_nearest_center_in_blocks(monkeypatch):
+    rng = np.random.default_rng(1)
+    points, centers = rng.normal(size=(50, 64)), rng.normal(size=(7, 64))
+    want = ((points[:, None] - centers) ** 2).sum(2).argmin(1)
+    assert (vectors.nearest(points, centers) == want).all()
+    monkeypatch.setattr(vectors, "DISTANCES_AT_ONCE", 20)
+    assert (vectors.nearest(points, centers) == want).all()
 
 
-def test_non_finite_literals_and_oversized_statistics_are_refused():
+def test_points_of_another_dimension_are_refused():
     with pytest.raises(ValueError):
-        double_literal(float("nan"))
-    with pytest.raises(ValueError):
-        check_unrolled_size(100_000, 3)
+        vectors.as_matrix(pa.array([[1.0, 2.0], [3.0]]), 2)
+
+
+def test_persisting_a_shuffled_input_starts_no_job(spark):
+    shuffled = spark.range(100).repartition(3).selectExpr("id", "id % 3 AS g").groupBy("g").count()
+    spark.sparkContext.setJobGroup("persisting", "")
+    persisted = persist_for_reuse(shuffled, ["g"])
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup("persisting")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    persisted.unpersist()
+    assert not started

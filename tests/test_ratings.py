@@ -81,19 +81,26 @@ def test_jobs_match_reference_sql(spark, sf001, duck, job, sql):
 def test_plan_aggregates_partially_and_prunes_columns(spark, sf001):
     plan = review_jobs.top_products(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
-    assert "partial_max" in plan or "HashAggregate" in plan
+    assert "partial_max" in plan
     read = review_jobs.max_normalized_ratings(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
-    assert "loaded_at" not in read and "ts" not in read.split("ReadSchema")[-1]
+    assert "loaded_at" not in read and ",ts:" not in read
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_scores_that_differ_by_rounding_are_ties(spark):
+    # pA scores 3 - 7/3 and pZ 2 - 4/3: both 2/3, but not to the last bit.
+    rows = [("pZ", "u1", 2.0), ("x", "u1", 1.0), ("x", "u1", 1.0), ("pA", "u2", 3.0), ("x", "u2", 2.0), ("x", "u2", 2.0)]
+    best = ratings.top_products(spark.createDataFrame(rows, "product_id string, user_id string, rating double"), 2)
+    assert [r["product_id"] for r in best.collect()] == ["pA", "pZ"]
+
+
 def test_hot_reviewers_are_spread_without_changing_results(spark, f1):
     plain = ratings.normalize_ratings(f1).collect()
     spread = ratings.normalize_ratings(f1, hot_rows=1)
     same_rows(spread.collect(), plain)
     plan = spread._jdf.queryExecution().executedPlan().toString()
     assert "_salt" in plan
-    assert ratings.hot_users(ratings.user_means(ratings.rated_reviews(f1)), 2) == {"u1": 2, "u4": 2}
+    assert sorted(tuple(r) for r in ratings.hot_users(ratings.user_means(ratings.rated_reviews(f1)), 2).collect()) == [("u1", 2), ("u4", 2)]
     same_rows(ratings.max_normalized_ratings(f1, hot_rows=1).collect(), ratings.max_normalized_ratings(f1).collect())
 
 
@@ -103,6 +110,6 @@ def test_salted_join_equals_plain_join(spark):
     big = spark.createDataFrame([(k, i) for i in range(40) for k in ("hot", "a", "b")][:100], "key string, v int")
     small = spark.createDataFrame([("hot", 1.0), ("a", 2.0), ("c", 3.0)], "key string, w double")
     plain = big.join(small, "key").collect()
-    same_rows(salted_join(big, small, "key", ["hot"], 5).collect(), plain)
-    same_rows(salted_join(big, small, "key", {"hot": 7, "a": 2}).collect(), plain)
-    same_rows(salted_join(big, small, "key", {}).collect(), plain)
+    for salts in ([("hot", 5)], [("hot", 7), ("a", 2)], []):
+        hot = spark.createDataFrame(salts, "key string, _salts int")
+        same_rows(salted_join(big, small, "key", hot).collect(), plain)

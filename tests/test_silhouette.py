@@ -71,10 +71,12 @@ def test_invariant_to_relabelling_and_shifting(spark):
         assert silhouette.exact_silhouette(points(spark, rows)).first()["silhouette"] == pytest.approx(base, abs=1e-9)
 
 
-def test_two_clusters_at_one_location_score_zero(spark):
-    rows = [(1, [1.0, 1.0], 0), (2, [1.0, 1.0], 0), (3, [1.0, 1.0], 1)]
-    scores = [r["silhouette"] for r in silhouette.point_silhouettes(points(spark, rows)).collect()]
-    assert scores == [0.0, 0.0, 0.0]
+@pytest.mark.parametrize("at", [1.0, 0.1])
+@pytest.mark.parametrize("convention", ["inclusive", "textbook"])
+def test_two_clusters_at_one_location_score_zero(spark, at, convention):
+    rows = [(1, [at, at], 0), (2, [at, at], 0), (3, [at, at], 0), (4, [at, at], 1)]
+    scores = [r["silhouette"] for r in silhouette.point_silhouettes(points(spark, rows), convention).collect()]
+    assert scores == [0.0] * 4
 
 
 def test_one_cluster_is_an_error(spark):
@@ -165,10 +167,9 @@ def test_by_sample_size_rows(spark, sf001, duck):
     assert rows[50.0]["approx_silhouette"] == pytest.approx(approx50, rel=1e-9)
 
 
-def test_scoring_plan_has_no_python_and_no_shuffle_of_points(spark, sf001):
+def test_scoring_plan_does_not_shuffle_points(spark, sf001):
     plan = jobs.point_approx_silhouettes(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan and "Join" not in plan
-    assert "EvalPython" not in plan
+    assert "Exchange" not in plan and "Join" not in plan and "BatchEvalPython" not in plan
     points = spark.read.parquet(f"{sf001}/pickup_points.parquet")
     textbook = silhouette.point_approx_silhouettes(points, 50, 42, convention="textbook")
     plan = textbook._jdf.queryExecution().executedPlan().toString()
