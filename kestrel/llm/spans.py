@@ -24,7 +24,7 @@ from kestrel.llm.common import carried, checkpointed, restored, text_digest
 GRAM = 8
 #: Windows kept together in one passage, and different passages of an anchor in one automaton.
 #: Neither changes what is found.
-PASSAGE, SHARD = 64, 512
+PASSAGE, SHARD = 64, 2048
 
 
 class SuffixAutomaton:
@@ -133,7 +133,7 @@ def _read_words(window: int, each_window: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in batch.filter(batch.column("wanted").is_valid()).to_pylist():
                 words, out = word_hashes(row["text"]), []
                 for p in row["wanted"]:
                     for start in range(p["start"], p["start"] + p["windows"]) if each_window else [p["start"]]:
@@ -142,10 +142,11 @@ def _read_words(window: int, each_window: bool):
                         key = p["anchor"]
                         if each_window:
                             key, own = int.from_bytes(xxhash.xxh3_64_digest(own), "big", signed=True), b""
-                        out.append((row["doc_id"], row["of"], key, start, own))
+                        out.append((row["row"]["doc_id"], row["of"], key, start, own))
                 kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
+                columns = list(zip(*out)) or [[]] * 5
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["doc_id", "of", "anchor", "start", "words"]
+                    [pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "of", "anchor", "start", "words"]
                 )
 
     return run
@@ -178,41 +179,54 @@ def _stream_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         )
 
 
-def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
-    """Runs of windows of ``docs`` (doc_id, text) that also start in a document with a smaller ``doc_id``.
+def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
+    """Runs of windows that also start in a document with a smaller ``doc_id``.
 
-    Returns doc_id, of (the text's digest), start (word index of the first window) and windows.
+    ``texts`` has row (a struct with ``doc_id``), of (the text's digest) and text. Returns doc_id,
+    of, start (word index of the first window) and windows.
     """
-    spark_text = F.coalesce("text", F.lit(""))
-    source = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), text_digest(spark_text).alias("of"), "text")
-    filed = checkpointed(source.mapInArrow(
+    filed = texts.select(F.col("row")["doc_id"].cast("long").alias("doc_id"), "of", "text").where(
+        "doc_id is not null"
+    ).mapInArrow(
         lambda b: _file_passages(b, window),
         "doc_id bigint, of bigint, anchor bigint, content bigint, start int, windows int",
-    ))
+    )
+    # Most anchors occur in one document only. Finding the others reads the texts twice, which
+    # costs less than keeping every passage.
+    seen = filed.groupBy("anchor").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
+    shared = checkpointed(filed.join(seen.select("anchor"), "anchor", "left_semi"))
     # Equal passages need no automaton: all but the earliest document's are repeated as a whole.
-    contents = filed.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    contents = shared.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     copied = contents.where("first < last").select("anchor", "content", "first")
-    whole = filed.join(copied, ["anchor", "content"]).where("doc_id > first").select("doc_id", "of", "start", "windows")
+    whole = shared.join(copied, ["anchor", "content"]).where("doc_id > first").select("doc_id", "of", "start", "windows")
     # What is left are the earliest holders of different passages with the same anchor.
     mixed = contents.groupBy("anchor").agg(F.count("*").alias("n"), F.min("first").alias("lo"), F.max("first").alias("hi"))
     mixed = mixed.where("n > 1 and lo < hi").select("anchor", "n")
     held = contents.join(mixed, "anchor").select("anchor", "content", "n", F.col("first").alias("doc_id"))
-    wanted = checkpointed(filed.join(held, ["anchor", "content", "doc_id"]).groupBy("doc_id", "of").agg(
-        F.collect_list(F.when(F.col("n") <= SHARD, F.struct("anchor", "start", "windows"))).alias("few"),
-        F.collect_list(F.when(F.col("n") > SHARD, F.struct("anchor", "start", "windows"))).alias("many"),
-    ))
-    rows = "doc_id bigint, of bigint, anchor bigint, start int, words binary"
-    texts = source.join(wanted, ["doc_id", "of"])
-    few = texts.where(F.size("few") > 0).select("doc_id", "of", "text", F.col("few").alias("wanted"))
-    streamed = few.mapInArrow(_read_words(window, False), rows).repartition("anchor").sortWithinPartitions(
-        "anchor", "doc_id"
-    ).mapInArrow(lambda b: _stream_shards(b, window), "doc_id bigint, of bigint, start int, windows int")
+    passage = F.struct("anchor", "start", "windows")
+    wanted = checkpointed(
+        shared.join(held, ["anchor", "content", "doc_id"]).groupBy(F.col("doc_id").alias("id"), F.col("of").alias("key")).agg(
+            F.collect_list(F.when(F.col("n") <= SHARD, passage)).alias("few"),
+            F.collect_list(F.when(F.col("n") > SHARD, passage)).alias("many"),
+        )
+    )
+
+    def words_of(passages: str, each_window: bool) -> DataFrame:
+        # A left join of all texts by the same columns as the one that removes the spans in the
+        # end, so that Spark shuffles the texts once for both.
+        own = texts.join(wanted, (F.col("row")["doc_id"] == F.col("id")) & (F.col("of") == F.col("key")), "left")
+        return own.select("row", "of", "text", F.col(passages).alias("wanted")).mapInArrow(
+            _read_words(window, each_window), "doc_id bigint, of bigint, anchor bigint, start int, words binary"
+        )
+
+    streamed = words_of("few", False).repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(
+        lambda b: _stream_shards(b, window), "doc_id bigint, of bigint, start int, windows int"
+    )
     found = whole.unionByName(streamed)
     # An anchor that very many passages share would make a shard without bound. Its windows are
     # compared one by one instead, which counts equal ones in parts.
     if not wanted.where(F.size("many") > 0).isEmpty():
-        many = texts.where(F.size("many") > 0).select("doc_id", "of", "text", F.col("many").alias("wanted"))
-        each = checkpointed(many.mapInArrow(_read_words(window, True), rows).drop("words"))
+        each = words_of("many", True).drop("words")
         first = each.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         again = each.join(first.where("first < last"), "anchor").where("doc_id > first")
         found = found.unionByName(again.select("doc_id", "of", "start", F.lit(1).alias("windows")))
@@ -252,10 +266,10 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < GRAM:
         raise ValueError(f"window must be at least {GRAM} words")
-    spans = repeated_windows(docs, window).groupBy(F.col("doc_id").alias("id"), "of").agg(
+    texts = docs.select(carried(docs), text_digest(F.coalesce("text", F.lit(""))).alias("of"), "text")
+    spans = _repeated_windows(texts, window).groupBy(F.col("doc_id").alias("id"), F.col("of").alias("key")).agg(
         F.collect_list(F.struct("start", "windows")).alias("spans")
     )
-    rows = docs.select(carried(docs), text_digest(F.coalesce("text", F.lit(""))).alias("digest"), "text")
-    joined = rows.join(spans, (F.col("row")["doc_id"] == F.col("id")) & (F.col("digest") == F.col("of")), "left")
+    joined = texts.join(spans, (F.col("row")["doc_id"] == F.col("id")) & (F.col("of") == F.col("key")), "left")
     cut = joined.select("row", _without(F.col("text"), F.col("spans"), window).alias("cut"))
     return cut.select(*restored(docs, {name: F.col("cut")[name] for name in ("text", "n_words", "n_removed")}))
