@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 SPACE = "▁"
 #: Characters of text encoded together.
-TOGETHER = 1 << 23
+TOGETHER = 1 << 21
 
 
 class CharacterMap:
