@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.numbers import NUMBER_PATTERN, is_finite, to_int
+from kestrel.functions.numbers import is_finite, to_int
 from kestrel.sources.lines import number_lines
 
 LABELLED_COLUMNS = ("file_name", "line_no", "coords", "cluster")
@@ -27,13 +27,18 @@ QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
 # Surrounding spaces, tabs and carriage returns of a whole line.
 _LINE_EDGES = r"^[ \t\r]+|[ \t\r]+$"
 
+# What a cast to double accepts but a coordinate may not hold: letters (NaN, 1d, hex) and a point
+# without digits on both sides.
+_NOT_IN_NUMBERS = r"[^0-9eE+\-.,\s]|(?<![0-9])\.|\.(?![0-9])"
 
-def _coordinates(fields: Column) -> tuple[Column, Column]:
-    """The fields as doubles, and whether all of them are finite numbers."""
-    values = F.transform(fields, lambda x: F.regexp_replace(x, r"^\s+|\s+$", "").try_cast("double"))
-    spelled = F.forall(fields, lambda x: F.coalesce(x.rlike(NUMBER_PATTERN), F.lit(False)))
-    finite = F.forall(values, lambda v: is_finite(v))
-    return values, spelled & finite
+# Line numbering cuts no chunks within a split of a text file, which is bounded anyway.
+_WHOLE_SPLIT = 1 << 62
+
+
+def _coordinates(body: Column, fields: Column) -> tuple[Column, Column]:
+    """The fields of the line ``body`` as doubles, and whether all of them are finite numbers."""
+    values = fields.try_cast("array<double>")
+    return values, ~body.rlike(_NOT_IN_NUMBERS) & F.forall(values, is_finite)
 
 
 def _classify(lines: DataFrame, labelled: bool) -> DataFrame:
@@ -46,7 +51,7 @@ def _classify(lines: DataFrame, labelled: bool) -> DataFrame:
         fields = F.split(body, ",", -1)
         coord_fields = F.slice(fields, 1, F.size(fields) - 1)
         cluster = to_int(F.element_at(fields, -1))
-        coords, coords_ok = _coordinates(coord_fields)
+        coords, coords_ok = _coordinates(body, coord_fields)
         bad = (
             F.when(body == "", F.lit("blank line"))
             .when(cluster.isNull(), F.lit("cluster is not an integer"))
@@ -55,7 +60,7 @@ def _classify(lines: DataFrame, labelled: bool) -> DataFrame:
         extra = [cluster.alias("cluster")]
     else:
         fields = F.split(body, " ", -1)
-        coords, coords_ok = _coordinates(fields)
+        coords, coords_ok = _coordinates(body, fields)
         bad = F.when(body == "", F.lit("blank line")).when(~coords_ok, F.lit("field is not a finite number"))
         extra = []
     return lines.select("*", coords.alias("coords"), *extra, F.size(coords).alias("_n"), bad.alias("_bad"))
@@ -86,12 +91,16 @@ def classify_point_lines(lines: DataFrame, labelled: bool) -> DataFrame:
 
 
 def numbered_point_lines(lines: DataFrame, labelled: bool) -> DataFrame:
-    """Every line with its ``line_no``, parsed fields and ``reason``.
+    """Every line with its ``line_no``, parsed fields and ``reason``; ``line`` is kept for bad ones.
 
-    The dimension is found on the raw lines, before the numbering shuffle.
+    Lines are parsed before the numbering shuffle, which then carries no text of valid lines.
     """
-    d = dominant_dimension(_classify(lines, labelled))
-    return _with_reason(_classify(number_lines(lines), labelled), d)
+    return number_lines(without_valid_text(classify_point_lines(lines, labelled)))
+
+
+def without_valid_text(classified: DataFrame) -> DataFrame:
+    """Classified lines with ``line`` null where it is valid."""
+    return classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
 def read_pickup_lines(lines: DataFrame) -> DataFrame:
@@ -122,29 +131,38 @@ def read_text_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataF
     """Lines of the text files below ``root`` matching ``pattern``: file_name, line_no, line.
 
     Files may be plain or compressed (gzip and other Hadoop codecs, by file extension).
-    ``file_name`` is the path relative to ``root``. Each file is read whole by one task, as a
-    compressed file must be anyway, and split into lines there, so line numbers come straight
-    from the file and need no shuffle. A final line break does not start another line.
+    ``file_name`` is the path relative to ``root``. Many tasks share a large plain file; its lines
+    are numbered within each split and shifted by the line counts of the splits before. A
+    compressed file is read by one task. A final line break does not start another line.
     """
-    files = spark.read.text(f"{root.rstrip('/')}/{pattern}", wholetext=True)
-    return split_file_lines(files, root)
+    lines = spark.read.text(f"{root.rstrip('/')}/{pattern}", lineSep="\n").select(
+        relative_name(root).alias("file_name"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("_src"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    return number_lines(lines, chunk_rows=_WHOLE_SPLIT).select("file_name", "line_no", "line")
 
 
 def split_file_lines(files: DataFrame, root: str) -> DataFrame:
-    """Split whole-file rows (``value``, read with ``wholetext``) into numbered lines.
+    """Split the rows of a stream of whole files (``value``) into numbered lines.
 
-    Works on batch and streaming file sources alike.
+    A stream can't number lines across rows, so here each file is one row, read by one task.
     """
+    text = F.regexp_replace("value", r"\n\z", "")
+    return files.select(
+        relative_name(root).alias("file_name"), F.posexplode(F.split(text, "\n", -1)).alias("_pos", "line")
+    ).select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def relative_name(root: str) -> Column:
+    """The path below ``root`` of the file that a row was read from."""
     root_path = _path_part(root.rstrip("/"))
     # Spark gives the path URL-encoded, but leaves a plus sign as it is.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     # The relative name starts after the first occurrence of the root's path in the file's URI.
     start = F.instr(path, root_path + "/") + F.lit(len(root_path) + 1)
-    text = F.regexp_replace("value", r"\n\z", "")
-    return files.select(
-        path.substr(start, F.lit(1 << 30)).alias("file_name"),
-        F.posexplode(F.split(text, "\n", -1)).alias("_pos", "line"),
-    ).select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+    return path.substr(start, F.lit(1 << 30))
 
 
 def _path_part(uri: str) -> str:

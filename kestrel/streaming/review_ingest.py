@@ -32,12 +32,20 @@ def start_review_ingest(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Ingest review files matching ``incoming/pattern`` into ``target``."""
+    """Ingest review files matching ``incoming/pattern`` into ``target``.
+
+    Each file is read whole by one task; :func:`ingest_lines` takes lines that are already numbered.
+    """
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.text(f"{incoming.rstrip('/')}/{pattern}", wholetext=True)
-    parsed = classify_review_lines(split_file_lines(files, incoming))
+    return ingest_lines(split_file_lines(files, incoming), target, checkpoint, available_now)
+
+
+def ingest_lines(lines: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Ingest a stream of review lines (file_name, line_no, line) into ``target``."""
+    parsed = classify_review_lines(lines)
     out = parsed.select(
         "file_name", "line_no", "product_id", "user_id", "rating", "ts",
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),

@@ -144,6 +144,33 @@ def test_plain_and_gzip_files_give_the_same_rows(spark, scratch):
     assert sorted(r["line_no"] for r in valid) == [1, 2, 6, 11]
 
 
+def test_a_split_file_keeps_its_line_numbers(spark, scratch):
+    folder = f"{scratch}/my files"
+    os.makedirs(folder)
+    # Made-up lines of uneven length, some empty or ending in a carriage return.
+    texts = {name: [f"{name} {i} " + "x" * (i * 7 % 90) if i % 5 else "" for i in range(n)] for name, n in (("a b+c.txt", 900), ("d.txt", 3))}
+    texts["d.txt"][1] += "\r"
+    for name, rows in texts.items():
+        with open(f"{folder}/{name}", "w", newline="") as out:
+            out.write("\n".join(rows) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 5
+        got = sorted(map(tuple, point_lines.read_text_lines(spark, folder).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == sorted((name, i, line) for name, rows in texts.items() for i, line in enumerate(rows, 1))
+
+
+def test_spellings_that_are_no_coordinates(spark):
+    # Made-up lines: what Java reads as a double is not always a coordinate.
+    texts = ["1 2", "1d 2", "1. 2", ".5 2", "0x1 2", "1e1.5 2", "+1 -2e-3", "1e400 2", "Infinity 2", "1\t 2", "- 2"]
+    lines = spark.createDataFrame([("f", t) for t in texts], "file_name string, line string")
+    got = point_lines.classify_point_lines(lines, labelled=False).where("reason is null")
+    assert sorted(r["line"] for r in got.collect()) == sorted(["1 2", "+1 -2e-3", "1\t 2"])
+
+
 def test_documents_round_trip_through_text_files(spark, scratch):
     from kestrel.operators import words
     from kestrel.sources.documents import read_documents
