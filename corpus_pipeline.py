@@ -40,8 +40,8 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The ids that a model is trained on, with the byte at which each piece of the text ends."""
-    found = docs.select("doc_id", "source", pieces.encoded(F.col("text"), model_path()).alias("found"))
-    return found.select("doc_id", "source", "found.ids", "found.ends", F.size("found.ids").alias("n_tokens"))
+    found = pieces.encode_documents(docs.select("doc_id", "source", "text"), model_path())
+    return found.withColumn("n_tokens", F.size("ids"))
 
 
 STAGES = [

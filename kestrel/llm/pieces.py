@@ -10,13 +10,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from kestrel.llm.common import carried, restored
+
 SPACE = "▁"
 #: Characters of text encoded together.
-TOGETHER = 1 << 21
+TOGETHER = 1 << 19
 
 
 class CharacterMap:
@@ -170,29 +173,39 @@ def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.int32()))
 
 
-def encoded(text: Column, model: str, begin: bool = True, end: bool = True) -> Column:
-    """A struct of ``ids`` and ``ends`` for each text, encoded with the model file ``model``.
+def encode_documents(docs: DataFrame, model: str, begin: bool = True, end: bool = True) -> DataFrame:
+    """Encode the ``text`` of every row of ``docs`` with the model file ``model``.
+
+    Returns the other columns of ``docs`` with ``ids`` and ``ends`` put in place or added. Piece k
+    covers the UTF-8 bytes ``ends[k - 1]`` to ``ends[k]`` of the text. The begin and end ids that
+    frame the text cover none. A null or empty text has only these. The model is read once, where
+    the job is defined, and sent along; it takes about 0.5 MB.
 
-    Piece k covers the UTF-8 bytes ``ends[k - 1]`` to ``ends[k]`` of the text. The begin and end
-    ids that frame the text cover none. A null or empty text has only these. The model is read
-    once, where the job is defined, and sent along; it takes about 0.5 MB.
+    Results leave a task in small groups, so its memory does not grow with Spark's Arrow batches.
     """
     proto = Path(model).read_bytes()
+    rows = docs.select(carried(docs), "text")
 
-    @F.arrow_udf("struct<ids: array<int>, ends: array<int>>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(proto)
         head = [encoder.processor.bos_id()] if begin else []
         tail = [encoder.processor.eos_id()] if end else []
-        all_ids, all_ends = [], []
-        for group in _grouped(texts):
-            for ids, ends in encoder.encode(group):
-                last = ends[-1:] if len(ends) else np.zeros(1, dtype=np.int32)
-                all_ids.append(np.concatenate([head, ids, tail]).astype(np.int32))
-                all_ends.append(np.concatenate([[0] * len(head), ends, last[: len(tail)]]).astype(np.int32))
-        return pa.StructArray.from_arrays([_lists(all_ids), _lists(all_ends)], ["ids", "ends"])
-
-    return encode(text)
+        for batch in batches:
+            done = 0
+            for group in _grouped(batch.column("text")):
+                all_ids, all_ends = [], []
+                for ids, ends in encoder.encode(group):
+                    last = ends[-1:] if len(ends) else np.zeros(1, dtype=np.int32)
+                    all_ids.append(np.concatenate([head, ids, tail]).astype(np.int32))
+                    all_ends.append(np.concatenate([[0] * len(head), ends, last[: len(tail)]]).astype(np.int32))
+                own = batch.column("row").slice(done, len(group))
+                done += len(group)
+                yield pa.RecordBatch.from_arrays([own, _lists(all_ids), _lists(all_ends)], ["row", "ids", "ends"])
+
+    numbers = ArrayType(IntegerType())
+    schema = StructType([rows.schema["row"]]).add("ids", numbers).add("ends", numbers)
+    found = rows.mapInArrow(encode, schema)
+    return found.select(*restored(docs.drop("text"), {"ids": F.col("ids"), "ends": F.col("ends")}))
 
 
 def decoded(ids: Column, model: str) -> Column:

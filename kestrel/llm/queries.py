@@ -104,7 +104,7 @@ def ids_digest(ids: pa.Array) -> pa.Array:
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Each document encoded to pieces and decoded again."""
     docs, model = read_table(spark, folder, "documents"), model_path()
-    ids = docs.select("doc_id", pieces.encoded(F.col("text"), model)["ids"].alias("ids"))
+    ids = pieces.encode_documents(docs.select("doc_id", "text"), model)
     return ids.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"),
         F.sha2(pieces.decoded(F.col("ids"), model), 256).alias("decoded_sha256"),

@@ -197,8 +197,11 @@ def test_pieces_equal_the_library(spark, docs, rows):
     for text, (ids, ends) in zip(texts, encoder.encode(texts)):
         assert ids.tolist() == library.encode(text)
         assert ends.tolist() == sorted(ends) and (not len(ends) or ends[-1] == len(text.encode()))
-    got = docs.select("text", pieces.encoded(F.col("text"), model).alias("e"))
-    got = got.select("text", "e.ids", "e.ends", pieces.decoded(F.col("e")["ids"], model).alias("back")).collect()
+    found = pieces.encode_documents(docs.withColumns({"original": F.col("text"), "ids": F.lit("theirs")}), model)
+    assert found.columns == ["doc_id", "lang", "source", "n_lines", "original", "ids", "ends"]
+    assert pieces.encode_documents(docs.limit(0), model).isEmpty()
+    got = found.select(F.col("original").alias("text"), "ids", "ends", pieces.decoded(F.col("ids"), model).alias("back")).collect()
+    assert len(got) == docs.count()
     for r in got:
         assert r["ids"] == library.encode(r["text"] or "", add_bos=True, add_eos=True)
         assert r["back"] == library.decode(r["ids"]) and len(r["ends"]) == len(r["ids"])
