@@ -1,12 +1,14 @@
 """Language identification with a string kernel over character n-grams.
 
 Two texts are as similar as the share of character n-grams (all lengths up to ``MAX_GRAM``) that
-occur in both, whatever their counts. A kernel ridge regression per language is fitted on a
-bounded sample, using a subset of it as Nyström landmarks.
+occur in both, whatever their counts. Long texts are compared part by part, as the n-grams of a
+whole one would fill every place they are hashed to. A kernel ridge regression per language is
+fitted on a bounded sample, using a subset of it as Nyström landmarks.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 MAX_GRAM = 4
 #: n-grams are hashed into this many places, a power of two.
 GRAM_BITS = 15
+#: Characters in a part of a text at most. Even random ones fill less than half of the places.
+PART = 4096
 BATCH = 64
 UNDETERMINED = "und"
 _LETTER = regex.compile(r"\p{L}")
@@ -38,10 +42,22 @@ def gram_presence(text: str) -> np.ndarray:
     return present
 
 
-def _kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Shared n-grams of each pair over the geometric mean of their n-gram counts."""
-    a, b = a.astype(np.float32), b.astype(np.float32)
-    return (a @ b.T) / np.sqrt(np.outer(a.sum(1), b.sum(1)))
+def gram_features(text: str) -> np.ndarray:
+    """The n-grams of all parts of ``text``: each part's presence at length 1, averaged by part length.
+
+    The parts cover the whole text, and each reaches into the next so that no n-gram is cut. Those
+    without a letter say nothing about the language and are left out.
+    """
+    total, length = np.zeros(1 << GRAM_BITS, dtype=np.float32), 0
+    count = -(-len(text) // PART)
+    for k in range(count):
+        start, end = len(text) * k // count, len(text) * (k + 1) // count
+        part = text[start : end + MAX_GRAM - 1]
+        if _LETTER.search(part):
+            present = gram_presence(part)
+            total[present] += (end - start) / np.sqrt(np.count_nonzero(present))
+            length += end - start
+    return total / max(1, length)
 
 
 class LanguageModel:
@@ -49,28 +65,27 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], weights: np.ndarray):
         self.languages = languages
-        #: (n-gram, language): the landmarks' normalised presence times their coefficients. The
-        #: kernel is linear in the scored text's presence vector, so the sum over landmarks is
-        #: taken once here and not again for every text.
+        #: (n-gram, language): the landmarks' features times their coefficients. The kernel is
+        #: linear in the scored text's features, so the sum over landmarks is taken once here and
+        #: not again for every text, and a text's margin is the mean of its parts' margins.
         self.weights = weights
 
     @classmethod
-    def fit(cls, presence: np.ndarray, labels: list[str], landmarks: int = 256, ridge: float = 1e-3) -> LanguageModel:
+    def fit(cls, features: np.ndarray, labels: list[str], landmarks: int = 256, ridge: float = 1e-3) -> LanguageModel:
         languages = sorted(set(labels))
         if not languages:
             return cls([], np.zeros((1 << GRAM_BITS, 0), dtype=np.float32))
         chosen = np.unique(np.linspace(0, len(labels) - 1, min(landmarks, len(labels))).astype(int))
-        marks = presence[chosen]
-        to_marks = _kernel(presence, marks).astype(float)
+        marks = features[chosen]
+        to_marks = (features @ marks.T).astype(float)
         targets = np.where(np.array(labels)[:, None] == np.array(languages), 1.0, -1.0)
         # Each language weighs the same however many of its texts were sampled.
         sizes = np.array([labels.count(x) for x in labels])
         balance = (1.0 / sizes)[:, None]
-        within = _kernel(marks, marks).astype(float)
+        within = (marks @ marks.T).astype(float)
         left = to_marks.T @ (to_marks * balance) + ridge * within + 1e-8 * np.eye(len(chosen))
         coefficients = np.linalg.solve(left, to_marks.T @ (targets * balance))
-        normed = marks / np.sqrt(marks.sum(1, keepdims=True))
-        return cls(languages, (normed.T @ coefficients).astype(np.float32))
+        return cls(languages, (marks.T @ coefficients).astype(np.float32))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The best language and its score from 0 to 1 for each text."""
@@ -78,8 +93,7 @@ class LanguageModel:
         known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if self.languages else []
         for start in range(0, len(known), BATCH):
             rows = known[start : start + BATCH]
-            presence = np.stack([gram_presence(texts[i]) for i in rows]).astype(np.float32)
-            margins = presence @ self.weights / np.sqrt(presence.sum(1, keepdims=True))
+            margins = np.stack([gram_features(texts[i]) for i in rows]) @ self.weights
             best = margins.argmax(1)
             for i, k, margin in zip(rows, best, margins[np.arange(len(rows)), best]):
                 names[i], scores[i] = self.languages[k], float(min(1.0, max(0.0, (margin + 1) / 2)))
@@ -90,26 +104,26 @@ def train_language_model(labelled: DataFrame, per_language: int = 300, seed: int
     """Fit on about ``per_language`` documents of each language in ``labelled`` (doc_id, text, lang).
 
     Rows without a language or without a letter are left out. The draw depends on ``doc_id``
-    alone, so reruns fit the same model. Only fixed-size n-gram presence vectors reach the driver, about
-    4 KB for each sampled document. No rows at all give a model that answers ``und``.
+    alone, so reruns fit the same model. Only fixed-size n-gram features reach the driver, at most
+    128 KB for each sampled document. No rows at all give a model that answers ``und``.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not counts:
-        return LanguageModel.fit(np.zeros((0, 1 << GRAM_BITS), dtype=bool), [])
+        return LanguageModel.fit(np.zeros((0, 1 << GRAM_BITS), dtype=np.float32), [])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_003)) / 1_000_003.0
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [np.packbits(gram_presence(t)).tobytes() for t in batch.column(0).to_pylist()]
+            packed = [zlib.compress(gram_features(t).tobytes(), 1) for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), batch.column(1)], ["grams", "lang"])
 
     sample = usable.where(draw < share[F.col("lang")]).select("text", "lang")
     drawn = sample.mapInArrow(features, "grams binary, lang string").collect()
     rows = sorted((r["lang"], bytes(r["grams"])) for r in drawn)
-    presence = np.stack([np.unpackbits(np.frombuffer(g, dtype=np.uint8)).astype(bool) for _, g in rows])
-    return LanguageModel.fit(presence, [lang for lang, _ in rows])
+    found = np.stack([np.frombuffer(zlib.decompress(g), dtype=np.float32) for _, g in rows])
+    return LanguageModel.fit(found, [lang for lang, _ in rows])
 
 
 def predicted_language(model: LanguageModel, text: Column) -> Column:

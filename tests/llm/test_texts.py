@@ -188,6 +188,16 @@ def test_language_of_held_out_documents(spark, data_root, none):
     assert language.train_language_model(none).predict(["text"]) == (["und"], [0.0])
 
 
+def test_language_of_long_texts(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).where("lang is not null")
+    model, rng = language.train_language_model(docs, per_language=60), random.Random(1)
+    # Random ids made up for the test.
+    ids = "".join(rng.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJ0123456789-_/+ ") for _ in range(100_000))
+    for row in docs.groupBy("lang").agg(F.array_join(F.collect_list("text"), "\n").alias("text")).collect():
+        text = (row["text"] * (200_000 // len(row["text"]) + 1))[:200_000]
+        assert model.predict([text + ids])[0] == [row["lang"]]
+
+
 def test_pieces_equal_the_library(spark, docs, rows):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=model)
