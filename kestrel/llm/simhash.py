@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import checkpointed, text_digest
+from kestrel.llm.common import carried, checkpointed, restored, text_digest
 from kestrel.llm.components import connected_components
 
 BYTES = 8
@@ -165,8 +165,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     """Fingerprint every document and group near duplicates.
 
     ``docs`` has ``doc_id`` and ``text``. Returns ``doc_id``, ``digest`` (of the text, to tell rows
-    with the same ``doc_id`` apart), ``fingerprint`` (bigint) and ``component_id``, the smallest
-    ``doc_id`` reachable over links of at most ``max_bits`` differing bits.
+    with the same ``doc_id`` apart), ``fingerprint`` (bigint), ``component``, the smallest
+    fingerprint reachable over links of at most ``max_bits`` differing bits, and ``component_id``,
+    the smallest ``doc_id`` reachable. Only ``component`` tells all groups apart: unrelated rows can
+    share a ``doc_id`` or have none.
 
     Null and empty texts, and texts without words, have fingerprint 0 and are linked like any
     other. Rows without a ``doc_id`` take part but never name a component that has another row.
@@ -179,21 +181,27 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
         "component", F.coalesce("component", "fingerprint")
     )
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "digest", "fingerprint", "component_id")
+    named = grouped.join(smallest, "component").select("fingerprint", "component", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "digest", "fingerprint", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest ``doc_id``.
 
-    Returns the columns of ``docs``. Of several rows with that ``doc_id``, those with the smallest
-    text digest stay; exact repeats of a row all stay or all go.
+    Returns the columns of ``docs``. A row without a ``doc_id`` stays only if its whole group has
+    none. Of several rows with the smallest ``doc_id``, one with the smallest text digest stays.
     """
-    found = near_duplicates(docs, shingle, max_bits)
-    keep = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(
-        F.min("digest").alias("kept")
+
+    def keyed(doc_id: Column, digest: Column) -> list[Column]:
+        # Never null, so that one shuffle by these columns serves the join and the grouping.
+        known = F.coalesce(doc_id.cast("string"), F.lit(""))
+        return [doc_id.isNull().alias("unnamed"), known.alias("id"), digest.alias("digest")]
+
+    first = near_duplicates(docs, shingle, max_bits).groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("first")
     )
+    keep = first.select(*keyed(F.col("first.doc_id"), F.col("first.digest")))
     digest = text_digest(F.coalesce("text", F.lit("")))
-    return docs.join(
-        keep, docs["doc_id"].eqNullSafe(keep["component_id"]) & (digest == keep["kept"]), "left_semi"
-    )
+    rows = docs.select(carried(docs), "text", *keyed(F.col("doc_id"), digest)).join(keep, keep.columns, "left_semi")
+    single = rows.groupBy(*keep.columns).agg(F.min_by(F.struct("row", "text"), F.to_json("row")).alias("kept"))
+    return single.select("kept.*").select(*restored(docs, {"text": F.col("text")}))

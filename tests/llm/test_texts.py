@@ -137,6 +137,14 @@ def test_near_duplicates(docs, rows, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    texts = ["one two three four five", "red green blue black white", "cat dog cow hen pig", "up down left right in"]
+    data = [(None, texts[0], "a"), (None, texts[1], "a"), (7, texts[2], "a"), (7, texts[3], "b"), (7, texts[3], "a"), (None, texts[3], "a")]
+    docs = spark.createDataFrame(data + data[:3], "doc_id long, text string, source string")
+    kept = simhash.drop_near_duplicates(docs.repartition(3)).collect()
+    assert Counter(map(tuple, kept)) == Counter(data[:3] + [data[4]])
+
+
 def test_secrets(spark, none):
     # Credentials made up for the test.
     live, example = "9f" * 14, "AKIA" + "EXAMPLE7" * 2
