@@ -16,8 +16,13 @@ from kestrel.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language that the corpus labels teach; others have no text to read."""
+    """Keep documents in a language that the corpus labels teach; others have no text to read.
+
+    Labels that teach no language reject no text with a letter.
+    """
     model = language.train_language_model(docs.where(~held_out(F.col("doc_id"))))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language.predicted_language(model, F.col("text")))
     return found.where(F.col("_found")["lang_pred"] != language.UNDETERMINED).select(*docs.columns)
 

@@ -13,3 +13,9 @@ def test_stages_hand_on_documents(spark, data_root):
     assert 0.7 * count < docs.count() <= count
     encoded = corpus_pipeline.run(spark, folder)
     assert encoded.where("size(ids) != n_tokens or n_tokens < 3").isEmpty() and not encoded.isEmpty()
+
+
+def test_texts_stay_when_no_language_is_labelled(spark):
+    rows = [(i, t, None) for i, t in enumerate(["A plain text.", "Ein Text.", "12 + 3", "", None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.known_language(spark, docs, "").collect())) == rows[:2]
