@@ -19,16 +19,45 @@ from kestrel.llm.common import as_matrix, checkpointed, usable_vector
 from kestrel.llm.hilbert import hilbert_keys
 
 BLOCK = 4096
+#: Intervals of equally many points that each projected dimension is measured in.
+STEPS = 64
 
 
-def _curve_keys(dimensions: int, longest: float, curves: int, dims: int, seed: int):
-    """A function from vectors to their place on each curve."""
-    rng, bits = np.random.default_rng(seed), 63 // dims
+def _projections(dimensions: int, curves: int, dims: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The random directions of every curve, side by side as columns, and the curves' offsets."""
+    rng = np.random.default_rng(seed)
     planes = [np.linalg.qr(rng.normal(size=(dimensions, dims)))[0] for _ in range(curves)]
-    shifts = rng.uniform(0, 0.5, size=(curves, dims))
+    return np.concatenate(planes, axis=1), rng.uniform(0, 0.5, size=(curves, dims))
+
+
+def _quantiles(points: DataFrame, planes: np.ndarray) -> np.ndarray:
+    """``STEPS`` + 1 quantiles of all points along each direction, about evenly spaced in rank."""
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                along = as_matrix(batch.column(0)) @ planes
+                ends = pa.array(np.arange(len(along) + 1, dtype=np.int32) * along.shape[1])
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(along.ravel()))], ["along"])
+
+    along = points.select("vector").mapInArrow(project, "along array<double>")
+    ranks = [i / STEPS for i in range(STEPS + 1)]
+    found = along.agg(*[F.percentile_approx(F.col("along")[i], ranks, 20 * STEPS) for i in range(planes.shape[1])]).first()
+    return np.array([q or [0.0] * len(ranks) for q in found])
+
+
+def _curve_keys(planes: np.ndarray, shifts: np.ndarray, quantiles: np.ndarray):
+    """A function from vectors to their place on each curve.
+
+    A coordinate is the share of all points below it, so a few far points never crowd the others
+    into one cell.
+    """
+    curves, dims = shifts.shape
+    bits, levels = 63 // dims, np.linspace(0, 0.5, quantiles.shape[1])
 
     def keys(vectors: np.ndarray) -> list[np.ndarray]:
-        placed = [(vectors @ plane / longest + 1) / 4 + shift for plane, shift in zip(planes, shifts)]
+        shares = np.stack([np.interp(x, q, levels) for x, q in zip((vectors @ planes).T, quantiles)], axis=1)
+        placed = [shares[:, c * dims : (c + 1) * dims] + shifts[c] for c in range(curves)]
         return [hilbert_keys(np.clip(p * (1 << bits), 0, (1 << bits) - 1).astype(np.int64), bits) for p in placed]
 
     return keys
@@ -77,9 +106,9 @@ def nearest_neighbours(
     copies = Window.partitionBy("vector").orderBy("vec_id")
     points = flagged.withColumn("n", F.row_number().over(copies)).where(F.col("n") <= k + 1).select("vec_id", "vector")
     both = checkpointed(points.withColumn("query", F.lit(False)).unionByName(flagged.where("query")))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
-    rows, dimensions, longest = both.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
-    keys = _curve_keys(dimensions or 1, longest or 1.0, curves, min(dims, dimensions or 1), seed)
+    rows, dimensions = both.agg(F.count("*"), F.max(F.size("vector"))).first()
+    planes, shifts = _projections(dimensions or 1, curves, min(dims, dimensions or 1), seed)
+    keys = _curve_keys(planes, shifts, _quantiles(both.where("not query"), planes))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -48,6 +48,19 @@ def test_neighbours_are_found(table, rows, spark, monkeypatch):
     assert nearest.nearest_neighbours(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
 
 
+def test_one_far_vector_hides_no_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK", 16)
+    points = np.random.default_rng(6).normal(size=(1000, 4))
+    points[-1] *= 10_000
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=5, curves=4, window_share=0.02).collect()
+    hits = 0
+    for q in range(0, 1000, 20):
+        best = np.argsort(((points - points[q]) ** 2).sum(1))[1:6]
+        hits += len({r["vec_id"] for r in found if r["query_id"] == q} & set(best.tolist()))
+    assert hits >= 0.8 * 250
+
+
 @pytest.mark.parametrize("block", [4096, 32])
 def test_near_duplicates_equal_brute_force(table, rows, spark, monkeypatch, block):
     monkeypatch.setattr(vectors, "BLOCK", block)
