@@ -22,13 +22,25 @@ ROUNDS = 8
 FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
 
+#: Countries by the length of their account numbers (IBAN).
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "PT",
+    26: "IS TR", 27: "FR GR IT MC SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR PS QA UA", 30: "JO KW MU", 31: "MT SC",
+}
+IBAN = "|".join(rf"(?:{'|'.join(c.split())})\d\d(?:\ ?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_LENGTHS.items())
+#: A country code and the separator after it.
+COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})[ .-]?", re.ASCII)
+
 PATTERN = re.compile(
     r"""(?P<email>(?<![\w.+-])[A-Za-z0-9._+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
     |(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w))
     |(?P<iso>(?<![\w-])\d{4}-\d\d-\d\d(?![\w-]))
     |(?P<dmy>(?<![\w./])\d\d?(?P<sep>[./])\d\d?(?P=sep)\d{4}(?![\w/]))
     |(?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
-    |(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)\ ?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\w))
+    |(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)\ ?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\w)
+        |(?<![\w+])\+[1-9](?:[ .-]?\(?\d\)?){7,14}(?!\w))
+    |(?P<iban>(?<!\w)(?=[A-Z]{2}\d\d)(?:""" + IBAN + r""")(?!\w))
     |(?P<card>(?<![\w-])(?<!\d\.)(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-]))""",
     re.VERBOSE | re.ASCII,
 )
@@ -58,6 +70,11 @@ def luhn_digit(digits: str) -> str:
     return str(-sum(d // 10 + d % 10 for d in doubled) % 10)
 
 
+def iban_digits(country: str, account: str) -> str:
+    """The two check digits of an IBAN."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02d}"
+
+
 def _digits(text: str, key: bytes, kind: str, back: bool) -> str:
     """The digits of ``text`` permuted among all of that length, everything else in place."""
     found = re.sub(r"\D", "", text)
@@ -107,6 +124,12 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
     if kind == "dmy":
         day, month, year = map(int, re.split(r"\D", value))
         moved, sep = _day(year, month, day, key, back), re.search(r"\D", value)[0]
+        if month > 12 >= day:
+            # Month first. Only days after the 12th show that, so the pseudonym has one too.
+            moved = _day(year, day, month, key, back)
+            while moved and moved.day <= 12:
+                moved = _day(moved.year, moved.month, moved.day, key, back)
+            return moved and f"{moved.month:02d}{sep}{moved.day:02d}{sep}{moved.year}"
         return moved and f"{moved.day:02d}{sep}{moved.month:02d}{sep}{moved.year}"
     if kind == "ssn":
         area, group, serial = map(int, value.split("-"))
@@ -117,9 +140,16 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
         rest, serial = divmod(permute(number, len(areas) * 99 * 9999, key, "ssn", back), 9999)
         return f"{areas[rest // 99]:03d}-{rest % 99 + 1:02d}-{serial + 1:04d}"
     if kind == "phone":
-        country = re.match(r"\+\d{1,3}[ .-]?", value)
+        country = COUNTRY.match(value)
         head = country[0] if country else ""
         return head + _digits(value[len(head) :], key, "phone:" + re.sub(r"\D", "", head), back)
+    if kind == "iban":
+        plain = value.replace(" ", "")
+        if iban_digits(plain[:2], plain[4:]) != plain[2:4]:
+            return None
+        account = _name(plain[4:], key, back)
+        new = iter(plain[:2] + iban_digits(plain[:2], account) + account)
+        return re.sub(r"[^ ]", lambda _: next(new), value)
     body = re.sub(r"\D", "", value)
     if luhn_digit(body[:-1]) != body[-1]:
         return None
@@ -145,7 +175,7 @@ def pseudonymize(text: str, key: bytes, back: bool = False) -> tuple[str, list[t
 def pseudonymized(text: Column, key: str) -> Column:
     """A struct of ``text`` with personal data replaced and ``spans``, an array of (kind, start, end).
 
-    Emails, IPv4 addresses, dates, social security, phone and payment card numbers are replaced if
+    Emails, IPv4 addresses, dates, social security, phone, account (IBAN) and payment card numbers are replaced if
     they are valid; dates outside 1900 to 2099 and numbers that fail their check stay as they are.
     Spans are code points of the input text. Null stays null, with no spans.
     """

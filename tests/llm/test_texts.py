@@ -252,3 +252,14 @@ def test_pseudonyms_keep_format_and_can_be_reversed(spark):
     assert sorted(pseudonyms.permute(i, 1000, key, "t") for i in range(1000)) == list(range(1000))
     rows = spark.createDataFrame([(text,), ("",), (None,)], "text string")
     assert [r[0]["text"] for r in rows.select(pseudonyms.pseudonymized(F.col("text"), "a key")).collect()][1:] == ["", None]
+
+
+def test_pseudonyms_of_international_formats():
+    # Personal data made up for the test.
+    values = ["+15551234567", "+33 6 12 34 56 78", "+34 612 345 678", "+49 151 23456789", "12/25/1990", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"]
+    text, key = "; ".join(values) + "; not DE88 3704 0044 0532 0130 00, +1234567 or 13/25/1990", b"k" * 32
+    new, found = pseudonyms.pseudonymize(text, key)
+    assert [text[i:j] for _, i, j in found] == values
+    assert [k for k, _, _ in found] == ["phone"] * 4 + ["dmy"] + ["iban"] * 2
+    assert not any(v in new for v in values) and new.endswith(text[text.index("; not") :])
+    assert pseudonyms.pseudonymize(new, key, back=True)[0] == text
