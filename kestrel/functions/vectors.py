@@ -33,6 +33,12 @@ def as_matrix(coords: pa.Array, d: int) -> np.ndarray:
     return coords.flatten().to_numpy(zero_copy_only=False).reshape(len(coords), d)
 
 
+def as_lists(rows: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow array of lists."""
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows.ravel()))
+
+
 def distance_blocks(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Squared distances of ``points`` to all ``others``, in blocks of rows that fit in memory."""
     step = max(1, DISTANCES_AT_ONCE // max(1, len(others)))
@@ -59,8 +65,6 @@ def nearest_indexes(coords: str, fits: Sequence[Sequence[Sequence[float]]]) -> C
     @F.arrow_udf("array<int>")
     def label(values: pa.Array) -> pa.Array:
         points = as_matrix(values, arrays[0].shape[1])
-        labels = np.stack([nearest(points, centers) for centers in arrays], axis=1)
-        offsets = np.arange(len(points) + 1, dtype=np.int32) * len(arrays)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(labels.ravel()))
+        return as_lists(np.stack([nearest(points, centers) for centers in arrays], axis=1))
 
     return label(coords)

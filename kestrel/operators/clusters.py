@@ -16,16 +16,17 @@ then one pass that scores each point against those k rows, O(N * k * d) in all.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from kestrel.functions.draws import uniform_draw
-from kestrel.functions.vectors import as_matrix, dimension, distance_blocks
+from kestrel.functions.vectors import as_lists, as_matrix, dimension, distance_blocks
 
 # Tables with a row per cluster are broadcast up to this many rows and joined by shuffle beyond.
 BROADCAST_CLUSTERS = 100_000
@@ -145,27 +146,79 @@ def sample_cluster_sizes(points: DataFrame, t: float, seed: int | str = 42, key:
     )
 
 
-def _dimension_moments(points: DataFrame, by: Sequence[str], sampled: bool) -> DataFrame:
-    """Per cluster and dimension: count ``n``, mean ``m`` and population variance ``v``.
+def merged_moments(
+    keys: np.ndarray, n: np.ndarray, mean: np.ndarray, spread: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Put the moments of rows with equal ``keys`` together: one row per key.
 
-    With ``sampled``, also those of the points ``in_sample``, prefixed with ``s_``. Where all
-    values are equal, the mean is exactly that value and the variance 0, so that coinciding
-    points have no distance. Spark's ``var_pop`` merges centred moments, which keeps full
-    precision far from the origin.
+    ``spread`` is the summed squared distance to the mean, per dimension; a point is a row with n = 1
+    and spread 0. Means are taken as offsets from the key's first row. That keeps full precision far
+    from the origin, and points that coincide have exactly their own mean and no spread.
     """
-    flags = ["in_sample"] if sampled else []
-    long = points.select(*by, *flags, F.posexplode("coords").alias("_dim", "_x"))
+    found, first, own = np.unique(keys, axis=0, return_index=True, return_inverse=True)
+    own = own.reshape(-1)
 
-    def moments(x: Column, prefix: str) -> list[Column]:
-        equal = F.min(x) == F.max(x)
-        return [
-            F.count(x).alias(f"{prefix}n"),
-            F.when(equal, F.min(x)).otherwise(F.avg(x)).alias(f"{prefix}m"),
-            F.when(equal, F.lit(0.0)).otherwise(F.var_pop(x)).alias(f"{prefix}v"),
-        ]
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.stack([np.bincount(own, column, len(found)) for column in values.T], axis=1)
 
-    of_sample = moments(F.when(F.col("in_sample"), F.col("_x")), "s_") if sampled else []
-    return long.groupBy(*by, "_dim").agg(*moments(F.col("_x"), ""), *of_sample)
+    count = np.bincount(own, n, len(found))
+    center = mean[first] + total((mean - mean[first][own]) * n[:, None]) / count[:, None]
+    return found, count, center, total(spread + (mean - center[own]) ** 2 * n[:, None])
+
+
+def partial_moments(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Moments of the points of each task: one row per task and cluster.
+
+    Columns: the integer or boolean columns ``by``, ``n``, and ``mean`` and ``spread`` in coordinate
+    order. :func:`summed_moments` puts the rows of all tasks together.
+    """
+
+    def rows(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        coords = batch.column(len(by))
+        x = as_matrix(coords, len(coords[0]) if len(coords) else 0)
+        return _keys(batch, len(by)), np.ones(len(x)), x, np.zeros_like(x)
+
+    return _moments_by_task(points.select(*by, "coords"), by, rows)
+
+
+def summed_moments(partial: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows of :func:`partial_moments` put together: one row per cluster.
+
+    All that is shuffled is one row per task and cluster, and a task holds one row per cluster of its own.
+    """
+
+    def rows(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        n, mean, spread = (batch.column(len(by) + i) for i in range(3))
+        d = len(mean[0]) if len(mean) else 0
+        return _keys(batch, len(by)), n.to_numpy().astype(float), as_matrix(mean, d), as_matrix(spread, d)
+
+    return _moments_by_task(partial.select(*by, "n", "mean", "spread").repartition(*by), by, rows)
+
+
+def _keys(batch: pa.RecordBatch, n: int) -> np.ndarray:
+    return np.stack([batch.column(i).cast(pa.int64()).to_numpy() for i in range(n)], axis=1)
+
+
+def _moments_by_task(rows_in: DataFrame, by: Sequence[str], rows: Callable[[pa.RecordBatch], tuple]) -> DataFrame:
+    """Merge what ``rows`` reads from each batch within every task."""
+    kinds = [rows_in.schema[name].dataType for name in by]
+    schema = ", ".join(f"`{name}` {kind.simpleString()}" for name, kind in zip(by, kinds))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: tuple[np.ndarray, ...] | None = None
+        for batch in batches:
+            if len(batch):
+                found = merged_moments(*rows(batch))
+                if known and known[2].shape[1] != found[2].shape[1]:
+                    raise ValueError(f"there are points of {known[2].shape[1]} and of {found[2].shape[1]} dimensions")
+                known = merged_moments(*map(np.concatenate, zip(known, found))) if known else found
+        if known:
+            keys, n, mean, spread = known
+            columns = [pa.array(column).cast(to_arrow_type(kind)) for column, kind in zip(keys.T, kinds)]
+            columns += [pa.array(n.astype(np.int64)), *(as_lists(values) for values in (mean, spread))]
+            yield pa.RecordBatch.from_arrays(columns, [*by, "n", "mean", "spread"])
+
+    return rows_in.mapInArrow(add_up, f"{schema}, n bigint, mean array<double>, spread array<double>")
 
 
 def cluster_moments(points: DataFrame) -> DataFrame:
@@ -174,13 +227,9 @@ def cluster_moments(points: DataFrame) -> DataFrame:
     ``variance`` is the mean squared distance of the cluster's points to its mean: the
     population variance summed over dimensions, 0 for a single point.
     """
-    each = F.sort_array(F.collect_list(F.struct("_dim", "m", "v")))
-    stats = _dimension_moments(points, ["cluster"], False).groupBy("cluster").agg(F.max("n").alias("n"), each.alias("_each"))
-    return stats.select(
-        "cluster",
-        "n",
-        F.col("_each")["m"].alias("mean"),
-        F.aggregate("_each", F.lit(0.0), lambda total, x: total + x["v"]).alias("variance"),
+    total = F.aggregate("spread", F.lit(0.0), lambda total, x: total + x)
+    return summed_moments(partial_moments(points, ["cluster"]), ["cluster"]).select(
+        "cluster", "n", "mean", (total / F.col("n")).alias("variance")
     )
 
 
@@ -188,26 +237,27 @@ def collect_stats(points: DataFrame, d: int, sampled: bool, group: str | None =
     """Moments of the sets S_j used to score ``points``, one per cluster with points.
 
     Without sampling S_j is the whole cluster. With an ``in_sample`` column, S_j is the
-    cluster's sampled points, or the whole cluster if none was sampled. Both sets of moments
-    come from the same single aggregate, and only k * d rows reach the driver. With ``group``, the
-    clusters of every clustering come from that one aggregate too.
+    cluster's sampled points, or the whole cluster if none was sampled. Only clusters without a sample
+    need their other points, whose moments come from the same pass. One or two rows per cluster reach
+    the driver. With ``group``, the clusters of every clustering come from that one pass too.
     """
-    by = [group, "cluster"] if group else ["cluster"]
-    clusters: dict[tuple, list] = {}
-    for r in _dimension_moments(points, by, sampled).orderBy("_dim").collect():
-        clusters.setdefault((int(r[group]) if group else None, int(r["cluster"])), []).append(r)
+    by = [*([group] if group else []), "cluster", *(["in_sample"] if sampled else [])]
+    sets: dict[tuple, dict[bool, Row]] = {}
+    for r in summed_moments(partial_moments(points, by), by).collect():
+        if len(r["mean"]) != d:
+            raise ValueError(f"cluster {r['cluster']} has points of another dimension than {d}")
+        key = int(r[group]) if group else None, int(r["cluster"])
+        sets.setdefault(key, {})[sampled and r["in_sample"]] = r
     out = []
-    for (g, cluster), rows in clusters.items():
-        if len(rows) != d or len({r["n"] for r in rows}) != 1:
-            raise ValueError(f"cluster {cluster} has points of another dimension than {d}")
-        use = "s_" if sampled and rows[0]["s_n"] > 0 else ""
+    for (g, cluster), rows in sets.items():
+        use = rows.get(True) or rows[False]
         out.append(
             ClusterStat(
                 cluster=cluster,
-                n=int(rows[0][f"{use}n"]),
-                mean=tuple(float(r[f"{use}m"]) for r in rows),
-                variance=float(sum(r[f"{use}v"] for r in rows)),
-                whole=not use,
+                n=int(use["n"]),
+                mean=tuple(use["mean"]),
+                variance=sum(use["spread"]) / use["n"],
+                whole=True not in rows,
                 group=g,
             )
         )
