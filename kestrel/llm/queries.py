@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from kestrel.llm import language, lines, mixing, nearest, pieces, pseudonyms, secrets, simhash, spans, vectors
+from kestrel.llm import chat, language, lines, merkle, mixing, nearest, pieces, pseudonyms, secrets, simhash, spans, spelling, vectors
 from kestrel.tables import read_table
 
 
@@ -109,3 +111,62 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"),
         F.sha2(pieces.decoded(F.col("ids"), model), 256).alias("decoded_sha256"),
     )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations as training text, read them back, and digest what was read.
+
+    Per conversation: conv_id, ``n_turns``, the digest of its roles and texts, the length and digest of what
+    assistants write (read through the loss mask), and the length of the formatted text.
+    """
+    formatted = chat.format_conversations(turns.select("conv_id", "turn", "role", "text"))
+    kind = formatted.schema["conv_id"].dataType.simpleString()
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: list | None = None
+        for batch in batches:
+            done = []
+            for i in range(len(batch)):
+                block = {name: batch.column(name)[i].as_py() for name in ("conv_id", "block", "text", "loss")}
+                if block["block"] == 0:
+                    done += [known] if known else []
+                    known = [block["conv_id"], 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                text = block["text"]
+                for role, parts in chat.read_turns(text):
+                    known[1] += 1
+                    known[2].update(f"{role}\n{''.join(parts)}\n".encode())
+                for span in block["loss"]:
+                    written = chat.unescaped(text[span["start"]:span["end"]])
+                    known[3] += len(written)
+                    known[4].update(written.encode())
+                known[5] += len(text)
+            yield as_batch(done, batch.schema.field("conv_id").type)
+        if known:
+            yield as_batch([known], batch.schema.field("conv_id").type)
+
+    def as_batch(rows: list[list], key: pa.DataType) -> pa.RecordBatch:
+        columns = [[v.hexdigest() if hasattr(v, "hexdigest") else v for v in column] for column in zip(*rows)] or [[]] * 6
+        types = [key, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+    schema = f"conv_id {kind}, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+    return formatted.mapInArrow(read, schema)
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual spelling of each word of 5 letters or more, with misspellings planted at a known rate."""
+    counts = spelling.word_counts(read_table(spark, folder, "documents"), drop_one_in=97)
+    return spelling.spelling_variants(counts.where((F.char_length("word") >= 5) & (F.col("n") >= 3)))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against one digest of the corpus; a third is checked in lower case and must fail."""
+    docs, text = read_table(spark, folder, "documents"), F.col("text")
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.lit(False))
+
+    def leaf(content: Column) -> Column:
+        return merkle.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), content])
+
+    return merkle.manifest(docs, F.col("lang"), ["doc_id"], leaf(text), leaf(F.when(tampered, lowered).otherwise(text)))
