@@ -2,8 +2,8 @@
 
 Lloyd's algorithm runs as one pass per round over the (persisted) points: each task labels its
 points with NumPy, one Arrow batch at a time, and adds them up per cluster, so k * d sums are all
-that is shuffled or reaches the driver. The plan stays the same whatever k and d are. Starting from the k points with the smallest ids makes the result reproducible and
-checkable; Spark ML's k-means|| start is available as well.
+that is shuffled or reaches the driver. The plan stays the same whatever k and d are. Starts are the k points with the smallest ids, or centers drawn far apart by
+hashed draws; both repeat on every run. Spark ML's own k-means|| start is available as well.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.draws import uniform_draw
-from kestrel.functions.vectors import as_matrix, nearest, nearest_indexes
+from kestrel.functions.vectors import as_matrix, nearest, nearest_distances, nearest_indexes
 from kestrel.operators.clusters import cluster_moments, cluster_sizes, collect_sizes, collect_stats, flag_sample
 from kestrel.operators.silhouette import membership, score_points
 from kestrel.session import persist_for_reuse
@@ -102,6 +103,69 @@ def _center_offsets(points: DataFrame, fits: dict[int, np.ndarray]) -> DataFrame
     return partial.groupBy("fit", "cluster", "dim").agg(F.sum("n").alias("n"), F.sum("offset").alias("offset"))
 
 
+class Candidate(NamedTuple):
+    """A point that may become a start center."""
+
+    key: int | str
+    coords: tuple[float, ...]
+
+
+def spread_centers(
+    points: DataFrame, ks: Sequence[int], seed: int | str = 42, key: str = "point_id", rounds: int = 2
+) -> dict[int, list[Candidate]]:
+    """Well spread start centers for each k, the same on every run and for every partitioning.
+
+    This is the k-means|| start with draws that depend on ``seed``, the round and the point's key alone. The
+    point with the smallest draw is the first candidate; in each round a point joins with a probability of
+    2k times its share of the summed squared distance to the candidates before. Each candidate weighs as
+    many points as are nearest to it. The heaviest is the first center, and each further one has the largest
+    weight times distance to those chosen. Ties go to the smaller key. Points at the same place count as one
+    candidate, so a k may get fewer centers.
+
+    All k share three passes a round and one for the weights. About 2k points a round reach the driver. Persist
+    ``points`` first.
+    """
+
+    def draw(r: int) -> Column:
+        return uniform_draw(f"{seed}:{r}", F.col(key)).alias("_u")
+
+    first = points.select(draw(0), key, "coords").orderBy("_u", key).first()
+    if first is None:
+        raise ValueError("no points")
+    found = {k: {tuple(first["coords"]): first[key]} for k in ks}
+    for r in range(1, rounds + 1):
+        away = points.select(key, "coords", draw(r), nearest_distances("coords", [list(found[k]) for k in ks]).alias("_away"))
+        totals = away.agg(*[F.sum(F.col("_away")[i]) for i in range(len(ks))]).first()
+        joins = [
+            F.when(F.col("_u") < F.lit(2.0 * k) * F.col("_away")[i] / F.lit(total), F.lit(k))
+            for i, (k, total) in enumerate(zip(ks, totals)) if total > 0
+        ]
+        if not joins:
+            break
+        joined = away.select(key, "coords", F.array_compact(F.array(*joins)).alias("_ks")).where(F.size("_ks") > 0)
+        for row in joined.collect():
+            for k in row["_ks"]:
+                place = tuple(row["coords"])
+                found[k][place] = min(found[k].get(place, row[key]), row[key])
+    candidates = {k: sorted(Candidate(own, place) for place, own in found[k].items()) for k in ks}
+    weights = {k: np.zeros(len(candidates[k])) for k in ks}
+    places = {k: np.array([c.coords for c in candidates[k]]) for k in ks}
+    for row in _center_offsets(points, places).where("dim = 0").collect():
+        weights[row["fit"]][row["cluster"]] = row["n"]
+    return {k: [candidates[k][i] for i in _spread_out(places[k], weights[k], k)] for k in ks}
+
+
+def _spread_out(places: np.ndarray, weights: np.ndarray, k: int) -> list[int]:
+    """The heaviest place, then again and again the one with the largest weight times distance to those chosen."""
+    chosen = [int(weights.argmax())]
+    away = np.full(len(places), np.inf)
+    while len(chosen) < min(k, len(places)):
+        away = np.minimum(away, ((places - places[chosen[-1]]) ** 2).sum(1))
+        pull = np.where(np.isin(np.arange(len(places)), chosen), -1.0, weights * away)
+        chosen.append(int(pull.argmax()))
+    return chosen
+
+
 def mllib_centers(points: DataFrame, k: int, max_iter: int = 20, seed: int | None = None) -> Centers:
     """Centers from Spark ML's k-means with its k-means|| start (2 steps, tolerance 1e-4).
 
@@ -200,6 +264,14 @@ def kmeans_cluster_sizes(points: DataFrame, k: int, max_iter: int = 20, key: str
     return cluster_sizes(kmeans_clustering(points, k, max_iter, key), k)
 
 
+def label_clusterings(points: DataFrame, fits: Sequence[Centers], seed: int | str, key: str) -> DataFrame:
+    """Label every point under each of ``fits``, with its draw; computed at once and persisted."""
+    drawn = points.select(key, "coords", uniform_draw(seed, F.col(key)).alias("_u"))
+    labelled = drawn.withColumn("_labels", nearest_indexes("coords", fits)).persist(StorageLevel.MEMORY_AND_DISK)
+    labelled.count()
+    return labelled
+
+
 def score_clusterings(
     points: DataFrame,
     fits: dict[int, Centers],
@@ -208,40 +280,46 @@ def score_clusterings(
     key: str = "point_id",
     convention: str = "inclusive",
 ) -> dict[int, float]:
-    """Sampled silhouettes of several clusterings of the same points, in three shared passes.
+    """Sampled silhouettes of several clusterings of the same points, in shared passes.
 
-    ``fits`` maps a name (such as k) to its centers and ``ts`` to its sample parameter. Every
-    point is labelled once under each clustering (the labels are persisted for the passes) and
-    expanded to one row per clustering; sizes, moments and scores are then grouped by
-    (clustering, cluster). Clusters without points take no part. The draw u of a point is the
-    same for every clustering, so it is computed once. A clustering whose points all fall into
-    one cluster has no silhouette and scores None.
+    ``fits`` maps a name (such as k) to its centers and ``ts`` to its sample parameter.
     """
-    d = len(next(iter(fits.values()))[0])
-    drawn = points.select(key, "coords", uniform_draw(seed, F.col(key)).alias("_u"))
-    labels = nearest_indexes("coords", list(fits.values()))
-    labelled = drawn.withColumn("_labels", labels).persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = label_clusterings(points, list(fits.values()), seed, key)
     try:
-        names = F.array(*[F.lit(m) for m in fits])
-        pairs = F.arrays_zip(names.alias("_fit"), F.col("_labels").alias("cluster"))
-        long = labelled.select(key, "coords", "_u", F.inline(pairs).alias("_fit", "cluster"))
-        sizes = collect_sizes(long, group="_fit")
-        flagged = flag_sample(long, ts, seed, F.col(key), sizes, group="_fit")
-        stats = collect_stats(flagged, d, sampled=True, group="_fit")
-        counts = {m: sum(1 for s in stats if s.group == m) for m in fits}
-        scorable = [m for m, n in counts.items() if n >= 2]
-        scores: dict[int, float | None] = {m: None for m in fits}
-        if scorable:
-            kept = [s for s in stats if s.group in scorable]
-            # The inclusive score does not ask who is in the sample.
-            scored_on = flagged if convention == "textbook" else long
-            rows_in = scored_on.where(F.col("_fit").isin(scorable))
-            in_set = membership(kept, "_fit") if convention == "textbook" else None
-            scored = score_points(rows_in, kept, convention, keep=(), in_set=in_set, group="_fit")
-            for r in scored.groupBy("_fit").agg(F.avg("silhouette").alias("silhouette")).collect():
-                scores[int(r["_fit"])] = r["silhouette"]
+        return score_labelled(labelled, fits, ts, seed, key, convention)
     finally:
         labelled.unpersist()
+
+
+def score_labelled(
+    labelled: DataFrame, fits: dict[int, Centers], ts: dict[int, float], seed: int | str, key: str, convention: str
+) -> dict[int, float]:
+    """The scores of :func:`score_clusterings` for points of :func:`label_clusterings`.
+
+    Every point is expanded to one row per clustering; sizes, moments and scores are then grouped by
+    (clustering, cluster). Clusters without points take no part. The draw u of a point is the
+    same for every clustering. A clustering whose points all fall into one cluster has no silhouette
+    and scores None.
+    """
+    d = len(next(iter(fits.values()))[0])
+    names = F.array(*[F.lit(m) for m in fits])
+    pairs = F.arrays_zip(names.alias("_fit"), F.col("_labels").alias("cluster"))
+    long = labelled.select(key, "coords", "_u", F.inline(pairs).alias("_fit", "cluster"))
+    sizes = collect_sizes(long, group="_fit")
+    flagged = flag_sample(long, ts, seed, F.col(key), sizes, group="_fit")
+    stats = collect_stats(flagged, d, sampled=True, group="_fit")
+    counts = {m: sum(1 for s in stats if s.group == m) for m in fits}
+    scorable = [m for m, n in counts.items() if n >= 2]
+    scores: dict[int, float | None] = {m: None for m in fits}
+    if scorable:
+        kept = [s for s in stats if s.group in scorable]
+        # The inclusive score does not ask who is in the sample.
+        scored_on = flagged if convention == "textbook" else long
+        rows_in = scored_on.where(F.col("_fit").isin(scorable))
+        in_set = membership(kept, "_fit") if convention == "textbook" else None
+        scored = score_points(rows_in, kept, convention, keep=(), in_set=in_set, group="_fit")
+        for r in scored.groupBy("_fit").agg(F.avg("silhouette").alias("silhouette")).collect():
+            scores[int(r["_fit"])] = r["silhouette"]
     return scores
 
 
@@ -319,7 +397,8 @@ def sweep_clusterings(
 ) -> Sweep:
     """Fit and score every k of :func:`silhouette_sweep` over persisted ``points``.
 
-    ``order`` names the columns whose first points are the start, ``key`` by default.
+    ``order`` names the columns whose first points are the start, ``key`` by default. The start
+    ``spread`` draws centers far apart (:func:`spread_centers`); a k with fewer different centers is left out.
     """
     if kstart < 2 or h < 1:
         raise ValueError("need kstart >= 2 and h >= 1")
@@ -327,11 +406,22 @@ def sweep_clusterings(
     if init == "lowest_id":
         starts = lowest_id_centers(points, ks[-1], *(order or [key]))
         fitted = lloyd_many(points, [starts[:k] for k in ks], max_iter)
+    elif init == "spread":
+        starts = spread_centers(points, ks, seed, key)
+        ks = [k for k in ks if len(starts[k]) == k]
+        if not ks:
+            raise ValueError("there are too few different points for two clusters")
+        fitted = lloyd_many(points, [[c.coords for c in starts[k]] for k in ks], max_iter)
     else:
         fitted = [mllib_centers(points, k, max_iter, seed) for k in ks]
-    fits, fitted_at = dict(zip(ks, fitted)), time.perf_counter()
-    scores = score_clusterings(points, fits, {k: sample_size / k for k in ks}, seed, key, convention)
-    return Sweep(fits, scores, round(1000 * (fitted_at - began)), round(1000 * (time.perf_counter() - fitted_at)))
+    fits = dict(zip(ks, fitted))
+    labelled = label_clusterings(points, fitted, seed, key)
+    try:
+        labelled_at = time.perf_counter()
+        scores = score_labelled(labelled, fits, {k: sample_size / k for k in ks}, seed, key, convention)
+    finally:
+        labelled.unpersist()
+    return Sweep(fits, scores, round(1000 * (labelled_at - began)), round(1000 * (time.perf_counter() - labelled_at)))
 
 
 def best_clustering(points: DataFrame, key: str = "point_id", **options) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,7 @@ import hashlib
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import kmeans, ratings, silhouette
@@ -84,25 +84,25 @@ def top_products_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clustering_silhouette_report(spark: SparkSession, base: str) -> DataFrame:
-    """Sampled and sample-only silhouettes of the clustering in the raw pickup files."""
-    report, timings = silhouette_report(point_lines.read_pickup_lines(_lines(spark, base, "pickup_lines")), T, SEED)
-    log.info("approx_silhouette took %d ms, sample_silhouette took %d ms",
-             timings["approx_silhouette_ms"], timings["sample_silhouette_ms"])
-    return report
+    """Sampled and sample-only silhouettes of the clustering in the raw pickup files, bad lines set aside."""
+    target = _target(spark, "clustering_silhouette_report", base)
+    run = loading.load_point_lines(spark, _lines(spark, base, "pickup_lines"), target, labelled=True)
+    return silhouette_report(loading.typed_points(spark, target, run, labelled=True), T, SEED)
 
 
-def silhouette_report(points: DataFrame, t: float, seed: int) -> tuple[DataFrame, dict[str, int]]:
-    """One row: n_points, n_clusters, sample_size, approx_silhouette, sample_silhouette.
+def line_key() -> Column:
+    """``file_name:line_no``, the key of a point read from a file."""
+    return F.concat_ws(":", "file_name", F.col("line_no").cast("string"))
 
-    Points are keyed ``file_name:line_no`` for the sample draw. The parsed points are
-    persisted for the passes of both scores and released at the end; the milliseconds spent on
-    each score (sampling and moments included; the sample-only score reuses the cluster sizes
-    found for the first) are returned alongside.
+
+def silhouette_report(points: DataFrame, t: float, seed: int) -> DataFrame:
+    """One row: n_points, n_clusters, sample_size, approx_silhouette, sample_silhouette, approx_ms, sample_ms.
+
+    Points are keyed by file and line for the sample draw. They are persisted for the passes of both
+    scores and released at the end. The time of a score includes sampling and moments; the cluster sizes
+    found for the first also serve the second.
     """
-    keyed = persist_for_reuse(
-        points.select(F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("key"), "coords", "cluster"),
-        ["key", "coords", "cluster"],
-    )
+    keyed = persist_for_reuse(points.select(line_key().alias("key"), "coords", "cluster"), ["key", "coords", "cluster"])
     try:
         started = time.perf_counter()
         sizes = collect_sizes(keyed)
@@ -113,31 +113,35 @@ def silhouette_report(points: DataFrame, t: float, seed: int) -> tuple[DataFrame
         sample_ms = int((time.perf_counter() - started) * 1000)
     finally:
         keyed.unpersist()
-    row = (sum(sizes.values()), len(sizes), int(sample["sample_size"]), approx, sample["silhouette"])
-    schema = "n_points bigint, n_clusters bigint, sample_size bigint, approx_silhouette double, sample_silhouette double"
-    report = points.sparkSession.createDataFrame([row], schema)
-    return report, {"approx_silhouette_ms": approx_ms, "sample_silhouette_ms": sample_ms}
+    row = (sum(sizes.values()), len(sizes), int(sample["sample_size"]), approx, sample["silhouette"], approx_ms, sample_ms)
+    schema = (
+        "n_points bigint, n_clusters bigint, sample_size bigint, approx_silhouette double, sample_silhouette double, "
+        "approx_ms bigint, sample_ms bigint"
+    )
+    return points.sparkSession.createDataFrame([row], schema)
 
 
 def point_file_sweep_report(spark: SparkSession, base: str) -> DataFrame:
-    """Fit and score k = 2 to 11 straight from the raw scatter files, with the time each step took."""
-    report, reading_ms = sweep_report(point_lines.read_scatter_lines(_lines(spark, base, "scatter_lines")))
-    log.info("reading the points took %d ms", reading_ms)
-    return report
+    """Fit and score k = 2 to 11 straight from the raw scatter files, with the time each step took.
 
+    Bad lines are set aside with a reason, and the time spent reading is logged.
+    """
+    began = time.perf_counter()
+    target = _target(spark, "point_file_sweep_report", base)
+    run = loading.load_point_lines(spark, _lines(spark, base, "scatter_lines"), target)
+    log.info("reading the points took %d ms", 1000 * (time.perf_counter() - began))
+    return sweep_report(loading.typed_points(spark, target, run))
 
-def sweep_report(points: DataFrame, **options) -> tuple[DataFrame, int]:
-    """One row per k: k, n_points, silhouette, is_best, clustering_ms, silhouette_ms; and the reading time.
+
+def sweep_report(points: DataFrame, **options) -> DataFrame:
+    """One row per k: k, n_points, silhouette, is_best, clustering_ms (fit and label) and silhouette_ms.
 
     The first points by file and line are the start. All k share their passes over the points, so
-    the time of a step is divided evenly among them; labelling counts with the scoring, whose
-    first pass does it.
+    the time of a step is divided evenly among them.
     """
-    began = time.perf_counter()
-    key = F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("key")
-    keyed = persist_for_reuse(points.select("*", key), ["key", "coords", "file_name", "line_no"])
+    keyed = persist_for_reuse(points.select("*", line_key().alias("key")), ["key", "coords", "file_name", "line_no"])
     try:
-        n_points, reading_ms = keyed.count(), int((time.perf_counter() - began) * 1000)
+        n_points = keyed.count()
         sweep = kmeans.sweep_clusterings(keyed, seed=SEED, key="key", order=["file_name", "line_no"], **options)
     finally:
         keyed.unpersist()
@@ -147,7 +151,7 @@ def sweep_report(points: DataFrame, **options) -> tuple[DataFrame, int]:
         for i, (k, score) in enumerate(sweep.scores.items())
     ]
     schema = "k int, n_points bigint, silhouette double, is_best boolean, clustering_ms bigint, silhouette_ms bigint"
-    return points.sparkSession.createDataFrame(rows, schema), reading_ms
+    return points.sparkSession.createDataFrame(rows, schema)
 
 
 def _target(spark: SparkSession, job: str, base: str) -> str:

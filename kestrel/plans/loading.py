@@ -20,6 +20,7 @@ REVIEW_LINES_SCHEMA = (
     "ts bigint, line string, reason string, kind string"
 )
 POINT_LINES_SCHEMA = "file_name string, line_no bigint, coords array<double>, line string, reason string, kind string"
+LABELLED_LINES_SCHEMA = f"cluster int, {POINT_LINES_SCHEMA}"
 
 
 def _kind() -> F.Column:
@@ -37,16 +38,18 @@ def load_review_lines(spark: SparkSession, lines: DataFrame, target: str) -> str
     return publish(spark, target, {"lines": out}, partition_by={"lines": ["kind"]})
 
 
-def load_point_lines(spark: SparkSession, lines: DataFrame, target: str, partitions: int | None = None) -> str:
-    """Parse unlabelled point lines and write them below ``target``; the run id.
+def load_point_lines(
+    spark: SparkSession, lines: DataFrame, target: str, partitions: int | None = None, labelled: bool = False
+) -> str:
+    """Parse point lines and write points and quarantined lines below ``target``; the run id.
 
     ``partitions`` spreads the typed points evenly over that many files (by a hash of the line
     key), so later jobs that reuse them, such as a k sweep, start from even partitions.
     """
-    numbered = numbered_point_lines(lines, labelled=False)
+    numbered = numbered_point_lines(lines, labelled)
     out = numbered.select(
         "file_name", "line_no",
-        F.when(F.col("reason").isNull(), F.col("coords")).alias("coords"),
+        *[F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in ("coords", "cluster")[: 1 + labelled]],
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
         "reason", _kind().alias("kind"),
     )
@@ -69,7 +72,7 @@ def quarantined_lines(spark: SparkSession, target: str, schema: str = REVIEW_LIN
     return rows.where(F.col("kind") == "quarantine").select("file_name", "line_no", "line", "reason")
 
 
-def typed_points(spark: SparkSession, target: str, run: str | None = None) -> DataFrame:
+def typed_points(spark: SparkSession, target: str, run: str | None = None, labelled: bool = False) -> DataFrame:
     """The typed points of the newest published load below ``target``."""
-    rows = read_published(spark, target, "lines", POINT_LINES_SCHEMA, run)
-    return rows.where(F.col("kind") == "typed").select("file_name", "line_no", "coords")
+    rows = read_published(spark, target, "lines", LABELLED_LINES_SCHEMA if labelled else POINT_LINES_SCHEMA, run)
+    return rows.where(F.col("kind") == "typed").select("file_name", "line_no", "coords", *["cluster"][: int(labelled)])

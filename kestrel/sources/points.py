@@ -84,10 +84,13 @@ def _with_reason(classified: DataFrame, d: int | None) -> DataFrame:
     return classified.withColumn("reason", reason).drop("_bad", "_n")
 
 
-def classify_point_lines(lines: DataFrame, labelled: bool) -> DataFrame:
-    """Raw point lines with their parsed ``coords`` (and ``cluster``) and ``reason``."""
+def classify_point_lines(lines: DataFrame, labelled: bool, d: int | None = None) -> DataFrame:
+    """Raw point lines with their parsed ``coords`` (and ``cluster``) and ``reason``.
+
+    Valid lines have ``d`` coordinates, by default as many as most parsable lines.
+    """
     classified = _classify(lines, labelled)
-    return _with_reason(classified, dominant_dimension(classified))
+    return _with_reason(classified, dominant_dimension(classified) if d is None else d)
 
 
 def numbered_point_lines(lines: DataFrame, labelled: bool) -> DataFrame:

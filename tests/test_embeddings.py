@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from kestrel.plans import clustering, feeds
+from kestrel.plans.loading import LABELLED_LINES_SCHEMA, POINT_LINES_SCHEMA, quarantined_lines
+from tests.helpers import same_rows
 from tests.test_kmeans import lloyd_numpy
 
 
@@ -42,3 +44,17 @@ def test_sweep_report_of_point_files(spark, sf001):
     assert sorted(rows) == list(range(2, 12)) and sum(r["is_best"] for r in rows.values()) == 1
     assert {r["n_points"] for r in rows.values()} == {points.count()}
     assert all(r["clustering_ms"] >= 0 and -1 <= r["silhouette"] <= 1 for r in rows.values())
+    target = feeds._target(spark, "point_file_sweep_report", sf001)
+    same_rows(quarantined_lines(spark, target, POINT_LINES_SCHEMA).collect(), feeds.quarantine_scatter_lines(spark, sf001).collect())
+
+
+def test_silhouette_report_of_point_files(spark, sf001):
+    report = feeds.clustering_silhouette_report(spark, sf001)
+    assert report.columns == [
+        "n_points", "n_clusters", "sample_size", "approx_silhouette", "sample_silhouette", "approx_ms", "sample_ms"
+    ]
+    row, points = report.first(), feeds.read_pickup_lines(spark, sf001)
+    assert (row["n_points"], row["n_clusters"]) == (points.count(), points.select("cluster").distinct().count())
+    assert row["approx_ms"] >= 0 and row["sample_ms"] >= 0
+    target = feeds._target(spark, "clustering_silhouette_report", sf001)
+    same_rows(quarantined_lines(spark, target, LABELLED_LINES_SCHEMA).collect(), feeds.quarantine_pickup_lines(spark, sf001).collect())

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 
 from kestrel.operators import ratings, words
 from kestrel.sources import reviews as review_lines
-from kestrel.streaming import product_scores, review_ingest, word_counts
+from kestrel.streaming import product_scores, profile_labels, review_ingest, word_counts
 from tests.helpers import same_rows
 
 
@@ -110,3 +110,28 @@ def test_registered_word_count_stream_matches_reference_sql(spark, sf001, duck):
     for _ in range(2):
         got = streams.streaming_word_counts(spark, sf001).collect()
     same_rows(got, duck.execute(words.WORD_COUNTS_SQL).fetchall())
+
+
+def drop_profiles(folder, number, rows):
+    names = ["line_id", "file_name", "line"]
+    pq.write_table(pa.table({n: [r[i] for r in rows] for i, n in enumerate(names)}), f"{folder}/part-{number}.parquet")
+
+
+def test_profile_labels_are_the_same_when_stopped_between_files(spark, scratch):
+    """Made-up profiles of 3 hours, with bad lines; the later files hold values that would move the centers."""
+    files = [[(f * 100 + i, f"p{f}", f"{i % 4 * 10 + f} {i % 3} {i}") for i in range(20)] + [(f * 100 + 50, f"p{f}", "1 2")] for f in range(4)]
+    results = []
+    for name, stops in (("whole", [4]), ("stopped", [1, 3, 3, 4])):
+        source, target = f"{scratch}/{name}/in", f"{scratch}/{name}/out"
+        os.makedirs(source)
+        arrived = 0
+        for upto in stops:
+            for f in range(arrived, upto):
+                drop_profiles(source, f, files[f])
+            arrived = upto
+            profile_labels.start_profile_labels(
+                spark, source, target, f"{scratch}/{name}/ck", k=3, files_per_batch=1 if name == "stopped" else None
+            ).awaitTermination()
+        results.append(sorted(map(tuple, profile_labels.labelled_profiles(spark, target).collect())))
+        assert sorted(r["line_id"] for r in profile_labels.profile_quarantine(spark, target).collect()) == [50, 150, 250, 350]
+    assert results[0] == results[1] and [r[0] for r in results[0]] == [r[0] for rows in files for r in rows[:-1]]
