@@ -142,20 +142,14 @@ def read_text_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataF
         relative_name(root).alias("file_name"),
         F.col("value").alias("line"),
         F.col("_metadata.file_block_start").alias("_src"),
-        F.monotonically_increasing_id().alias("_row"),
     )
-    return number_lines(lines, chunk_rows=_WHOLE_SPLIT).select("file_name", "line_no", "line")
+    return number_split_lines(lines)
 
 
-def split_file_lines(files: DataFrame, root: str) -> DataFrame:
-    """Split the rows of a stream of whole files (``value``) into numbered lines.
-
-    A stream can't number lines across rows, so here each file is one row, read by one task.
-    """
-    text = F.regexp_replace("value", r"\n\z", "")
-    return files.select(
-        relative_name(root).alias("file_name"), F.posexplode(F.split(text, "\n", -1)).alias("_pos", "line")
-    ).select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+def number_split_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of whole text files, given where the split that each was read from starts (``_src``)."""
+    placed = lines.withColumn("_row", F.monotonically_increasing_id())
+    return number_lines(placed, chunk_rows=_WHOLE_SPLIT).select("file_name", "line_no", "line")
 
 
 def relative_name(root: str) -> Column:

@@ -1,133 +1,56 @@
 """Product scores maintained while reviews arrive as a stream of files.
 
-A new review changes its reviewer's mean, and with it the normalized rating of every earlier
-review by that reviewer, so scores cannot be updated from the new rows alone. The job keeps
-small summaries as state instead, split into buckets by reviewer:
-
-* per (product, user): the user's highest rating of the product;
-* per user: the sum and count of their ratings;
-* per (bucket, product): the largest ``best rating - user mean`` over the bucket's users.
-
-A product's score is the largest of its bucket maxima, which equals the largest normalized
-rating over its reviews. Each micro-batch reads and rewrites only the buckets its reviewers fall
-into (the tables keep the bucket as a column, sorted within each file, so reading a few
-buckets skips the rest), recomputes their maxima, and takes the scores over all bucket maxima. Every run writes a
-fresh folder and a manifest naming, for each bucket, the run that holds its current version; it
-is then published write-once, tagged with the batch number. A replayed batch starts from the
-state of the batches before it, so a restart never counts a review twice. Reviewers with very
-many reviews are spread over several join keys when pairs meet user sums.
+A new review changes its reviewer's mean, and with it the normalized rating of every earlier review by that
+reviewer, so scores cannot be updated from the new rows alone. The job keeps what they follow from:
+
+* per product and reviewer: the reviewer's highest rating of the product;
+* per reviewer: the sum and number of their ratings.
+
+Each micro-batch writes only the products and reviewers in it (see :mod:`kestrel.streaming.deltas`). A product's
+score is the largest ``highest rating - reviewer's mean``, taken when scores are asked for. Reviewers with very
+many products are spread over several join keys.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.operators.ratings import HOT_USER_ROWS, hot_users
+from kestrel.operators.ratings import HOT_USER_ROWS, hot_users, rated_reviews
 from kestrel.operators.salting import salted_join
-from kestrel.session import new_run_id
-from kestrel.sinks import latest_run, publish_run, read_published
+from kestrel.session import shared_dir
+from kestrel.sinks import publish, read_published
+from kestrel.streaming.deltas import FAN_IN, DeltaTable, commit_batch, read_current
 
 REVIEW_SCHEMA = (
     "review_id bigint, product_id string, user_id string, rating double, ts bigint, loaded_at timestamp"
 )
-PAIRS_SCHEMA = "product_id string, user_id string, best double, bucket int"
-USERS_SCHEMA = "user_id string, total double, n bigint, bucket int"
-MAXIMA_SCHEMA = "product_id string, best_norm double, bucket int"
-MANIFEST_SCHEMA = "bucket int, run string"
 SCORES_SCHEMA = "product_id string, max_norm_rating double"
 
-# The number of reviewer buckets the state is split into.
-BUCKETS = 16
-
-
-def _prefix(batch_id: int) -> str:
-    return f"b{batch_id:012d}-"
-
-
-def _read_buckets(spark: SparkSession, target: str, name: str, schema: str, owners: dict[int, str]) -> DataFrame:
-    """The current rows of table ``name`` for the buckets in ``owners`` (bucket -> run)."""
-    by_run: dict[str, list[int]] = {}
-    for bucket, run in owners.items():
-        by_run.setdefault(run, []).append(bucket)
-    parts = [
-        spark.read.schema(schema).parquet(f"{target}/{run}/{name}").where(F.col("bucket").isin(buckets))
-        for run, buckets in sorted(by_run.items())
-    ]
-    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
-
-
-def fold_batch(spark: SparkSession, reviews: DataFrame, batch_id: int, target: str, buckets: int = BUCKETS) -> str:
-    """Fold one batch of reviews into the state below ``target`` and publish the new scores."""
-    target = target.rstrip("/")
-    rated = reviews.where(F.col("rating").isNotNull()).withColumn(
-        "bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
-    )
-    new_pairs = rated.groupBy("bucket", "product_id", "user_id").agg(F.max("rating").alias("best"))
-    new_users = rated.groupBy("bucket", "user_id").agg(F.sum("rating").alias("total"), F.count(F.lit(1)).alias("n"))
-    touched = sorted(int(r["bucket"]) for r in new_users.select("bucket").distinct().collect())
-
-    previous = latest_run(spark, target, below=_prefix(batch_id))
-    owners: dict[int, str] = {}
-    if previous is not None:
-        owners = {int(r["bucket"]): r["run"] for r in read_published(spark, target, "manifest", MANIFEST_SCHEMA, previous).collect()}
-    carried = {b: owners[b] for b in touched if b in owners}
-    pairs = (
-        _read_buckets(spark, target, "pairs", PAIRS_SCHEMA, carried)
-        .unionByName(new_pairs)
-        .groupBy("bucket", "product_id", "user_id")
-        .agg(F.max("best").alias("best"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    users = (
-        _read_buckets(spark, target, "users", USERS_SCHEMA, carried)
-        .unionByName(new_users)
-        .groupBy("bucket", "user_id")
-        .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        return _write_run(spark, target, batch_id, pairs, users, owners, touched)
-    finally:
-        pairs.unpersist()
-        users.unpersist()
-
-
-def _write_run(
-    spark: SparkSession,
-    target: str,
-    batch_id: int,
-    pairs: DataFrame,
-    users: DataFrame,
-    owners: dict[int, str],
-    touched: list[int],
-) -> str:
-    """Write the touched buckets, the manifest and the scores as a new run, and publish it."""
-    hot = hot_users(users, HOT_USER_ROWS, count="n")
-    maxima = (
-        salted_join(pairs, users.drop("bucket"), "user_id", hot)
-        .groupBy("bucket", "product_id")
-        .agg(F.max(F.col("best") - F.col("total") / F.col("n")).alias("best_norm"))
-    )
-
-    run = _prefix(batch_id) + new_run_id()
-    for name, table in (("pairs", pairs), ("users", users), ("maxima", maxima)):
-        # Rows are sorted by bucket within each file, so a later read of a few buckets skips
-        # the other buckets' row groups by their statistics.
-        table.sortWithinPartitions("bucket").write.mode("errorifexists").parquet(f"{target}/{run}/{name}")
-    owners.update({b: run for b in touched})
-    manifest = spark.createDataFrame(sorted(owners.items()), MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{target}/{run}/manifest")
-    scores = _read_buckets(spark, target, "maxima", MAXIMA_SCHEMA, owners).groupBy("product_id").agg(
-        F.max("best_norm").alias("max_norm_rating")
-    )
-    scores.write.mode("errorifexists").parquet(f"{target}/{run}/scores")
-    publish_run(spark, target, run)
-    return run
+
+def _best(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("product_id", "user_id").agg(F.max("best").alias("best"))
+
+
+def _sums(users: DataFrame) -> DataFrame:
+    return users.groupBy("user_id").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+
+
+TABLES = {
+    "pairs": DeltaTable("product_id string, user_id string, best double", _best),
+    "users": DeltaTable("user_id string, total double, n bigint", _sums),
+}
+
+
+def fold_batch(spark: SparkSession, reviews: DataFrame, batch_id: int, target: str, fan_in: int = FAN_IN) -> None:
+    """Add one batch of reviews to the state below ``target``."""
+    rated = rated_reviews(reviews)
+    changes = {
+        "pairs": _best(rated.withColumnRenamed("rating", "best")),
+        "users": _sums(rated.select("user_id", F.col("rating").alias("total"), F.lit(1).cast("bigint").alias("n"))),
+    }
+    commit_batch(spark, target, batch_id, TABLES, changes, fan_in)
 
 
 def start_product_scores(
@@ -137,20 +60,28 @@ def start_product_scores(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-    buckets: int = BUCKETS,
+    fan_in: int = FAN_IN,
 ) -> StreamingQuery:
     """Maintain product scores from the Parquet review files arriving at ``source``."""
     reader = spark.readStream.schema(REVIEW_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    reviews = reader.parquet(source).select("product_id", "user_id", "rating")
-    writer = reviews.writeStream.foreachBatch(
-        lambda batch, batch_id: fold_batch(batch.sparkSession, batch, batch_id, target, buckets)
+    writer = reader.parquet(source).select("product_id", "user_id", "rating").writeStream.foreachBatch(
+        lambda batch, batch_id: fold_batch(batch.sparkSession, batch, batch_id, target, fan_in)
     ).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def current_product_scores(spark: SparkSession, target: str) -> DataFrame:
-    """The newest published scores: ``product_id``, ``max_norm_rating``."""
-    return read_published(spark, target, "scores", SCORES_SCHEMA)
+    """The scores of all reviews so far: ``product_id``, ``max_norm_rating``."""
+    state = read_current(spark, target, TABLES)
+    shared_dir(spark)
+    users = state["users"].checkpoint()
+    joined = salted_join(state["pairs"], users, "user_id", hot_users(users, HOT_USER_ROWS, count="n"))
+    return joined.groupBy("product_id").agg(F.max(F.col("best") - F.col("total") / F.col("n")).alias("max_norm_rating"))
+
+
+def write_product_scores(spark: SparkSession, target: str) -> DataFrame:
+    """Write the current scores to a table of their own, and read it back."""
+    run = publish(spark, f"{target}/scores", {"scores": current_product_scores(spark, target)})
+    return read_published(spark, f"{target}/scores", "scores", SCORES_SCHEMA, run)

@@ -1,10 +1,7 @@
 """Running word counts over documents that arrive as a stream of files.
 
-The counts are a streaming aggregation whose state lives in the checkpoint, so a stopped job
-resumes where it left off and never counts a file twice. After every micro-batch the complete
-current counts are published as a new write-once snapshot (see :mod:`kestrel.sinks`); readers
-take the newest. A replayed micro-batch publishes again under its own batch number, which is
-harmless because a snapshot holds whole counts, not increments.
+Each micro-batch counts its own words and writes these counts alone (see :mod:`kestrel.streaming.deltas`);
+readers add them up. A stopped job resumes from its checkpoint and never counts a file twice.
 """
 
 from __future__ import annotations
@@ -14,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.operators.words import words
-from kestrel.sinks import publish, read_published
+from kestrel.streaming.deltas import FAN_IN, DeltaTable, commit_batch, read_current
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string"
+TABLES = {"counts": DeltaTable("word string, n bigint", lambda counts: counts.groupBy("word").agg(F.sum("n").alias("n")))}
 
 
 def start_word_counts(
@@ -26,6 +24,7 @@ def start_word_counts(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    fan_in: int = FAN_IN,
 ) -> StreamingQuery:
     """Count words of the Parquet document files arriving at ``source`` into ``target``.
 
@@ -34,21 +33,16 @@ def start_word_counts(
     reader = spark.readStream.schema(DOCUMENT_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    docs = reader.parquet(source).select("doc_id", "text")
-    counts = words(docs).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
-    def publish_snapshot(batch: DataFrame, batch_id: int) -> None:
-        publish(batch.sparkSession, target, {"counts": batch}, prefix=f"b{batch_id:012d}-")
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = words(batch).groupBy("word").agg(F.count("*").alias("n"))
+        commit_batch(batch.sparkSession, target, batch_id, TABLES, {"counts": counts}, fan_in)
 
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(publish_snapshot)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    writer = reader.parquet(source).select("doc_id", "text").writeStream.foreachBatch(count)
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def current_word_counts(spark: SparkSession, target: str) -> DataFrame:
-    """The newest published counts: ``word``, ``n``."""
-    return read_published(spark, target, "counts", "word string, n bigint")
+    """The counts of all documents so far: ``word``, ``n``."""
+    return read_current(spark, target, TABLES)["counts"]

@@ -2,10 +2,12 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from kestrel.operators import ratings, words
 from kestrel.sources import reviews as review_lines
-from kestrel.streaming import product_scores, profile_labels, review_ingest, word_counts
+from kestrel.sinks import last_of
+from kestrel.streaming import deltas, product_scores, profile_labels, review_ingest, word_counts
 from tests.helpers import same_rows
 
 
@@ -88,20 +90,52 @@ def test_ingest_lands_every_line_once_across_restarts(spark, scratch):
     assert bad == [("reviews/a.csv", 2), ("reviews/b.csv", 1)]
 
 
-def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
-    target = f"{scratch}/out"
+def test_a_batch_writes_only_what_it_changes(spark, scratch):
+    """30 batches of one review each: every row is written once, and merged about once per level of 3."""
     schema = "product_id string, user_id string, rating double"
-    users = [f"u{i}" for i in range(40)]
-    first = spark.createDataFrame([(f"p{i % 7}", u, float(i % 5 + 1)) for i, u in enumerate(users)], schema)
-    product_scores.fold_batch(spark, first, 0, target, buckets=16)
-    second = spark.createDataFrame([("p1", "u3", 1.0), ("p9", "u3", 5.0)], schema)
-    run = product_scores.fold_batch(spark, second, 1, target, buckets=16)
-    written = {r["bucket"] for r in spark.read.parquet(f"{target}/{run}/pairs").select("bucket").distinct().collect()}
-    assert len(written) == 1
-    reviews = spark.createDataFrame(
-        [(f"p{i % 7}", u, float(i % 5 + 1)) for i, u in enumerate(users)] + [("p1", "u3", 1.0), ("p9", "u3", 5.0)], schema
-    )
-    same_rows(product_scores.current_product_scores(spark, target).collect(), ratings.max_normalized_ratings(reviews).collect())
+    rows = [(f"p{i % 7}", f"u{i % 4}", float(i % 5 + 1)) for i in range(30)]
+    for i, row in enumerate(rows):
+        product_scores.fold_batch(spark, spark.createDataFrame([row], schema), i, scratch, fan_in=3)
+    written = spark.read.parquet(f"{scratch}/parts/*/pairs").count()
+    assert written <= len(rows) * 4
+    assert len(deltas.live_parts(spark, scratch, 29)) <= 2 * 4
+    reviews = spark.createDataFrame(rows, schema)
+    same_rows(product_scores.current_product_scores(spark, scratch).collect(), ratings.max_normalized_ratings(reviews).collect())
+    with pytest.raises(ValueError, match="never committed"):
+        product_scores.fold_batch(spark, reviews, 40, scratch)
+
+
+def test_newest_run_is_found_among_many():
+    for n in (0, 1, 2, 5, 8, 1000, 4097):
+        asked = []
+        assert last_of(lambda i: asked.append(i) or (i if i < n else None)) == ((n - 1, n - 1) if n else (-1, None))
+        assert len(asked) <= 2 * n.bit_length() + 2
+
+
+def test_a_large_text_file_is_split_and_numbered(spark, scratch):
+    """Made-up review lines, more than one split of the file holds."""
+    os.makedirs(f"{scratch}/in/reviews")
+    lines = [f"Q{i},R{i % 9},{i % 5}.0,{i}" if i % 10 else "bad" for i in range(20_000)]
+    with open(f"{scratch}/in/reviews/a.csv", "w") as out:
+        out.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        review_ingest.start_review_ingest(spark, f"{scratch}/in", "*/*", f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = {r["line_no"]: r["product_id"] for r in review_ingest.ingested_reviews(spark, f"{scratch}/out").collect()}
+    assert found == {i + 1: f"Q{i}" for i in range(20_000) if i % 10}
+    assert review_ingest.ingest_quarantine(spark, f"{scratch}/out").count() == 2_000
+
+
+def test_word_counts_notice_a_rewritten_table(spark, scratch):
+    from kestrel.plans import streams
+
+    for mode, texts in (("overwrite", ["a b"]), ("append", ["b"]), ("overwrite", ["c"])):
+        docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id bigint, text string")
+        docs.write.mode(mode).parquet(f"{scratch}/corpus_lines.parquet")
+        want = words.word_counts(spark.read.parquet(f"{scratch}/corpus_lines.parquet")).collect()
+        same_rows(streams.streaming_word_counts(spark, scratch).collect(), want)
 
 
 def test_registered_word_count_stream_matches_reference_sql(spark, sf001, duck):
