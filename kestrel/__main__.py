@@ -13,9 +13,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from kestrel.plans import clustering, corpus, feeds, groups, reviews, streams
+from kestrel.plans import clustering, corpus, deliveries, feeds, groups, reviews, streams
 
-_MODULES = (reviews, corpus, clustering, groups, feeds, streams)
+_MODULES = (reviews, corpus, clustering, groups, feeds, deliveries, streams)
 
 
 def jobs() -> dict:

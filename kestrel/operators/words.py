@@ -12,10 +12,14 @@ count the groups, which Spark also runs in two phases.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.operators.salting import salted_aggregate
+from kestrel.operators.salting import salted_aggregate, salted_join
+from kestrel.session import shared_dir
+
+# A word in more documents than this is joined over several keys, one per this many documents.
+HOT_WORD_ROWS = 1_000_000
 
 
 def split_words(text: str = "text"):
@@ -65,6 +69,28 @@ def salted_word_counts(docs: DataFrame, buckets: int = 8, drop_empty: bool = Fal
     )
 
 
+def document_keywords(docs: DataFrame, n: int = 10, hot_rows: int = HOT_WORD_ROWS) -> DataFrame:
+    """The ``n`` words that set each document apart most: ``doc_id``, ``rank``, ``word`` and ``weight``.
+
+    The weight of a word is its occurrences in the document times ln(N / df), with N the number of all
+    documents and df of those that contain it. Weights that agree to about 9 digits are ties, which go to the
+    smaller word in code point order. The empty word is left out. A document with fewer words lists them all.
+
+    A word that more than ``hot_rows`` documents contain is joined over several keys, and every task ranks its
+    own rows first, so that only candidates for a document's list are shuffled to it.
+    """
+    shared_dir(docs.sparkSession)
+    terms = term_counts(docs, drop_empty=True)
+    spread = terms.groupBy("word").agg(F.count("*").alias("df")).checkpoint()
+    hot = spread.where(F.col("df") > hot_rows).select("word", F.ceil(F.col("df") / hot_rows).cast("int").alias("_salts"))
+    weight = F.col("n") * F.log(F.lit(float(docs.count())) / F.col("df"))
+    weighted = salted_join(terms, spread, "word", hot, ["doc_id"]).select("doc_id", "word", weight.alias("weight"))
+    # The logarithm of a weight turns its relative precision into decimals; a weight of 0 has none and comes last.
+    order = Window.partitionBy("doc_id").orderBy(F.round(F.ln("weight"), 9).desc_nulls_last(), "word")
+    ranked = weighted.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= n).select("doc_id", "rank", "word", "weight")
+
+
 def vocabulary_size(docs: DataFrame, drop_empty: bool = False) -> DataFrame:
     """One row: ``vocabulary``, the exact number of distinct words."""
     return words(docs, drop_empty).agg(F.count_distinct("word").alias("vocabulary"))
@@ -134,3 +160,14 @@ SELECT (SELECT count(*) FROM corpus_lines)::BIGINT AS n_documents,
        avg(length(word))::DOUBLE AS average_word_length
 FROM (SELECT DISTINCT word FROM ({_WORDS_SQL}))
 """
+
+DOCUMENT_KEYWORDS_SQL = """
+WITH t AS (SELECT doc_id, word, count(*) AS n
+           FROM (SELECT doc_id, unnest(string_split(text, ' ')) AS word FROM corpus_lines) WHERE word <> '' GROUP BY ALL),
+d AS (SELECT word, count(*) AS df FROM t GROUP BY word),
+w AS (SELECT doc_id, word, n * ln((SELECT count(*) FROM corpus_lines)::DOUBLE / df) AS weight FROM t JOIN d USING (word)),
+r AS (SELECT *, row_number() OVER (
+        PARTITION BY doc_id ORDER BY CASE WHEN weight > 0 THEN round(ln(weight), 9) END DESC NULLS LAST, word) AS rank
+      FROM w)
+SELECT doc_id, rank::INTEGER AS rank, word, weight FROM r WHERE rank <= 10
+"""

@@ -60,3 +60,8 @@ def average_word_length_without_empty(spark: SparkSession, base: str) -> DataFra
 def word_statistics_report(spark: SparkSession, base: str) -> DataFrame:
     """Documents, vocabulary and mean distinct-word length, in one pass."""
     return words.word_statistics(_docs(spark, base))
+
+
+def document_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: the 10 words that set it apart most from the rest of the corpus."""
+    return words.document_keywords(_docs(spark, base))

@@ -61,6 +61,7 @@ def test_salted_equals_plain(spark, f2):
         (corpus.document_count, words.DOCUMENT_COUNT_SQL),
         (corpus.term_counts, words.TERM_COUNTS_SQL),
         (corpus.word_counts, words.WORD_COUNTS_SQL),
+        (corpus.document_keywords, words.DOCUMENT_KEYWORDS_SQL),
         (corpus.salted_word_counts, words.WORD_COUNTS_SQL),
         (corpus.vocabulary_size, words.VOCABULARY_SIZE_SQL),
         (corpus.average_word_length, words.AVERAGE_WORD_LENGTH_SQL),
