@@ -34,6 +34,9 @@ START, END = "\x02", "\x03"
 #: Distinct words that a task counts before it hands them on.
 COUNTED_AT_ONCE = 200_000
 
+# Base and modulus of the running digests.
+_BASE, _PRIME = 1_000_003, 2**61 - 1
+
 _RUNS = re.compile("[A-Za-zÀ-ÿ]+")
 _LOWER = {i: i + 32 for i in range(ord("A"), ord("Z") + 1)}
 
@@ -90,29 +93,36 @@ def frequent_grams(words: DataFrame) -> set[str]:
     return {r["gram"] for r in counts.where(F.col("n") > least).select("gram").collect()}
 
 
-def untouched(word: str, frequent: set[str]) -> list[tuple[str, bool]]:
+def untouched(word: str, frequent: set[str]) -> tuple[list[int], list[bool]]:
     """The grams that each single edit of ``word`` leaves alone, merged into one key per place of the edit.
 
-    The flag tells edits of a code point (replaced or left out) from those between two (one put in).
+    The flags tell edits of a code point (replaced or left out) from those between two (one put in). A key is a
+    digest of the place and of the parts that the grams spell out, taken from running digests of the word, so a
+    word of any length takes time and memory in proportion to it. Digests that agree by chance are sorted out later.
     """
-    marked, keys = START + word + END, []
-    size = len(marked)
+    marked = START + word + END
+    size, before, after = len(marked), [0], [0]
+    for code in map(ord, marked):
+        before.append((before[-1] * _BASE + code) % _PRIME)
+    for code in map(ord, reversed(marked)):
+        after.append((after[-1] * _BASE + code) % _PRIME)
     ends = []
     for start in range(size - 1):
         end = start + SHORTEST
         while end < size and end - start < LONGEST and marked[start:end] in frequent:
             end += 1
         ends.append(end)
-    known = upto = 0
+    keys, edited, known, upto = [], [], 0, 0
     for place in range(1, size):
         while known < len(ends) and ends[known] <= place:
             upto = max(upto, ends[known])
             known += 1
-        before = f"{place}{START}{marked[:upto]}{START}"
-        keys.append((before + marked[place:], False))
+        keys.append(hash((place, upto, before[upto], after[size - place])))
+        edited.append(False)
         if place < size - 1:
-            keys.append((before + marked[place + 1:], True))
-    return keys
+            keys.append(hash((place, upto, before[upto], after[size - place - 1])))
+            edited.append(True)
+    return keys, edited
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -126,19 +136,17 @@ def near_words(words: DataFrame) -> DataFrame:
         for batch in batches:
             for part in (batch.slice(i, 2_000) for i in range(0, len(batch), 2_000)):
                 listed = [untouched(word, frequent) for word in part.column(0).to_pylist()]
-                own = pa.array([i for i, keys in enumerate(listed) for _ in keys], pa.int32())
-                keys, edits = zip(*[key for keys in listed for key in keys])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), pa.array(edits), part.column(0).take(own), part.column(1).take(own)],
-                    ["grams", "edited", "word", "n"],
-                )
-
-    lists = words.select("word", "n").mapInArrow(index, "grams string, edited boolean, word string, n bigint")
-    lists = lists.select(F.xxhash64("grams").alias("grams"), "edited", "word", "n")
+                own = pa.array([i for i, (keys, _) in enumerate(listed) for _ in keys], pa.int32())
+                grams = pa.array([key for keys, _ in listed for key in keys], pa.int64())
+                edited = pa.array([edit for _, edits in listed for edit in edits], pa.bool_())
+                columns = [grams, edited, part.column(0).take(own), part.column(1).take(own)]
+                yield pa.RecordBatch.from_arrays(columns, ["grams", "edited", "word", "n"])
+
+    lists = words.select("word", "n").mapInArrow(index, "grams bigint, edited boolean, word string, n bigint")
     a, b = lists.alias("a"), lists.alias("b")
     merged = a.join(b, (F.col("a.grams") == F.col("b.grams")) & (F.col("a.word") < F.col("b.word")))
     candidates = merged.where("a.edited or b.edited").select("a.word", "a.n", F.col("b.word").alias("near"), F.col("b.n").alias("near_n"))
-    pairs = candidates.where(F.levenshtein("word", "near", 1) == 1).distinct()
+    pairs = candidates.distinct().where(F.levenshtein("word", "near", 1) == 1)
     both = F.array(
         F.struct("word", "n", "near", "near_n"),
         F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")),
