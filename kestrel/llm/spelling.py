@@ -9,7 +9,7 @@ One edit affects only the grams that read over its place. Two near words therefo
 end before it and all that start after it. Merging the lists of all these grams is one join: the grams
 before the edit spell out the beginning of the word up to the last one's end, those after it the rest,
 and both together are the key. All words under a key differ in the few code points left open, so a list is
-bounded by the alphabet, not by the vocabulary. Candidates are then verified by their edit distance.
+bounded by the alphabet, not by the vocabulary. Candidates are then verified in full.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_, eq
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -93,10 +95,11 @@ def frequent_grams(words: DataFrame) -> set[str]:
     return {r["gram"] for r in counts.where(F.col("n") > least).select("gram").collect()}
 
 
-def untouched(word: str, frequent: set[str]) -> tuple[list[int], list[bool]]:
+def untouched(word: str, frequent: set[str]) -> tuple[list[int], list[int], list[int]]:
     """The grams that each single edit of ``word`` leaves alone, merged into one key per place of the edit.
 
-    The flags tell edits of a code point (replaced or left out) from those between two (one put in). A key is a
+    Beside the keys stand the places, and the code points that the edit takes: one (replaced or left out) or none (one
+    put in before it). A key is a
     digest of the place and of the parts that the grams spell out, taken from running digests of the word, so a
     word of any length takes time and memory in proportion to it. Digests that agree by chance are sorted out later.
     """
@@ -112,17 +115,16 @@ def untouched(word: str, frequent: set[str]) -> tuple[list[int], list[bool]]:
         while end < size and end - start < LONGEST and marked[start:end] in frequent:
             end += 1
         ends.append(end)
-    keys, edited, known, upto = [], [], 0, 0
+    keys, places, taken, known, upto = [], [], [], 0, 0
     for place in range(1, size):
         while known < len(ends) and ends[known] <= place:
             upto = max(upto, ends[known])
             known += 1
-        keys.append(hash((place, upto, before[upto], after[size - place])))
-        edited.append(False)
-        if place < size - 1:
-            keys.append(hash((place, upto, before[upto], after[size - place - 1])))
-            edited.append(True)
-    return keys, edited
+        for takes in (0, 1) if place < size - 1 else (0,):
+            keys.append(hash((place, upto, before[upto], after[size - place - takes])))
+            places.append(place)
+            taken.append(takes)
+    return keys, places, taken
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -136,17 +138,23 @@ def near_words(words: DataFrame) -> DataFrame:
         for batch in batches:
             for part in (batch.slice(i, 2_000) for i in range(0, len(batch), 2_000)):
                 listed = [untouched(word, frequent) for word in part.column(0).to_pylist()]
-                own = pa.array([i for i, (keys, _) in enumerate(listed) for _ in keys], pa.int32())
-                grams = pa.array([key for keys, _ in listed for key in keys], pa.int64())
-                edited = pa.array([edit for _, edits in listed for edit in edits], pa.bool_())
-                columns = [grams, edited, part.column(0).take(own), part.column(1).take(own)]
-                yield pa.RecordBatch.from_arrays(columns, ["grams", "edited", "word", "n"])
+                own = pa.array([i for i, (keys, _, _) in enumerate(listed) for _ in keys], pa.int32())
+                grams, places, taken = ([x for columns in listed for x in columns[i]] for i in range(3))
+                columns = [pa.array(grams, pa.int64()), pa.array(places, pa.int32()), pa.array(taken, pa.int32())]
+                columns += [part.column(0).take(own), part.column(1).take(own)]
+                yield pa.RecordBatch.from_arrays(columns, ["grams", "place", "takes", "word", "n"])
 
-    lists = words.select("word", "n").mapInArrow(index, "grams bigint, edited boolean, word string, n bigint")
+    lists = words.select("word", "n").mapInArrow(index, "grams bigint, place int, takes int, word string, n bigint")
     a, b = lists.alias("a"), lists.alias("b")
     merged = a.join(b, (F.col("a.grams") == F.col("b.grams")) & (F.col("a.word") < F.col("b.word")))
-    candidates = merged.where("a.edited or b.edited").select("a.word", "a.n", F.col("b.word").alias("near"), F.col("b.n").alias("near_n"))
-    pairs = candidates.distinct().where(F.levenshtein("word", "near", 1) == 1)
+
+    def around(side: str) -> list[Column]:
+        word, place = F.col(f"{side}.word"), F.col(f"{side}.place")
+        return [place, word.substr(F.lit(1), place - 1), word.substr(place + F.col(f"{side}.takes"), F.length(word))]
+
+    # The parts before and after the edit must agree in full, so the words differ by this edit alone.
+    verified = (F.col("a.takes") + F.col("b.takes") > 0) & reduce(and_, map(eq, around("a"), around("b")))
+    pairs = merged.where(verified).select("a.word", "a.n", F.col("b.word").alias("near"), F.col("b.n").alias("near_n")).distinct()
     both = F.array(
         F.struct("word", "n", "near", "near_n"),
         F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")),
