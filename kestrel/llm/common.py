@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +52,13 @@ def usable_vector(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def as_matrix(vectors: pa.Array) -> np.ndarray:
-    """A list array of equally long vectors as rows of doubles."""
-    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+def as_matrix(vectors: pa.Array, kind: type = np.float64) -> np.ndarray:
+    """A list array of equally long vectors as rows of a matrix."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(len(vectors), -1)
+
+
+def equally_long(rows: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch | pa.Table]:
+    """``rows`` in parts whose ``vector`` column holds vectors of one length each."""
+    lengths = pc.list_value_length(rows.column("vector")).to_numpy()
+    for length in np.unique(lengths):
+        yield rows.filter(pa.array(lengths == length))

@@ -1,8 +1,10 @@
 """Approximate nearest neighbours along shifted Hilbert curves.
 
-Vectors are projected to a few random dimensions and sorted by their place on a Hilbert curve.
+Vectors are projected to a few random dimensions and ordered by their place on a Hilbert curve.
 Vectors close to each other are often, not always, close on the curve, so several curves with
-other projections and offsets are searched: on each one, a query looks at a window of neighbours.
+other projections and offsets are used. Each curve is cut into ranges of equally many rows, and a
+query looks at the ranges around its own. Its windows on all curves are merged before anything is
+measured, so that no row is compared with it twice.
 """
 
 from __future__ import annotations
@@ -15,68 +17,92 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kestrel.llm.common import as_matrix, checkpointed, usable_vector
+from kestrel.llm.common import as_matrix, checkpointed, equally_long, usable_vector
 from kestrel.llm.hilbert import hilbert_keys
 
-BLOCK = 4096
+#: Rows, and queries, compared in one task; it does not change what is found.
+BLOCK = 8192
 #: Intervals of equally many points that each projected dimension is measured in.
 STEPS = 64
+#: Ranges of a curve in a window on one side of the query.
+RANGES = 10
 
 
-def _projections(dimensions: int, curves: int, dims: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _projections(length: int, curves: int, dims: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The random directions of every curve, side by side as columns, and the curves' offsets."""
     rng = np.random.default_rng(seed)
-    planes = [np.linalg.qr(rng.normal(size=(dimensions, dims)))[0] for _ in range(curves)]
-    return np.concatenate(planes, axis=1), rng.uniform(0, 0.5, size=(curves, dims))
+    planes = [np.linalg.qr(rng.normal(size=(length, min(dims, length))))[0] for _ in range(curves)]
+    return np.concatenate(planes, axis=1), rng.uniform(0, 0.5, size=(curves, min(dims, length)))
 
 
-def _quantiles(points: DataFrame, planes: np.ndarray) -> np.ndarray:
-    """``STEPS`` + 1 quantiles of all points along each direction, about evenly spaced in rank."""
+def _quantiles(rows: DataFrame, values: str, width: int, steps: int) -> dict[int, np.ndarray]:
+    """For each ``length`` in ``rows``, ``steps`` + 1 quantiles, evenly spaced in rank, of the up to ``width`` elements of ``values``."""
+    ranks = [i / steps for i in range(steps + 1)]
+    each = [F.percentile_approx(F.get(values, F.lit(i)), ranks, 20 * steps) for i in range(width)]
+    return {length: np.array([c for c in cuts if c]) for length, *cuts in rows.groupBy("length").agg(*each).collect()}
 
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                along = as_matrix(batch.column(0)) @ planes
-                ends = pa.array(np.arange(len(along) + 1, dtype=np.int32) * along.shape[1])
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(along.ravel()))], ["along"])
 
-    along = points.select("vector").mapInArrow(project, "along array<double>")
-    ranks = [i / STEPS for i in range(STEPS + 1)]
-    found = along.agg(*[F.percentile_approx(F.col("along")[i], ranks, 20 * STEPS) for i in range(planes.shape[1])]).first()
-    return np.array([q or [0.0] * len(ranks) for q in found])
+def _with_lists(rows: pa.RecordBatch, name: str, values: np.ndarray) -> pa.RecordBatch:
+    """``rows`` with the length of their vectors and one list of ``values`` each."""
+    length = as_matrix(rows.column("vector")).shape[1]
+    ends = pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1])
+    added = [pa.array(np.full(len(rows), length, dtype=np.int32)), pa.ListArray.from_arrays(ends, pa.array(values.ravel()))]
+    return pa.RecordBatch.from_arrays([*rows.columns, *added], [*rows.schema.names, "length", name])
 
 
-def _curve_keys(planes: np.ndarray, shifts: np.ndarray, quantiles: np.ndarray):
-    """A function from vectors to their place on each curve.
+def _places(vectors: np.ndarray, planes: np.ndarray, shifts: np.ndarray, quantiles: np.ndarray) -> np.ndarray:
+    """The place of each vector (row) on each curve (column).
 
     A coordinate is the share of all points below it, so a few far points never crowd the others
     into one cell.
     """
     curves, dims = shifts.shape
-    bits, levels = 63 // dims, np.linspace(0, 0.5, quantiles.shape[1])
-
-    def keys(vectors: np.ndarray) -> list[np.ndarray]:
-        shares = np.stack([np.interp(x, q, levels) for x, q in zip((vectors @ planes).T, quantiles)], axis=1)
-        placed = [shares[:, c * dims : (c + 1) * dims] + shifts[c] for c in range(curves)]
-        return [hilbert_keys(np.clip(p * (1 << bits), 0, (1 << bits) - 1).astype(np.int64), bits) for p in placed]
+    bits, levels = 63 // max(dims, 2), np.linspace(0, 0.5, quantiles.shape[1])
+    shares = np.stack([np.interp(x, q, levels) for x, q in zip((vectors @ planes).T, quantiles)], axis=1)
+    placed = [shares[:, c * dims : (c + 1) * dims] + shifts[c] for c in range(curves)]
+    grids = [np.clip(p * (1 << bits), 0, (1 << bits) - 1).astype(np.int64) for p in placed]
+    return np.stack([hilbert_keys(g, bits).astype(np.int64) for g in grids], axis=1)
 
-    return keys
 
+def windows(places: np.ndarray, own: np.ndarray, cuts: np.ndarray, reach: int) -> Iterator[np.ndarray]:
+    """For each query, the rows that lie within ``reach`` ranges of it on any curve, each once.
 
-def _closest(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:
-    """The ``k`` points nearest to each query, itself left out, by distances of the original vectors."""
+    ``places`` and ``own`` hold the places of rows and queries, one column for each curve, and
+    ``cuts`` the borders of each curve's ranges.
+    """
+    order, spans = np.argsort(places, axis=0), []
+    for curve, borders in enumerate(cuts):
+        ordered, last = places[order[:, curve], curve], len(borders) - 1
+        low = np.searchsorted(borders, own[:, curve], side="left") - 1 - reach
+        high = np.searchsorted(borders, own[:, curve], side="right") + reach
+        first = np.where(low < 0, 0, np.searchsorted(ordered, borders[np.maximum(low, 0)], side="left"))
+        after = np.where(high > last, len(ordered), np.searchsorted(ordered, borders[np.minimum(high, last)], side="right"))
+        spans.append((first, after))
+    for query in range(len(own)):
+        seen = np.zeros(len(places), dtype=bool)
+        for curve, (first, after) in enumerate(spans):
+            seen[order[first[query] : after[query], curve]] = True
+        yield np.flatnonzero(seen)
+
+
+def _closest(queries: pa.Table, points: pa.Table, k: int, cuts: dict[int, np.ndarray], reach: dict[int, int]) -> pa.Table:
+    """The ``k`` points nearest to each query among its windows, by distances of the original vectors."""
     columns: list[list] = [[], [], []]
     if len(queries) and len(points):
         ids, vectors = points["vec_id"].to_numpy(), as_matrix(points["vector"].combine_chunks())
-        squares = (vectors**2).sum(1)
+        squares, length = (vectors**2).sum(1), vectors.shape[1]
+        places, own_places = (as_matrix(t["places"].combine_chunks(), np.int64) for t in (points, queries))
+        merged = windows(places, own_places, cuts[length], reach[length])
         own_vectors = as_matrix(queries["vector"].combine_chunks())
-        for own, vector in zip(queries["vec_id"].to_numpy(), own_vectors):
-            rough = squares - 2 * (vectors @ vector)
-            rough[ids == own] = np.inf
+        for own, vector, rows in zip(queries["vec_id"].to_numpy(), own_vectors, merged):
+            rows = rows[ids[rows] != own]
+            if not len(rows):
+                continue
+            rough = squares[rows] - 2 * (vectors[rows] @ vector)
             limit = np.partition(rough, min(k, len(rough)) - 1)[min(k, len(rough)) - 1]
             # Products round differently from differences, so near ties are measured again.
             slack = 1e-9 * (squares.max() + vector @ vector)
-            near = np.flatnonzero((rough <= limit + slack) & (ids != own))
+            near = rows[rough <= limit + slack]
             exact = np.sqrt(((vectors[near] - vector) ** 2).sum(1))
             best = np.lexsort((ids[near], exact))[:k]
             columns[0] += [own] * len(best)
@@ -92,54 +118,59 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``k`` vectors found nearest to each query by Euclidean distance.
 
-    ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` marks the queries among its rows. On
-    each of the ``curves``, a query is compared with at least ``window_share`` of all rows on either
-    side. Returns query_id, rank (from 1), vec_id and score, the distance; ties go to the smaller
-    ``vec_id``.
+    ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` marks the queries among its rows. A
+    query is compared with the rows around it on each of the ``curves``: about ``window_share`` of
+    all rows on either side, and no fewer than ``k``. Returns query_id, rank (from 1), vec_id and
+    score, the distance; ties go to the smaller ``vec_id``.
 
     Vectors that are null, zero or hold a null or non-finite component take no part, nor do rows
-    without a ``vec_id``. Rows with the query's own ``vec_id`` are never its neighbours. Of equal
-    vectors only the ``k`` + 1 smallest ids are compared, which is all that a result can hold.
+    without a ``vec_id``. Only vectors as long as the query can be its neighbours. Rows with the
+    query's own ``vec_id`` never are. Of equal vectors only the ``k`` + 1 smallest ids are compared,
+    which is all that a result can hold.
     """
     usable = vectors.where(usable_vector(F.col("embedding")) & F.col("vec_id").isNotNull())
     flagged = usable.select("vec_id", F.col("embedding").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("query"))
     copies = Window.partitionBy("vector").orderBy("vec_id")
     points = flagged.withColumn("n", F.row_number().over(copies)).where(F.col("n") <= k + 1).select("vec_id", "vector")
     both = checkpointed(points.withColumn("query", F.lit(False)).unionByName(flagged.where("query")))
-    rows, dimensions = both.agg(F.count("*"), F.max(F.size("vector"))).first()
-    planes, shifts = _projections(dimensions or 1, curves, min(dims, dimensions or 1), seed)
-    keys = _curve_keys(planes, shifts, _quantiles(both.where("not query"), planes))
+    counts = dict(both.where("not query").groupBy(F.size("vector")).count().collect())
+    planes = {length: _projections(length, curves, dims, seed) for length in counts}
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in equally_long(batch):
+                rows = as_matrix(part.column("vector"))
+                yield _with_lists(part, "along", rows @ planes[rows.shape[1]][0]).select(["length", "along"])
+
+    along = both.where("not query").select("vector").mapInArrow(project, "length int, along array<double>")
+    quantiles = _quantiles(along, "along", curves * dims, STEPS)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                for curve, places in enumerate(keys(as_matrix(batch.column("vector")))):
-                    added = [pa.array(np.full(len(batch), curve, dtype=np.int32)), pa.array(places.astype(np.int64))]
-                    yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "curve", "place"])
+            for part in equally_long(batch):
+                rows = as_matrix(part.column("vector"))
+                length = rows.shape[1]
+                yield _with_lists(part, "places", _places(rows, *planes[length], quantiles[length]))
 
     kind = both.schema["vector"].dataType.simpleString()
-    placed = both.mapInArrow(place, f"vec_id bigint, vector {kind}, query boolean, curve int, place bigint")
-    # Every curve holds all rows, so a row's rank on its curve follows from its rank among all.
-    ordered = placed.repartitionByRange("curve", "place").sortWithinPartitions("curve", "place")
-    ordered = checkpointed(ordered.select("vec_id", "vector", "query", "curve", F.monotonically_increasing_id().alias("at")))
-    part = F.shiftright("at", 33)
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = ordered.groupBy(part.alias("part")).count()
-    offsets = sizes.select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
-    rank = F.col("at").bitwiseAND((1 << 33) - 1) + F.col("offset") - F.col("curve") * F.lit(rows)
-    ranked = ordered.withColumn("part", part).join(F.broadcast(offsets), "part").withColumn("rank", rank)
-
-    reach, last = int(np.ceil(window_share * rows)), max(0, rows - 1) // BLOCK
-    block = F.floor(F.col("rank") / BLOCK).cast("int")
-    blocks = ranked.where("not query").select("vec_id", "vector", "curve", block.alias("block"))
-    touched = F.sequence(
-        F.greatest(F.lit(0), F.floor((F.col("rank") - reach) / BLOCK)).cast("int"),
-        F.least(F.lit(last), F.floor((F.col("rank") + reach) / BLOCK)).cast("int"),
-    )
-    asked = ranked.where("query").select("vec_id", "vector", "curve", F.explode(touched).alias("block"))
-    asked = asked.toDF(*asked.columns)  # fresh columns, as both sides come from one table
-    found = asked.groupBy("curve", "block").cogroup(blocks.groupBy("curve", "block")).applyInArrow(
-        lambda left, right: _closest(left, right, k), "query_id bigint, vec_id bigint, score double"
+    placed = checkpointed(both.mapInArrow(place, f"vec_id bigint, vector {kind}, query boolean, length int, places array<bigint>"))
+    ranges = int(np.ceil(RANGES / window_share))
+    cuts = _quantiles(placed.where("not query"), "places", curves, ranges)
+    reach = {length: int(np.ceil(ranges * min(1.0, max(window_share, k / n)))) for length, n in counts.items()}
+
+    # Every block of queries meets every block of rows once.
+    asked_blocks, row_blocks = (max(1, -(-n // BLOCK)) for n in (placed.where("query").count(), sum(counts.values())))
+    draw = F.xxhash64(F.lit(seed), "vec_id")
+    columns = ["vec_id", "vector", "places", "length", "asked", "held"]
+    asked = placed.where("query").withColumn("asked", F.pmod(draw, F.lit(asked_blocks))).withColumn(
+        "held", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1)))
+    ).select(*columns).toDF(*columns)  # fresh columns, as both sides come from one table
+    rows = placed.where("not query").withColumn("held", F.pmod(draw, F.lit(row_blocks)).cast("int")).withColumn(
+        "asked", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(asked_blocks - 1).cast("long")))
+    ).select(*columns)
+    keys = ["length", "asked", "held"]
+    found = asked.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInArrow(
+        lambda left, right: _closest(left, right, k, cuts, reach), "query_id bigint, vec_id bigint, score double"
     )
     merged = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")

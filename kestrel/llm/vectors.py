@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import as_matrix, checkpointed, usable_vector
+from kestrel.llm.common import as_matrix, checkpointed, equally_long, usable_vector
 from kestrel.llm.components import connected_components
 
 #: Vectors of a cell compared at once, and the most pivots; neither changes what is found.
@@ -108,7 +108,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, seed: i
     n_links (other rows linked directly), component_id (the smallest ``vec_id`` reachable by
     links, its own included) and kept, whether that is its own.
 
-    Vectors that are null, zero or hold a null or non-finite component link with nothing. Equal
+    Vectors that are null, zero or hold a null or non-finite component link with nothing, and
+    vectors of different lengths never link with each other. Equal
     vectors are compared as one and counted as many. A large cell is compared in blocks, so no
     task holds more than two blocks. The pivots come from a bounded sample (64 vectors for each of
     at most 1,024 pivots); they decide how much is compared, not what is found.
@@ -126,21 +127,27 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, seed: i
     drawn = groups.orderBy("node").limit(wanted * SAMPLED_PER_PIVOT).select("vector").toArrow()
     if not total:
         return keyed.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    pivots = choose_pivots(_units(drawn["vector"].combine_chunks()), wanted)
+    pivots = {}
+    for part in equally_long(drawn):
+        sample = _units(part["vector"].combine_chunks())
+        pivots[sample.shape[1]] = choose_pivots(sample, -(-len(sample) // SAMPLED_PER_PIVOT))
     radius = float(np.sqrt(max(0.0, 2 - 2 * min_cosine)))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                rows, cells, guests = cells_of(_units(batch.column("vector")), pivots, radius)
+            for part in equally_long(batch):
+                units = _units(part.column("vector"))
+                length = units.shape[1]
+                # A length too rare for the sample has a single cell around the origin.
+                rows, cells, guests = cells_of(units, pivots.get(length, np.zeros((1, length))), radius)
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.take(pa.array(rows)).columns, pa.array(cells.astype(np.int32)), pa.array(guests)],
-                    [*batch.schema.names, "cell", "guest"],
+                    [*part.take(pa.array(rows)).columns, pa.array(cells + length * MOST_PIVOTS), pa.array(guests)],
+                    [*part.schema.names, "cell", "guest"],
                 )
 
     kind = groups.schema["vector"].dataType.simpleString()
     spread_out = checkpointed(groups.select("node", "vector", "copies").mapInArrow(
-        spread, f"node bigint, vector {kind}, copies bigint, cell int, guest boolean"
+        spread, f"node bigint, vector {kind}, copies bigint, cell bigint, guest boolean"
     ))
     sizes = spread_out.groupBy("cell").agg(F.count("*").alias("all"), F.count_if(~F.col("guest")).alias("own"))
     blocks = sizes.select("cell", F.ceil(F.col("own") / BLOCK).alias("lefts"), F.ceil(F.col("all") / BLOCK).alias("rights"))

@@ -76,3 +76,30 @@ def test_near_duplicates_equal_brute_force(table, rows, spark, monkeypatch, bloc
         assert found[i]["kept"] == (component[i] == i)
     assert all(found[i]["n_links"] == 0 and found[i]["component_id"] == i for i in range(900, 905))
     assert vectors.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_windows_are_merged_before_anything_is_compared():
+    places = np.random.default_rng(8).integers(0, 1 << 40, size=(500, 6))
+    cuts = np.quantile(places, np.linspace(0, 1, 51), axis=0).T.astype(np.int64)
+    for query, rows in zip(places[::50], nearest.windows(places, places[::50], cuts, reach=5)):
+        assert len(rows) == len(set(rows.tolist())) <= len(places)
+        ranks = [np.abs(np.argsort(np.argsort(p)) - (p < q).sum()) for p, q in zip(places.T, query)]
+        assert {i for r in ranks for i in np.flatnonzero(r < 49)} <= set(rows.tolist())
+
+
+def test_vectors_of_different_lengths_never_meet(spark):
+    rng = np.random.default_rng(9)
+    rows = [rng.normal(size=3 if i % 3 else 5) for i in range(120)]
+    rows[60:90] = [r + rng.normal(scale=0.05, size=len(r)) for r in rows[:30]]
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>").repartition(3)
+
+    def peers(i):
+        return [j for j in range(120) if j != i and len(rows[j]) == len(rows[i])]
+
+    linked = {r["vec_id"]: r["n_links"] for r in vectors.near_duplicate_vectors(table).collect()}
+    units = [r / np.linalg.norm(r) for r in rows]
+    assert linked == {i: sum(units[i] @ units[j] >= 0.95 for j in peers(i)) for i in range(120)}
+    found = nearest.nearest_neighbours(table, F.col("vec_id") % 10 == 0, k=4, window_share=1.0).collect()
+    got = {(r["query_id"], r["rank"]): r["vec_id"] for r in found}
+    want = {i: sorted(peers(i), key=lambda j: np.linalg.norm(rows[i] - rows[j]))[:4] for i in range(0, 120, 10)}
+    assert got == {(i, rank): j for i, near in want.items() for rank, j in enumerate(near, 1)}
