@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from kestrel.llm.common import carried, checkpointed, restored, text_digest
 
@@ -121,14 +122,13 @@ def _file_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
             content = [
                 xxhash.xxh3_64_intdigest(raw[8 * i : 8 * (i + n + tail)]) for i, n in zip(starts.tolist(), counts.tolist())
             ]
-            same = [pa.array(np.full(len(starts), x, dtype=np.int64)) for x in (doc, of)]
             yield pa.RecordBatch.from_arrays([
-                *same, pa.array(anchors), pa.array(np.array(content, dtype=np.uint64).view(np.int64)),
+                pa.array([doc] * len(starts), batch.schema.field(0).type), pa.array(np.full(len(starts), of)), pa.array(anchors), pa.array(np.array(content, dtype=np.uint64).view(np.int64)),
                 pa.array(starts.astype(np.int32)), pa.array(counts.astype(np.int32)),
             ], ["doc_id", "of", "anchor", "content", "start", "windows"])
 
 
-def _read_words(window: int, each_window: bool):
+def _read_words(window: int, each_window: bool, id_type: pa.DataType):
     """The words of wanted passages, or a row with a hash for each of their windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +143,7 @@ def _read_words(window: int, each_window: bool):
                         if each_window:
                             key, own = int.from_bytes(xxhash.xxh3_64_digest(own), "big", signed=True), b""
                         out.append((row["row"]["doc_id"], row["of"], key, start, own))
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
+                kinds = (id_type, pa.int64(), pa.int64(), pa.int32(), pa.binary())
                 columns = list(zip(*out)) or [[]] * 5
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "of", "anchor", "start", "words"]
@@ -172,7 +172,7 @@ def _stream_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
             edges = np.flatnonzero(np.diff(np.concatenate(([0], found.astype(np.int8), [0]))))
             out += [(d, o, start + int(i), int(j - i)) for i, j in zip(edges[::2], edges[1::2])]
             waiting.append(words)
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
+        kinds = (batch.schema.field(0).type, pa.int64(), pa.int32(), pa.int32())
         columns = list(zip(*out)) or [[]] * 4
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "of", "start", "windows"]
@@ -185,11 +185,13 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     ``texts`` has row (a struct with ``doc_id``), of (the text's digest) and text. Returns doc_id,
     of, start (word index of the first window) and windows.
     """
-    filed = texts.select(F.col("row")["doc_id"].cast("long").alias("doc_id"), "of", "text").where(
+    textual = isinstance(texts.select("row.doc_id").schema[0].dataType, StringType)
+    kind, id_type = ("string", pa.string()) if textual else ("bigint", pa.int64())
+    filed = texts.select(F.col("row")["doc_id"].cast(kind).alias("doc_id"), "of", "text").where(
         "doc_id is not null"
     ).mapInArrow(
         lambda b: _file_passages(b, window),
-        "doc_id bigint, of bigint, anchor bigint, content bigint, start int, windows int",
+        f"doc_id {kind}, of bigint, anchor bigint, content bigint, start int, windows int",
     )
     # Most anchors occur in one document only. Finding the others reads the texts twice, which
     # costs less than keeping every passage.
@@ -216,11 +218,11 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
         # end, so that Spark shuffles the texts once for both.
         own = texts.join(wanted, (F.col("row")["doc_id"] == F.col("id")) & (F.col("of") == F.col("key")), "left")
         return own.select("row", "of", "text", F.col(passages).alias("wanted")).mapInArrow(
-            _read_words(window, each_window), "doc_id bigint, of bigint, anchor bigint, start int, words binary"
+            _read_words(window, each_window, id_type), f"doc_id {kind}, of bigint, anchor bigint, start int, words binary"
         )
 
     streamed = words_of("few", False).repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(
-        lambda b: _stream_shards(b, window), "doc_id bigint, of bigint, start int, windows int"
+        lambda b: _stream_shards(b, window), f"doc_id {kind}, of bigint, start int, windows int"
     )
     found = whole.unionByName(streamed)
     # An anchor that very many passages share would make a shard without bound. Its windows are
@@ -256,7 +258,7 @@ def _without(text: Column, spans: Column, window: int) -> Column:
 def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """Remove every word that lies in ``window`` words also found in a document with a smaller ``doc_id``.
 
-    ``docs`` has ``doc_id`` and ``text``; all of it is judged before anything is removed. Returns
+    ``docs`` has ``doc_id`` (a whole number, or a text ordered by its bytes) and ``text``; all of it is judged before anything is removed. Returns
     every row and column of ``docs`` with the words that stay, joined by single spaces, as
     ``text``, and with ``n_words`` (before) and ``n_removed``; columns of these names are replaced.
 
