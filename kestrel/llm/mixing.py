@@ -97,8 +97,9 @@ def mix_sources(
     than ``max_repeats`` times over.
 
     Returns two tables. The first has one row per row of ``docs``: doc_id, digest (of the text),
-    source, size (words), source_size, target (words the mix should take from the source) and
-    taken (words it takes from the document, repeats counted). The second is the mix: slot, src,
+    source, size (words), source_size, target (words the mix should take from the source),
+    taken (words it takes from the document, repeats counted) and first_slot (where the schedule
+    first reads the document, null if it never does). The second is the mix: slot, src,
     doc_id, digest and the word range ``start`` to ``end`` of that document read in that slot.
 
     Texts that are null or have no words have size 0 and are never taken. Reruns give the same
@@ -144,11 +145,14 @@ def mix_sources(
     mix = _schedule(spark, whole, block_words).join(
         pieces.select("src", "rank", "doc_id", "digest", "at", "start", "end"), ["src", "rank"]
     )
-    used = mix.groupBy("src", "at").agg(F.sum(F.col("end") - F.col("start")).alias("taken"))
+    used = mix.groupBy("src", "at").agg(
+        F.sum(F.col("end") - F.col("start")).alias("taken"), F.min("slot").alias("slot")
+    )
     # Documents without words share their position with the next one, so only sized ones match.
     taken = F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0)
     plan = placed.join(used, ["src", "at"], "left").select(
-        "doc_id", "digest", "source", "size", "source_size", "target", taken.cast("long").alias("taken")
+        "doc_id", "digest", "source", "size", "source_size", "target", taken.cast("long").alias("taken"),
+        F.when(F.col("size") > 0, F.col("slot")).alias("first_slot"),
     )
     return plan, mix.select("slot", "src", "doc_id", "digest", "start", "end")
 

@@ -113,7 +113,8 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
     """The value that stands for ``value`` within its format, or None if it is not a valid one."""
     if kind == "email":
         name, _, host = value.partition("@")
-        return f"{_name(name, key, back)}@{host}"
+        own, _, top = host.rpartition(".")
+        return f"{_name(name, key, back)}@{_name(own, key, back)}.{top}"
     if kind == "ip":
         if any(int(part) > 255 or part != str(int(part)) for part in value.split(".")):
             return None
@@ -142,7 +143,9 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
     if kind == "phone":
         country = COUNTRY.match(value)
         head = country[0] if country else ""
-        return head + _digits(value[len(head) :], key, "phone:" + re.sub(r"\D", "", head), back)
+        # A number without a country code is grouped like a North American one, and linked with it.
+        code = re.sub(r"\D", "", head) or "1"
+        return head + _digits(value[len(head) :], key, f"phone:{code}", back)
     if kind == "iban":
         plain = value.replace(" ", "")
         if iban_digits(plain[:2], plain[4:]) != plain[2:4]:
@@ -176,7 +179,8 @@ def pseudonymized(text: Column, key: str) -> Column:
     """A struct of ``text`` with personal data replaced and ``spans``, an array of (kind, start, end).
 
     Emails, IPv4 addresses, dates, social security, phone, account (IBAN) and payment card numbers are replaced if
-    they are valid; dates outside 1900 to 2099 and numbers that fail their check stay as they are.
+    they are valid. Of an email's host only the top-level domain stays, as a host can name a person.
+    Dates outside 1900 to 2099 and numbers that fail their check stay as they are.
     Spans are code points of the input text. Null stays null, with no spans.
     """
     secret = hashlib.sha256(key.encode()).digest()

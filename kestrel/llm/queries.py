@@ -54,9 +54,9 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words a weighted mix of the sources takes from each document."""
+    """How many words a weighted mix of the sources takes from each document, and at which slot it first does."""
     plan, _ = mixing.mix_sources(read_table(spark, folder, "documents"))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,10 +73,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "found.lang_pred", "found.score")
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret in the setting ``spark.kestrel.pseudonymKey``, or a random one that nobody can reverse."""
+    return spark.conf.get("spark.kestrel.pseudonymKey", None) or os.urandom(32).hex()
+
+
 def document_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with their personal data replaced by pseudonyms of the same format."""
+    """Documents with their personal data replaced by pseudonyms of the same format.
+
+    Runs with the same key give the same pseudonyms.
+    """
     docs = read_table(spark, folder, "documents")
-    replaced = docs.select("doc_id", pseudonyms.pseudonymized(F.col("text"), "corpus").alias("new"))
+    replaced = docs.select("doc_id", pseudonyms.pseudonymized(F.col("text"), pseudonym_key(spark)).alias("new"))
     return replaced.select("doc_id", "new.text", F.size("new.spans").cast("long").alias("n_replaced"), "new.spans")
 
 
@@ -104,12 +112,12 @@ def ids_digest(ids: pa.Array) -> pa.Array:
 
 
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document encoded to pieces and decoded again."""
+    """Each document encoded to pieces, with the bytes of the text that each piece covers, and decoded again."""
     docs, model = read_table(spark, folder, "documents"), model_path()
     ids = pieces.encode_documents(docs.select("doc_id", "text"), model)
     return ids.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"),
-        F.sha2(pieces.decoded(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.sha2(pieces.decoded(F.col("ids"), model), 256).alias("decoded_sha256"), ids_digest("ends").alias("ends_sha256"),
     )
 
 

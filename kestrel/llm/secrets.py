@@ -1,7 +1,7 @@
 """Credentials in documents, told apart from widely copied examples by who holds them.
 
 Patterns find candidates. A candidate's value is then counted over the whole corpus: a value that
-many owners hold is a copied example, one that a single owner holds looks live.
+many owners or many repositories hold is a copied example, one that few hold looks live.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ ASSIGNED = re.compile(
 )
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Any long token; kept only if it mixes letters and digits at random and a single owner holds it.
+#: Any long token; kept only if it mixes letters and digits at random and looks live.
 OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{24,}")
 KINDS = ("assign", "access", "hex", "opaque")
 MIN_ENTROPY = 3.5
@@ -71,13 +71,16 @@ def candidates(text: Column) -> Column:
     return scan(text)
 
 
-def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = 1) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = 1, max_repositories: int = 10
+) -> DataFrame:
     """Find credentials in every document and say how widely each is held.
 
     ``docs`` has ``doc_id`` and ``text``, and columns naming the repository and the owner of each
     document. Returns ``doc_id``, ``digest`` (of the text) and ``secrets``, an array of structs
     start, kind, end, repositories, owners and live, ordered by start and kind. ``live`` is true
-    if no more than ``max_owners`` owners hold the value. Opaque tokens, which no pattern vouches
+    if no more than ``max_owners`` owners hold the value, in no more than ``max_repositories``
+    repositories, so that an example copied within one large owner isn't live either. Opaque tokens, which no pattern vouches
     for, are listed only when live.
 
     Null and empty texts give an empty array. A null repository or owner counts as one more
@@ -93,7 +96,9 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     by_repository = each.groupBy("value_hash", "owner", "repository").agg(F.lit(1).alias("one"))
     by_owner = by_repository.groupBy("value_hash", "owner").agg(F.count("one").alias("repositories"))
     held = by_owner.groupBy("value_hash").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
-    judged = each.join(held, "value_hash").withColumn("live", F.col("owners") <= max_owners)
+    judged = each.join(held, "value_hash").withColumn(
+        "live", (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    )
     order = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind")).alias("order")
     span = F.struct("start", order, "kind", "end", "repositories", "owners", "live")
     spans = judged.where("live or kind != 'opaque'").groupBy(

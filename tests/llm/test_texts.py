@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 
 from kestrel.llm import language, lines, mixing, pieces, pseudonyms, secrets, simhash, spans
+from kestrel.sources.documents import read_documents
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_lines string"
 SHARED = "This license line is shared by very many of the documents here."
@@ -82,6 +83,13 @@ def test_repeated_passages(docs, rows, none, monkeypatch, shard):
     assert spans.drop_repeated_passages(none).count() == 0
 
 
+def test_repeated_passages_of_text_files(spark, scratch):
+    passage, numbers = " ".join(f"p{i}" for i in range(60)), " ".join(f"n{i}" for i in range(30))
+    spark.createDataFrame([(f"{own} {passage} {numbers if own == 'b' else own}",) for own in "abc"], "text string").coalesce(1).write.text(f"{scratch}/texts")
+    got = spans.drop_repeated_passages(read_documents(spark, f"{scratch}/texts")).orderBy("doc_id").collect()
+    assert [(r["text"], r["n_removed"]) for r in got] == [(f"a {passage} a", 0), (f"b {numbers}", 60), ("c c", 60)]
+
+
 def test_automaton_matches_brute_force():
     rng = random.Random(3)
     added = [[rng.randint(0, 2) for _ in range(20)] for _ in range(4)]
@@ -162,6 +170,20 @@ def test_secrets(spark, none):
     assert secrets.scan_secrets(none).count() == 0
 
 
+def test_an_example_copied_within_one_owner_is_not_live(spark):
+    # Passwords made up for the test.
+    data = [(i, f"note {i} password = hunter22", "a") for i in range(40)] + [(40, "password = only-once-7", "a")]
+    found = secrets.scan_secrets(spark.createDataFrame(data, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"] for r in found if r["secrets"][0]["live"]} == {40}
+
+
+def test_the_schedule_orders_the_mix(docs, monkeypatch):
+    golden = {(r["doc_id"], r["digest"]): r["first_slot"] for r in mixing.mix_sources(docs, block_words=16)[0].collect()}
+    monkeypatch.setattr(mixing, "GOLDEN", 0.1)
+    other = {(r["doc_id"], r["digest"]): r["first_slot"] for r in mixing.mix_sources(docs, block_words=16)[0].collect()}
+    assert golden.keys() == other.keys() and golden != other
+
+
 def test_mix_meets_its_targets(docs, rows, none):
     plan, mix = mixing.mix_sources(docs, block_words=16)
     got = plan.collect()
@@ -225,6 +247,24 @@ def test_pieces_equal_the_library(spark, docs, rows):
         assert r["back"] == library.decode(r["ids"]) and len(r["ends"]) == len(r["ids"])
 
 
+def test_pieces_cover_the_bytes_that_the_library_names():
+    spec = sentencepiece_model_pb2.ModelProto.FromString(
+        open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb").read()
+    )
+    texts = ["ＡＢＣ　ｄｅ  ﬁ ㍻ x ", "①é é ™ a\tb\nc", " ガ ｶﾞ ", "plain words, twice: plain words", "日本 \U0001f600 é"]
+    mapped = sentencepiece_model_pb2.ModelProto.FromString(spec.SerializeToString())
+    rules = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    mapped.normalizer_spec.precompiled_charsmap = sentencepiece_model_pb2.ModelProto.FromString(rules).normalizer_spec.precompiled_charsmap
+    for model in (spec.SerializeToString(), mapped.SerializeToString()):
+        library, encoder = SentencePieceProcessor(model_proto=model), pieces.PieceEncoder(model)
+        for text, (ids, ends) in zip(texts, encoder.encode(texts)):
+            want = library.encode(text, return_type="proto").pieces
+            assert ids.tolist() == [p.id for p in want]
+            # The library lets all but the last byte piece of a character end where the character begins.
+            whole = [len(text.encode()[:end].decode(errors="ignore").encode()) for end in ends]
+            assert whole == [p.end for p in want]
+
+
 def test_normalisation_through_a_character_map():
     library = SentencePieceNormalizer(
         rule_name="nmt_nfkc", add_dummy_prefix=True, remove_extra_whitespaces=True, escape_whitespaces=True
@@ -254,6 +294,16 @@ def test_pseudonyms_keep_format_and_can_be_reversed(spark):
     assert [r[0]["text"] for r in rows.select(pseudonyms.pseudonymized(F.col("text"), "a key")).collect()][1:] == ["", None]
 
 
+def test_pseudonyms_hide_personal_hosts_and_link_spellings_of_a_phone_number():
+    # Personal data made up for the test.
+    key = b"k" * 32
+    first, second = (pseudonyms.pseudonymize(f"{name}@janedoe.com", key)[0] for name in ("jane", "info"))
+    assert "janedoe" not in first and first.endswith(".com")
+    assert first.partition("@")[2] == second.partition("@")[2]
+    numbers = [pseudonyms.pseudonymize(n, key)[0] for n in ("+1 212-555-0134", "212-555-0134", "(212) 555-0134")]
+    assert len({"".join(c for c in n if c.isdigit())[-10:] for n in numbers}) == 1
+
+
 def test_pseudonyms_of_international_formats():
     # Personal data made up for the test.
     values = ["+15551234567", "+33 6 12 34 56 78", "+34 612 345 678", "+49 151 23456789", "12/25/1990", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"]
