@@ -58,11 +58,24 @@ STAGES = [
 ]
 
 
+def _discard(spark: SparkSession, table: str) -> None:
+    """Delete a table that this run wrote and that nothing reads any more."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply every stage to the ``documents`` table of the folder; returns the encoded documents."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply every stage to the ``documents`` table of the folder; returns the encoded documents.
+
+    Only the last stage's table stays in the shared folder.
+    """
+    docs, last = read_table(spark, sf_dir, "documents"), None
     target = f"{shared_dir(spark)}/corpus/{new_run_id()}"
     for number, (_, stage) in enumerate(STAGES, 1):
-        stage(spark, docs, sf_dir).write.parquet(f"{target}/stage-{number}")
-        docs = spark.read.parquet(f"{target}/stage-{number}")
+        written = f"{target}/stage-{number}"
+        stage(spark, docs, sf_dir).write.parquet(written)
+        docs = spark.read.parquet(written)
+        if last:
+            _discard(spark, last)
+        last = written
     return docs
