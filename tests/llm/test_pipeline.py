@@ -19,3 +19,8 @@ def test_texts_stay_when_no_language_is_labelled(spark):
     rows = [(i, t, None) for i, t in enumerate(["A plain text.", "Ein Text.", "12 + 3", "", None])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(map(tuple, corpus_pipeline.known_language(spark, docs, "").collect())) == rows[:2]
+
+
+def test_only_the_last_table_stays(spark, sf001):
+    table = corpus_pipeline.run(spark, sf001).inputFiles()[0].removeprefix("file:").split("/stage-")[0]
+    assert [name for name in os.listdir(table) if not name.startswith(".")] == [f"stage-{len(corpus_pipeline.STAGES)}"]
