@@ -1,9 +1,10 @@
 """Near-duplicate texts by SimHash fingerprints.
 
 Two 64-bit fingerprints that differ in at most 4 bits differ in at most 4 of their 8 bytes, so at
-least 4 bytes agree, each in its own position. The inverted index therefore has one posting list
-for each choice of 4 byte positions and the bytes found there: every pair that must be found
-shares a list, while unrelated fingerprints meet in one only by a 32-bit coincidence.
+least 4 bytes agree, each in its own position. The inverted index has one posting list for each
+choice of 3 byte positions and the bytes found there. Fingerprints that meet in a list have their
+shared bytes counted, and only pairs with the guaranteed 4 have their bits compared. Lists of single
+bytes would let a 256th of all fingerprints meet each other.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from kestrel.llm.common import carried, checkpointed, restored, text_digest
 from kestrel.llm.components import connected_components
 
 BYTES = 8
+#: Byte positions that the key of a posting list fixes. More make shorter, but more, lists.
+KEY_BYTES = 3
 #: Shingles hashed at a time, so that a very long text needs no more memory than this many.
 CHUNK = 1 << 16
 
@@ -56,6 +59,15 @@ def simhash(text: Column, shingle: int = 4, seed: int = 42) -> Column:
     return hashed(text)
 
 
+def _alike(one: np.ndarray, other: np.ndarray, max_bits: int) -> np.ndarray:
+    """Which pairs share the bytes that ``max_bits`` changes must leave alone, and differ in no more bits."""
+    changes = one ^ other
+    shared = np.count_nonzero(changes.view(np.uint8).reshape(-1, BYTES) == 0, axis=1)
+    alike = shared >= BYTES - max_bits
+    alike[alike] = np.bitwise_count(changes[alike]) <= max_bits
+    return alike
+
+
 def _spanning_links(members: np.ndarray, max_bits: int) -> list[tuple[np.uint64, np.uint64]]:
     """A few links that connect all members within ``max_bits`` of each other, never all pairs."""
     left, found = members, []
@@ -63,7 +75,7 @@ def _spanning_links(members: np.ndarray, max_bits: int) -> list[tuple[np.uint64,
         reached, left = [left[0]], left[1:]
         while reached and len(left):
             member = reached.pop()
-            near = np.bitwise_count(left ^ member) <= max_bits
+            near = _alike(left, member, max_bits)
             if near.any():
                 reached.extend(left[near])
                 found.extend((member, other) for other in left[near])
@@ -88,7 +100,7 @@ def _read_lists(batches: Iterator[pa.RecordBatch], max_bits: int, max_list: int)
     def linked(table: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
         pairs = starts[ends - starts == 2]
         a, b = table[1, pairs], table[1, pairs + 1]
-        near = np.bitwise_count(a ^ b) <= max_bits
+        near = _alike(a, b, max_bits)
         longer = ends - starts > 2
         more = [x for i, j in zip(starts[longer], ends[longer]) for x in _spanning_links(table[1, i:j], max_bits)]
         more = np.array(more, dtype=np.uint64).reshape(-1, 2)
@@ -146,7 +158,8 @@ def fingerprint_components(prints: DataFrame, max_bits: int = 4, max_list: int =
     """
     if max_bits not in (0, 2, 4, 6):
         raise ValueError("max_bits must be 0, 2, 4 or 6")
-    kept = [sum(0xFF << 8 * i for i in chosen) for chosen in combinations(range(BYTES), BYTES - max_bits)]
+    positions = combinations(range(BYTES), min(KEY_BYTES, BYTES - max_bits))
+    kept = [sum(0xFF << 8 * i for i in chosen) for chosen in positions]
     masks = F.array(*[F.lit(int(np.uint64(m).view(np.int64))) for m in kept])
     postings = prints.select(F.explode(masks).alias("mask"), "fingerprint")
     key = F.col("fingerprint").bitwiseAND(F.col("mask"))

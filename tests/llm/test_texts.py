@@ -2,9 +2,12 @@
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 
@@ -115,6 +118,24 @@ def _components(prints, bits):
     return groups
 
 
+def test_pairs_need_enough_shared_bytes_and_few_enough_changed_bits():
+    changes = [0, 0x0F, 0x1F, 0x01010101, 0x0101010101, 0x0101010103 << 8]
+    one = np.full(len(changes), 0x123456789ABCDEF0, dtype=np.uint64)
+    found = simhash._alike(one, one ^ np.array(changes, dtype=np.uint64), 4)
+    assert found.tolist() == [True, True, False, True, False, False]
+
+
+def test_fingerprint_is_the_majority_of_shingle_hashes(rows):
+    def plain(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+    texts = [r[1] for r in rows] + ["One", "a b c d", "A\x0bb\u00a0c  d\te f g h", "É é X x y"]
+    assert [simhash.fingerprint(t) & (1 << 64) - 1 for t in texts] == [plain(t) for t in texts]
+
+
 @pytest.mark.parametrize("longest_list", [20_000, 2])
 def test_fingerprints_link_like_brute_force(spark, longest_list):
     rng = random.Random(5)
